@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.plans import reports
+from pitlane.plans import dashboards, geo, reports, search
 from pitlane.sources.tables import SourceTables
 
 
@@ -137,3 +137,61 @@ def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return reports.orphan_facts(t.results, t.races, t.circuits, t.drivers, t.constructors,
                                 t.constructor_standings, t.driver_standings)
+
+
+# --- geography and search ----------------------------------------------------
+
+def major_airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Medium and large Brazilian airports."""
+    return geo.major_airports(SourceTables(spark, source_dir).airports)
+
+
+def airports_near_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Major airports within 100 km of every Brazilian city."""
+    t = SourceTables(spark, source_dir)
+    return geo.airports_near_cities(t.cities, t.airports)
+
+
+def city_airport_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of major airports within 100 km of every Brazilian city."""
+    t = SourceTables(spark, source_dir)
+    return geo.city_airport_counts(t.cities, t.airports)
+
+
+def search_drivers_partial(spark: SparkSession, source_dir: str, text: str = "da") -> DataFrame:
+    """Per team, drivers whose surname contains ``text`` (ignoring case)."""
+    t = SourceTables(spark, source_dir)
+    return search.search_drivers_partial(t.drivers, t.results, t.countries, text)
+
+
+def search_drivers_exact(spark: SparkSession, source_dir: str, surname: str = "Zedra") -> DataFrame:
+    """Per team, drivers whose surname equals ``surname`` (ignoring case)."""
+    t = SourceTables(spark, source_dir)
+    return search.search_drivers_exact(t.drivers, t.results, surname)
+
+
+# --- dashboards ------------------------------------------------------------------
+
+def admin_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The admin dashboard document."""
+    t = SourceTables(spark, source_dir)
+    return dashboards.admin_dashboard(t.drivers, t.constructors, t.races, t.circuits, t.results,
+                                      t.constructor_standings, t.driver_standings)
+
+
+def constructor_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The team dashboard for every team."""
+    t = SourceTables(spark, source_dir)
+    return dashboards.constructor_dashboard(t.constructors, t.results, t.races)
+
+
+def driver_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The driver dashboard for every driver."""
+    t = SourceTables(spark, source_dir)
+    return dashboards.driver_dashboard(t.drivers, t.results, t.races, t.circuits, t.constructors)
+
+
+def race_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report 3 as one document."""
+    t = SourceTables(spark, source_dir)
+    return dashboards.race_hierarchy(t.races, t.constructors, t.circuits, t.results)
