@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.plans import dashboards, geo, reports, search
+from pitlane.operators import ids
+from pitlane.operators.ids import assign_ids
+from pitlane.plans import accounts, dashboards, geo, registration, reports, search
+from pitlane.sources import warehouse
 from pitlane.sources.tables import SourceTables
 
 
@@ -195,3 +198,106 @@ def race_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 3 as one document."""
     t = SourceTables(spark, source_dir)
     return dashboards.race_hierarchy(t.races, t.constructors, t.circuits, t.results)
+
+
+# --- accounts ----------------------------------------------------------------------
+
+def _accounts(t: SourceTables) -> DataFrame:
+    return accounts.build_accounts(t.raw("constructors"), t.drivers)
+
+
+def build_accounts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Derive the account directory and write it as the ``users`` table.
+
+    Fails (and writes nothing) when two accounts would share a login.
+    """
+    users = _accounts(SourceTables(spark, source_dir))
+    users = warehouse.materialize(users, f"{warehouse.resolve(spark, warehouse_dir)}/users")
+    accounts.check_logins(users)
+    return users
+
+
+def account_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report scope of every account."""
+    t = SourceTables(spark, source_dir)
+    return accounts.account_scope(_accounts(t), t.constructors, t.drivers)
+
+
+def append_access_log(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Append successful sign-ins and sign-outs of known accounts to ``users_log``.
+
+    New entries are numbered after the log's greatest id; events already in
+    the log are not added again, so a rerun appends nothing.
+    """
+    t = SourceTables(spark, source_dir)
+    rows = accounts.access_log_rows(t.access_events, _accounts(t))
+    path = f"{warehouse.resolve(spark, warehouse_dir)}/users_log"
+    existing = warehouse.read_if_exists(spark, path)
+    entries = accounts.new_log_entries(rows, existing)
+    entries.write.mode("append").parquet(path)
+    logged = spark.read.parquet(path).select("event_id")
+    return rows.join(logged, "event_id", "left_semi")
+
+
+# --- registration -------------------------------------------------------------------
+
+def read_driver_upload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed lines of every uploaded driver file."""
+    return registration.read_driver_upload(SourceTables(spark, source_dir).write_requests)
+
+
+def validate_driver_upload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First failing check of every parsed upload line."""
+    t = SourceTables(spark, source_dir)
+    lines = registration.read_driver_upload(t.write_requests)
+    return registration.validate_driver_upload(lines, t.drivers, t.countries)
+
+
+def import_drivers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Import every uploaded driver file all-or-nothing; append drivers and accounts.
+
+    Files already recorded in the import ledger are skipped, so a rerun adds
+    nothing twice.
+    """
+    t = SourceTables(spark, source_dir)
+    wh = warehouse.resolve(spark, warehouse_dir)
+    ledger_path, drivers_path = f"{wh}/import_ledger", f"{wh}/imported_drivers"
+    ledger = warehouse.read_if_exists(spark, ledger_path)
+    stored = t.drivers
+    requests = t.write_requests
+    if ledger is not None:
+        requests = requests.join(ledger.select("batch_id"), "batch_id", "left_anti")
+        done = warehouse.read_if_exists(spark, drivers_path)
+        if done is not None:
+            stored = stored.unionByName(done.select(*stored.columns))
+    result = registration.import_drivers(requests, stored, t.countries, t.constructors)
+    batches = warehouse.materialize(result.batches, f"{wh}/_import_batches_{warehouse.run_id()}")
+    added = result.new_drivers.join(batches.where("accepted").select("batch_id"), "batch_id", "left_semi")
+    start = warehouse.read_if_exists(spark, drivers_path)
+    new_drivers = assign_ids(added.drop("line_no"), order_by=["batch_id", "driver_ref"],
+                             start=ids.max_id(start) if start is not None else 0)
+    new_drivers.select("id", "driver_id", "driver_ref", "given_name", "family_name", "country_id",
+                       "nationality", "dob", "batch_id").write.mode("append").parquet(drivers_path)
+    accounts.entity_accounts(new_drivers, "driver_ref", "driver").write.mode("append").parquet(
+        f"{wh}/imported_users")
+    batches.select("batch_id", "accepted").write.mode("append").parquet(ledger_path)
+    return batches
+
+
+def _users_for_forms(t: SourceTables) -> DataFrame:
+    return _accounts(t)
+
+
+def register_constructors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated team registrations from form requests."""
+    t = SourceTables(spark, source_dir)
+    out = registration.register_constructors(t.write_requests, t.constructors, t.countries,
+                                             _users_for_forms(t))
+    return out.select("request_id", "accepted", "constructor_id", "name", "country_id", "nationality")
+
+
+def register_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated driver registrations from form requests."""
+    t = SourceTables(spark, source_dir)
+    out = registration.register_drivers(t.write_requests, t.drivers, t.countries, _users_for_forms(t))
+    return out.select("request_id", "accepted", "driver_id", "dob", "nationality")
