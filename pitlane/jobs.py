@@ -8,11 +8,13 @@ the loaders, and returns the job's DataFrame lazily; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlane.operators import ids
 from pitlane.operators.ids import assign_ids
 from pitlane.plans import accounts, dashboards, geo, registration, reports, search
-from pitlane.sources import warehouse
+from pitlane.sources import loaders, warehouse
+from pitlane.sources.scan import read_raw
 from pitlane.sources.tables import SourceTables
 
 
@@ -301,3 +303,126 @@ def register_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     out = registration.register_drivers(t.write_requests, t.drivers, t.countries, _users_for_forms(t))
     return out.select("request_id", "accepted", "driver_id", "dob", "nationality")
+
+
+# --- loads and the warehouse ---------------------------------------------------------
+
+def _load(spark: SparkSession, df: DataFrame, warehouse_dir: str | None, name: str) -> DataFrame:
+    return warehouse.materialize(df, f"{warehouse.resolve(spark, warehouse_dir)}/{name}")
+
+
+def load_countries(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the countries table: first row per id wins; a code held by two ids fails the load."""
+    countries = loaders.load_countries(read_raw(spark, source_dir, "countries"))
+    loaders.check_country_codes(countries)
+    return _load(spark, countries, warehouse_dir, "countries")
+
+
+def load_circuits(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the typed circuits table."""
+    return _load(spark, loaders.load_circuits(read_raw(spark, source_dir, "circuits")), warehouse_dir, "circuits")
+
+
+def load_constructors(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the teams with ids in file order, and one team account per row."""
+    wh = warehouse.resolve(spark, warehouse_dir)
+    raw = read_raw(spark, source_dir, "constructors")
+    teams = warehouse.materialize(loaders.load_constructors(raw), f"{wh}/constructors")
+    warehouse.materialize(
+        teams.select((F.col("id") + 1).alias("userid"),
+                     F.concat("constructor_id", F.lit(accounts.SUFFIX["constructor"])).alias("login"),
+                     F.lit("constructor").alias("role"), F.col("constructor_id").alias("entity_key")),
+        f"{wh}/constructor_users")
+    return teams
+
+
+def load_drivers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the drivers with ids 1..n, and one driver account per row."""
+    wh = warehouse.resolve(spark, warehouse_dir)
+    people = warehouse.materialize(loaders.load_drivers(read_raw(spark, source_dir, "drivers")),
+                                   f"{wh}/drivers")
+    warehouse.materialize(
+        people.select(F.col("id").alias("userid"),
+                      F.concat("driver_ref", F.lit(accounts.SUFFIX["driver"])).alias("login"),
+                      F.lit("driver").alias("role"), F.col("driver_ref").alias("entity_key")),
+        f"{wh}/driver_users")
+    return people
+
+
+def load_races(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the typed races table."""
+    return _load(spark, loaders.load_races(read_raw(spark, source_dir, "races")), warehouse_dir, "races")
+
+
+def load_seasons(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the seasons table: distinct years of the races."""
+    races = loaders.load_races(read_raw(spark, source_dir, "races"))
+    return _load(spark, loaders.load_seasons(races), warehouse_dir, "seasons")
+
+
+def _load_fact(spark: SparkSession, typed: DataFrame, warehouse_dir: str | None, name: str) -> DataFrame:
+    written = _load(spark, warehouse.with_serial_ids(typed), warehouse_dir, name)
+    return written.select(*typed.columns)
+
+
+def load_results(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the results fact table with serial ids; any strict-rule failure writes nothing."""
+    typed = loaders.load_results(read_raw(spark, source_dir, "results"))
+    return _load_fact(spark, typed, warehouse_dir, "results")
+
+
+def load_constructor_standings(spark: SparkSession, source_dir: str,
+                               warehouse_dir: str | None = None) -> DataFrame:
+    """Write the typed team standings with serial ids."""
+    typed = loaders.load_constructor_standings(read_raw(spark, source_dir, "constructor_standings"))
+    return _load_fact(spark, typed, warehouse_dir, "constructor_standings")
+
+
+def load_driver_standings(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the typed driver standings with serial ids."""
+    typed = loaders.load_driver_standings(read_raw(spark, source_dir, "driver_standings"))
+    return _load_fact(spark, typed, warehouse_dir, "driver_standings")
+
+
+def load_cities(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the typed gazetteer."""
+    return _load(spark, loaders.load_cities(read_raw(spark, source_dir, "cities")), warehouse_dir, "cities")
+
+
+def load_airport_types(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the airport type dimension."""
+    types = loaders.load_airport_types(read_raw(spark, source_dir, "airports"))
+    return _load(spark, types, warehouse_dir, "airport_types")
+
+
+def load_airports(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the airport types and the airports that reference them."""
+    wh = warehouse.resolve(spark, warehouse_dir)
+    raw = read_raw(spark, source_dir, "airports")
+    types = warehouse.materialize(loaders.load_airport_types(raw), f"{wh}/airport_types")
+    return warehouse.materialize(loaders.load_airports(raw, types), f"{wh}/airports")
+
+
+def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Full rebuild into a new published warehouse version; (table_name, n_rows)."""
+    return warehouse.rebuild_warehouse(spark, source_dir, warehouse.resolve(spark, warehouse_root))
+
+
+def table_row_counts(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Post-load counts of ten tables, rebuilding first when no version is published."""
+    root = warehouse.resolve(spark, warehouse_root)
+    if warehouse.current_version(spark, root) is None:
+        warehouse.rebuild_warehouse(spark, source_dir, root)
+    return warehouse.table_row_counts(spark, root)
+
+
+#: Reports written by the JSON export, each in its all-entity form.
+EXPORTED_REPORTS = ["status_counts", "airports_near_cities", "circuit_lap_stats", "constructor_driver_wins",
+                    "constructor_status_counts", "driver_points_by_season", "driver_status_counts"]
+
+
+def export_reports_json(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each exported report as JSON records in its own folder; (report_name, n_records)."""
+    target = out_dir or warehouse.scratch_path(spark, "reports-json")
+    frames = {name: globals()[name](spark, source_dir) for name in EXPORTED_REPORTS}
+    return warehouse.export_reports(spark, frames, target)

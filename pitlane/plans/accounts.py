@@ -46,15 +46,21 @@ def entity_accounts(keys: DataFrame, key_col: str, role: str) -> DataFrame:
 def build_accounts(constructors: DataFrame, drivers: DataFrame) -> DataFrame:
     """The initial directory: admin (userid 1), then teams in table order, then drivers.
 
-    ``constructors`` is the raw or typed team table (its row order gives the
-    team userids); ``drivers`` any driver table with ``driver_ref``.  One
-    numbering pass covers both kinds: rows are ordered by (kind, position).
+    ``constructors`` is the raw team table as scanned (its file order gives
+    the team userids); ``drivers`` is any driver table with ``driver_ref``
+    (driver userids follow in key order).  One numbering pass covers both
+    kinds, ordered by (kind, team position, driver key).
     """
     spark = constructors.sparkSession
-    teams = entity_accounts(with_row_order(constructors), "constructor_id", "constructor")
-    people = entity_accounts(with_row_order(drivers), "driver_ref", "driver")
-    both = (teams.withColumn("_kind", F.lit(0)).unionByName(people.withColumn("_kind", F.lit(1))))
-    numbered = assign_ids(both, order_by=["_kind", ROW_ORDER], id_col="userid", start=1)
+    teams = (entity_accounts(with_row_order(constructors), "constructor_id", "constructor")
+             .select("login", "role", "entity_key", F.lit(0).alias("_kind"),
+                     F.col(ROW_ORDER).alias("_team_pos"), F.lit(None).cast("string").alias("_key")))
+    people = (entity_accounts(drivers, "driver_ref", "driver")
+              .select("login", "role", "entity_key", F.lit(1).alias("_kind"),
+                      F.lit(None).cast(teams.schema["_team_pos"].dataType).alias("_team_pos"),
+                      F.col("entity_key").alias("_key")))
+    numbered = assign_ids(teams.unionByName(people), order_by=["_kind", "_team_pos", "_key"],
+                          id_col="userid", start=1)
     admin = spark.createDataFrame([(1, ADMIN_LOGIN, "admin", None)], USERS_SCHEMA)
     return admin.unionByName(numbered.select("userid", "login", "role", "entity_key"))
 
@@ -164,3 +170,35 @@ def apply_renames(users: DataFrame, renames: DataFrame) -> DataFrame:
 USERS_STRUCT = T.StructType([
     T.StructField("userid", T.LongType()), T.StructField("login", T.StringType()),
     T.StructField("role", T.StringType()), T.StructField("entity_key", T.StringType())])
+
+
+# --- Reference SQL (DuckDB dialect; raw tables registered as views) -----------
+
+ACCOUNTS_SQL = """
+SELECT 1 AS userid, 'admin' AS login, 'admin' AS role, CAST(NULL AS VARCHAR) AS entity_key
+UNION ALL
+SELECT 1 + ROW_NUMBER() OVER (ORDER BY kind, pos, entity_key), login, role, entity_key FROM (
+  SELECT 0 AS kind, ROW_NUMBER() OVER () AS pos, constructor_id || '_c' AS login,
+         'constructor' AS role, constructor_id AS entity_key FROM constructors
+  UNION ALL
+  SELECT 1, NULL, driver_ref || '_d', 'driver', driver_ref FROM drivers)"""
+
+ACCOUNT_SCOPE_SQL = f"""
+WITH users AS ({ACCOUNTS_SQL}),
+allowed(role_key, report) AS (VALUES
+""" + ",\n".join(f"  ('{role}', '{report}')" for role, names in ROLE_REPORTS.items() for report in names) + """)
+SELECT u.login, u.role, CASE WHEN lower(u.role) = 'admin' THEN NULL ELSE u.entity_key END AS entity_key,
+       a.report
+FROM users u JOIN allowed a ON lower(u.role) = a.role_key
+WHERE lower(u.role) = 'admin'
+   OR (lower(u.role) = 'constructor' AND u.entity_key IN (SELECT constructor_id FROM constructors))
+   OR (lower(u.role) = 'driver' AND u.entity_key IN (SELECT driver_ref FROM drivers))"""
+
+APPEND_ACCESS_LOG_SQL = f"""
+WITH users AS ({ACCOUNTS_SQL}),
+ev AS (SELECT DISTINCT event_id, login, action, succeeded, event_time FROM access_events)
+SELECT e.event_id, e.login, u.userid, e.action, CAST(e.event_time AS TIMESTAMP) AS ts
+FROM ev e JOIN users u ON u.login = e.login
+WHERE e.action IN ('LOGIN', 'LOGOUT') AND e.succeeded"""
+
+BUILD_ACCOUNTS_SQL = ACCOUNTS_SQL

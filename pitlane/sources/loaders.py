@@ -243,3 +243,73 @@ def _serial(typed: DataFrame, ids: bool) -> DataFrame:
     if not ids:
         return typed.drop(ROW_ORDER)
     return assign_ids(typed, order_by=[ROW_ORDER]).drop(ROW_ORDER)
+
+
+# --- Reference SQL (DuckDB dialect; raw tables registered as views) -----------
+# A plain scan of one Parquet file keeps file order, so ROW_NUMBER() OVER ()
+# numbers rows in the table's row order.
+
+LOAD_COUNTRIES_SQL = """
+SELECT id, code, name, continent_code, wikipedia_link, keywords,
+       CAST(NULL AS VARCHAR) AS capital, CAST(NULL AS DECIMAL(15,2)) AS area_sq_km,
+       CAST(NULL AS BIGINT) AS population, CAST(NULL AS VARCHAR) AS nationality
+FROM (SELECT *, ROW_NUMBER() OVER () AS pos FROM countries)
+QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY pos) = 1"""
+
+LOAD_CIRCUITS_SQL = """
+SELECT circuit_id, name, CAST(lat AS DECIMAL(10,7)) AS lat, CAST(long AS DECIMAL(10,7)) AS long,
+       locality, country, CAST(NULL AS INTEGER) AS city_id, wikipedia_url
+FROM circuits"""
+
+LOAD_CONSTRUCTORS_SQL = """
+SELECT ROW_NUMBER() OVER () AS id, constructor_id, name, CAST(NULL AS BIGINT) AS country_id,
+       nationality, wikipedia_url
+FROM constructors"""
+
+LOAD_RACES_SQL = """
+SELECT race_id, season, round, race_name, race_date, race_time, circuit_id FROM races"""
+
+LOAD_SEASONS_SQL = "SELECT DISTINCT season FROM races WHERE season IS NOT NULL"
+
+LOAD_RESULTS_SQL = """
+SELECT race_id, driver_id, constructor_id,
+       CAST(NULLIF(trim(grid, ' '), '') AS INTEGER) AS grid,
+       CASE WHEN regexp_full_match(position, '[0-9]+') THEN CAST(position AS INTEGER) END AS position,
+       CAST(round(CAST(trim(position_order, ' ') AS DECIMAL(38,10)), 0) AS INTEGER) AS position_order,
+       CAST(NULLIF(trim(points, ' '), '') AS DECIMAL(6,2)) AS points,
+       CAST(NULLIF(trim(laps, ' '), '') AS INTEGER) AS laps, status
+FROM results"""
+
+
+def _standings_sql(table: str, key: str) -> str:
+    return f"""
+SELECT CAST(NULLIF(trim(season, ' '), '') AS INTEGER) AS season,
+       CAST(NULLIF(trim(round, ' '), '') AS INTEGER) AS round, {key},
+       CAST(round(CAST(NULLIF(trim(position, ' '), '') AS DECIMAL(38,10)), 0) AS INTEGER) AS position,
+       CAST(NULLIF(trim(points, ' '), '') AS DECIMAL(8,2)) AS points,
+       CAST(round(CAST(NULLIF(trim(wins, ' '), '') AS DECIMAL(38,10)), 0) AS INTEGER) AS wins
+FROM {table}"""
+
+
+LOAD_CONSTRUCTOR_STANDINGS_SQL = _standings_sql("constructor_standings", "constructor_id")
+LOAD_DRIVER_STANDINGS_SQL = _standings_sql("driver_standings", "driver_id")
+
+LOAD_CITIES_SQL = """
+SELECT id, name, ascii_name, alternate_names, CAST(latitude AS DECIMAL(10,7)) AS latitude,
+       CAST(longitude AS DECIMAL(10,7)) AS longitude, feature_class, feature_code, country_code, cc2,
+       admin1_code, admin2_code, admin3_code, admin4_code, population, elevation, dem, time_zone_name,
+       modification_date
+FROM cities"""
+
+LOAD_AIRPORT_TYPES_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY type) AS id, type
+FROM (SELECT DISTINCT type FROM airports WHERE type IS NOT NULL)"""
+
+LOAD_AIRPORTS_SQL = f"""
+WITH types AS ({LOAD_AIRPORT_TYPES_SQL})
+SELECT a.id, a.ident, t.id AS airport_type_id, a.name, CAST(a.latitude_deg AS DECIMAL(10,7)) AS latitude_deg,
+       CAST(a.longitude_deg AS DECIMAL(10,7)) AS longitude_deg, a.elevation_ft, a.continent_code,
+       a.country_code, a.iso_region, a.municipality, CAST(NULL AS INTEGER) AS city_id,
+       a.scheduled_service, a.icao_code, a.iata_code, a.gps_code, a.local_code, a.home_link,
+       a.wikipedia_link, a.keywords
+FROM airports a JOIN types t ON a.type = t.type"""

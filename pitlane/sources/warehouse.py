@@ -83,3 +83,141 @@ def row_counts(spark: SparkSession, folder: str, tables: list[str]) -> DataFrame
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# --- full rebuild ------------------------------------------------------------
+
+#: Tables a rebuild writes, in the order their counts are reported.
+REBUILT_TABLES = ["continents", "countries", "circuits", "constructors", "drivers", "races", "results",
+                  "constructor_standings", "driver_standings", "cities", "airports", "airport_types",
+                  "seasons", "users", "users_log"]
+
+#: Tables the post-load check counts.
+CHECKED_TABLES = ["continents", "countries", "cities", "airports", "circuits", "drivers",
+                  "constructors", "races", "users", "users_log"]
+
+
+def typed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Every warehouse table built lazily from the raw tables of ``source_dir``.
+
+    Serial ids are assigned here (teams in file order; other tables in scan
+    order).  Nothing is written.
+    """
+    from pitlane.plans import accounts
+    from pitlane.sources import loaders
+    from pitlane.sources.scan import read_raw
+
+    def raw(name: str) -> DataFrame:
+        return read_raw(spark, source_dir, name)
+
+    races = loaders.load_races(raw("races"))
+    airport_types = loaders.load_airport_types(raw("airports"))
+    drivers = loaders.load_drivers(raw("drivers"))
+    return {
+        "continents": loaders.load_continents(spark),
+        "countries": loaders.load_countries(raw("countries")),
+        "circuits": loaders.load_circuits(raw("circuits")),
+        "constructors": loaders.load_constructors(raw("constructors")),
+        "drivers": drivers,
+        "races": races,
+        "results": with_serial_ids(loaders.load_results(raw("results"))),
+        "constructor_standings": with_serial_ids(loaders.load_constructor_standings(raw("constructor_standings"))),
+        "driver_standings": with_serial_ids(loaders.load_driver_standings(raw("driver_standings"))),
+        "cities": loaders.load_cities(raw("cities")),
+        "airports": loaders.load_airports(raw("airports"), airport_types),
+        "airport_types": airport_types,
+        "seasons": loaders.load_seasons(races),
+        "users": accounts.build_accounts(raw("constructors"), drivers),
+        "users_log": accounts.empty_log(spark),
+    }
+
+
+def with_serial_ids(df: DataFrame) -> DataFrame:
+    """Number a fact table 1..n in scan order (no sort is needed for serial ids)."""
+    from pitlane.operators.ids import assign_ids
+    return assign_ids(df)
+
+
+def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str) -> DataFrame:
+    """Load every raw table into a new warehouse version and publish it.
+
+    Input checks that must stop the load (a country code held by two ids,
+    a number text breaking a strict rule, a taken login) fail before the
+    version is published, so readers keep the previous warehouse.  Returns
+    (table_name, n_rows) of the published version.
+    """
+    from pitlane.plans import accounts
+    from pitlane.sources import loaders
+
+    root = warehouse_root.rstrip("/")
+    version = run_id()
+    folder = f"{root}/{version}"
+    tables = typed_tables(spark, source_dir)
+    loaders.check_country_codes(tables["countries"])
+    for name in REBUILT_TABLES:
+        tables[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+    accounts.check_logins(spark.read.parquet(f"{folder}/users"))
+    publish_version(spark, root, version)
+    return row_counts(spark, folder, REBUILT_TABLES)
+
+
+def table_row_counts(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """Row counts of the ten checked tables of the current warehouse version."""
+    folder = current_version(spark, warehouse_root)
+    if folder is None:
+        raise FileNotFoundError(f"no published warehouse under {warehouse_root}")
+    return row_counts(spark, folder, CHECKED_TABLES).orderBy("table_name")
+
+
+# --- report export -------------------------------------------------------------
+
+def export_json(df: DataFrame, path: str) -> None:
+    """Write a report as JSON records, NULL fields written as null."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+
+
+def export_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """One JSON folder per report; returns (report_name, n_records) read back from the files."""
+    out = out_dir.rstrip("/")
+    for name, df in reports.items():
+        export_json(df, f"{out}/{name}")
+    parts = [spark.read.text(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_records"))
+             .select(F.lit(name).alias("report_name"), "n_records") for name in reports]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+# --- Reference SQL (DuckDB dialect; raw tables registered as views) -----------
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT * FROM (VALUES
+  ('continents', 7),
+  ('countries', (SELECT COUNT(DISTINCT id) FROM countries)),
+  ('cities', (SELECT COUNT(*) FROM cities)),
+  ('airports', (SELECT COUNT(*) FROM airports)),
+  ('circuits', (SELECT COUNT(*) FROM circuits)),
+  ('drivers', (SELECT COUNT(*) FROM drivers)),
+  ('constructors', (SELECT COUNT(*) FROM constructors)),
+  ('races', (SELECT COUNT(*) FROM races)),
+  ('users', 1 + (SELECT COUNT(*) FROM constructors) + (SELECT COUNT(*) FROM drivers)),
+  ('users_log', 0)) AS t(table_name, n_rows)"""
+
+REBUILD_WAREHOUSE_SQL = """
+SELECT * FROM (VALUES
+  ('continents', 7),
+  ('countries', (SELECT COUNT(DISTINCT id) FROM countries)),
+  ('circuits', (SELECT COUNT(*) FROM circuits)),
+  ('constructors', (SELECT COUNT(*) FROM constructors)),
+  ('drivers', (SELECT COUNT(*) FROM drivers)),
+  ('races', (SELECT COUNT(*) FROM races)),
+  ('results', (SELECT COUNT(*) FROM results)),
+  ('constructor_standings', (SELECT COUNT(*) FROM constructor_standings)),
+  ('driver_standings', (SELECT COUNT(*) FROM driver_standings)),
+  ('cities', (SELECT COUNT(*) FROM cities)),
+  ('airports', (SELECT COUNT(*) FROM airports)),
+  ('airport_types', (SELECT COUNT(DISTINCT type) FROM airports)),
+  ('seasons', (SELECT COUNT(DISTINCT season) FROM races)),
+  ('users', 1 + (SELECT COUNT(*) FROM constructors) + (SELECT COUNT(*) FROM drivers)),
+  ('users_log', 0)) AS t(table_name, n_rows)"""
