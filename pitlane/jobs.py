@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pitlane.operators import ids
 from pitlane.operators.ids import assign_ids
-from pitlane.plans import accounts, dashboards, geo, registration, reports, search
+from pitlane.plans import (accounts, dashboards, geo, integrity, registration, reports, search,
+                          sql_api)
 from pitlane.sources import loaders, warehouse
 from pitlane.sources.scan import read_raw
 from pitlane.sources.tables import SourceTables
@@ -426,3 +427,55 @@ def export_reports_json(spark: SparkSession, source_dir: str, out_dir: str | Non
     target = out_dir or warehouse.scratch_path(spark, "reports-json")
     frames = {name: globals()[name](spark, source_dir) for name in EXPORTED_REPORTS}
     return warehouse.export_reports(spark, frames, target)
+
+
+# --- integrity and SQL access -----------------------------------------------------------
+
+def _checked_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    t = SourceTables(spark, source_dir)
+    airport_types = loaders.load_airport_types(t.airports)
+    return {
+        "countries": t.countries, "circuits": t.circuits,
+        "constructors": loaders.load_constructors(t.raw("constructors"), ids=False),
+        "drivers": t.drivers, "races": t.races, "results": t.results,
+        "constructor_standings": t.constructor_standings, "driver_standings": t.driver_standings,
+        "cities": t.cities, "airports": loaders.load_airports(t.airports, airport_types),
+        "airport_types": airport_types, "continents": loaders.load_continents(spark),
+        "users": _accounts(t),
+    }
+
+
+def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of every key, not-null, reference, allowed-value and length rule."""
+    return integrity.check_constraints(_checked_tables(spark, source_dir))
+
+
+def sql_report_api(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the report views and table functions; list them with the rows each returns.
+
+    Keyed functions are called for every key of their entity with a lateral
+    join, which exercises them over the whole tables.
+    """
+    t = SourceTables(spark, source_dir)
+    tables = {"results": t.results, "races": t.races, "circuits": t.circuits, "drivers": t.drivers,
+              "constructors": t.constructors, "airports": t.airports, "cities": t.cities}
+    registered = sql_api.register_sql_api(spark, tables)
+    keys = {"constructor_id": "SELECT DISTINCT constructor_id AS k FROM all_constructor_status_counts",
+            "driver_id": "SELECT DISTINCT driver_id AS k FROM all_driver_status_counts",
+            "circuit": "SELECT DISTINCT circuit AS k FROM all_circuit_races",
+            "city": "SELECT DISTINCT city AS k FROM all_airports_near_cities"}
+    parts = []
+    for name, kind in registered:
+        if kind == "view":
+            sql = f"SELECT COUNT(*) AS n_rows FROM {name}"
+        else:
+            param = sql_api.TABLE_FUNCTIONS[name][0]
+            if param is None:
+                sql = f"SELECT COUNT(*) AS n_rows FROM {name}()"
+            else:
+                sql = f"SELECT COUNT(*) AS n_rows FROM ({keys[param]}) keys, LATERAL {name}(keys.k)"
+        parts.append(spark.sql(sql).select(F.lit(name).alias("name"), F.lit(kind).alias("kind"), "n_rows"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
