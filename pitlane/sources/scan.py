@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 #: Column carrying a row's position in its table: struct(file path, row index).
 ROW_ORDER = "_row_order"
@@ -20,25 +19,28 @@ DIALECTS = {
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Scan one raw table, tagged with each row's position in the table (see :data:`ROW_ORDER`).
+
+    The tag is read from the scan's file metadata (file path and row index),
+    so it survives any later shuffle; column pruning drops it whenever a
+    plan does not use it.
+    """
+    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    order = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
+    return df.withColumn(ROW_ORDER, order)
 
 
 def with_row_order(df: DataFrame) -> DataFrame:
-    """Tag each row with its position in the table's file order.
+    """Ensure a :data:`ROW_ORDER` column.
 
-    File scans expose the file path and the row index within the file, which
-    survive any later shuffle.  Frames built in memory fall back to the
-    partition order, which is their creation order.
+    Scans from :func:`read_raw` already carry their file position.  Other
+    frames (built in memory or derived) are numbered in partition order,
+    which is their creation order.
     """
     if ROW_ORDER in df.columns:
         return df
-    try:
-        order = F.struct(F.col("_metadata.file_path").alias("f"),
-                         F.col("_metadata.row_index").alias("i"))
-        return df.withColumn(ROW_ORDER, order)
-    except AnalysisException:
-        order = F.struct(F.lit("").alias("f"), F.monotonically_increasing_id().alias("i"))
-        return df.withColumn(ROW_ORDER, order)
+    order = F.struct(F.lit("").alias("f"), F.monotonically_increasing_id().alias("i"))
+    return df.withColumn(ROW_ORDER, order)
 
 
 def read_delimited(spark: SparkSession, path: str, columns: list[str], dialect: str = "csv",

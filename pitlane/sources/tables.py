@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.sources import loaders
-from pitlane.sources.scan import read_raw, with_row_order
+from pitlane.sources.scan import read_raw
 
 
 class SourceTables:
@@ -23,9 +23,9 @@ class SourceTables:
         self.spark = spark
         self.source_dir = source_dir
 
-    def raw(self, name: str, ordered: bool = False) -> DataFrame:
-        df = read_raw(self.spark, self.source_dir, name)
-        return with_row_order(df) if ordered else df
+    def raw(self, name: str) -> DataFrame:
+        """A raw table as scanned, tagged with its row order."""
+        return read_raw(self.spark, self.source_dir, name)
 
     # Typed tables for reports.  Serial ids are left out: reports join on the
     # text keys, and numbering rows costs a materialisation.
