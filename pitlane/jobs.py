@@ -206,7 +206,7 @@ def race_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- accounts ----------------------------------------------------------------------
 
 def _accounts(t: SourceTables) -> DataFrame:
-    return accounts.build_accounts(t.raw("constructors"), t.drivers)
+    return accounts.build_accounts(t.raw("constructors", ordered=True), t.drivers)
 
 
 def build_accounts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -314,7 +314,7 @@ def _load(spark: SparkSession, df: DataFrame, warehouse_dir: str | None, name: s
 
 def load_countries(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the countries table: first row per id wins; a code held by two ids fails the load."""
-    countries = loaders.load_countries(read_raw(spark, source_dir, "countries"))
+    countries = loaders.load_countries(read_raw(spark, source_dir, "countries", ordered=True))
     loaders.check_country_codes(countries)
     return _load(spark, countries, warehouse_dir, "countries")
 
@@ -327,7 +327,7 @@ def load_circuits(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 def load_constructors(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the teams with ids in file order, and one team account per row."""
     wh = warehouse.resolve(spark, warehouse_dir)
-    raw = read_raw(spark, source_dir, "constructors")
+    raw = read_raw(spark, source_dir, "constructors", ordered=True)
     teams = warehouse.materialize(loaders.load_constructors(raw), f"{wh}/constructors")
     warehouse.materialize(
         teams.select((F.col("id") + 1).alias("userid"),

@@ -41,7 +41,7 @@ def new_rows(spark: SparkSession, folder: str, slice_dir: str) -> dict[str, Data
         return spark.read.parquet(f"{folder}/{name}")
 
     def raw(name: str) -> DataFrame:
-        return read_raw(spark, slice_dir, name)
+        return read_raw(spark, slice_dir, name, ordered=True)
 
     drivers = loaders.load_drivers(raw("drivers"), ids=False).join(
         raw("drivers").select("driver_ref", ROW_ORDER), "driver_ref")

@@ -158,10 +158,10 @@ def load_circuits(raw: DataFrame) -> DataFrame:
 
 def load_constructors(raw: DataFrame, ids: bool = True) -> DataFrame:
     """Teams; ``id`` is the 1-based position in the table's row order."""
-    typed = with_row_order(raw).select(
-        "constructor_id", "name", _null("bigint").alias("country_id"),
-        "nationality", "wikipedia_url", ROW_ORDER)
-    return _serial(typed, ids)
+    columns = ["constructor_id", "name", _null("bigint").alias("country_id"), "nationality", "wikipedia_url"]
+    if not ids:
+        return raw.select(*columns)
+    return _serial(with_row_order(raw).select(*columns, ROW_ORDER), ids)
 
 
 def load_drivers(raw: DataFrame, ids: bool = True) -> DataFrame:

@@ -18,14 +18,18 @@ DIALECTS = {
 }
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan one raw table, tagged with each row's position in the table (see :data:`ROW_ORDER`).
+def read_raw(spark: SparkSession, source_dir: str, name: str, ordered: bool = False) -> DataFrame:
+    """Scan one raw table.
 
-    The tag is read from the scan's file metadata (file path and row index),
-    so it survives any later shuffle; column pruning drops it whenever a
-    plan does not use it.
+    With ``ordered`` each row is tagged with its position in the table
+    (:data:`ROW_ORDER`: file path and row index, read from the scan's file
+    metadata), which survives any later shuffle.  Only loaders whose result
+    depends on file order ask for it, since reading the row index costs a
+    little on every row.
     """
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    if not ordered:
+        return df
     order = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
     return df.withColumn(ROW_ORDER, order)
 
@@ -33,7 +37,7 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def with_row_order(df: DataFrame) -> DataFrame:
     """Ensure a :data:`ROW_ORDER` column.
 
-    Scans from :func:`read_raw` already carry their file position.  Other
+    Scans from ``read_raw(..., ordered=True)`` carry their file position.  Other
     frames (built in memory or derived) are numbered in partition order,
     which is their creation order.
     """

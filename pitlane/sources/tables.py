@@ -23,9 +23,9 @@ class SourceTables:
         self.spark = spark
         self.source_dir = source_dir
 
-    def raw(self, name: str) -> DataFrame:
-        """A raw table as scanned, tagged with its row order."""
-        return read_raw(self.spark, self.source_dir, name)
+    def raw(self, name: str, ordered: bool = False) -> DataFrame:
+        """A raw table as scanned; ``ordered`` tags rows with their file position."""
+        return read_raw(self.spark, self.source_dir, name, ordered)
 
     # Typed tables for reports.  Serial ids are left out: reports join on the
     # text keys, and numbering rows costs a materialisation.
@@ -51,7 +51,7 @@ class SourceTables:
 
     @cached_property
     def countries(self) -> DataFrame:
-        return loaders.load_countries(self.raw("countries"))
+        return loaders.load_countries(self.raw("countries", ordered=True))
 
     @cached_property
     def constructor_standings(self) -> DataFrame:

@@ -107,17 +107,17 @@ def typed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     from pitlane.sources import loaders
     from pitlane.sources.scan import read_raw
 
-    def raw(name: str) -> DataFrame:
-        return read_raw(spark, source_dir, name)
+    def raw(name: str, ordered: bool = False) -> DataFrame:
+        return read_raw(spark, source_dir, name, ordered)
 
     races = loaders.load_races(raw("races"))
     airport_types = loaders.load_airport_types(raw("airports"))
     drivers = loaders.load_drivers(raw("drivers"))
     return {
         "continents": loaders.load_continents(spark),
-        "countries": loaders.load_countries(raw("countries")),
+        "countries": loaders.load_countries(raw("countries", True)),
         "circuits": loaders.load_circuits(raw("circuits")),
-        "constructors": loaders.load_constructors(raw("constructors")),
+        "constructors": loaders.load_constructors(raw("constructors", True)),
         "drivers": drivers,
         "races": races,
         "results": with_serial_ids(loaders.load_results(raw("results"))),
@@ -127,7 +127,7 @@ def typed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
         "airports": loaders.load_airports(raw("airports"), airport_types),
         "airport_types": airport_types,
         "seasons": loaders.load_seasons(races),
-        "users": accounts.build_accounts(raw("constructors"), drivers),
+        "users": accounts.build_accounts(raw("constructors", True), drivers),
         "users_log": accounts.empty_log(spark),
     }
 
