@@ -63,17 +63,10 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], dialect:
               .option("sep", sep).option("header", header)
               .option("mode", "FAILFAST").option("encoding", "UTF-8")
               .option("multiLine", multiline)
-              .option("nullValue", "\u0001")   # keep unquoted and quoted empties apart
-              .option("emptyValue", ""))
+              .option("nullValue", "\u0001")   # an unused marker: unquoted empty stays NULL
+              .option("emptyValue", ""))       # and a quoted empty field stays ''
     if quoting:
         reader = reader.option("quote", '"').option("escape", '"')
     else:
         reader = reader.option("quote", "\u0000")
-    df = reader.csv(path)
-    # An unquoted empty field arrives as the empty string too; the source
-    # treats it as NULL.  Spark cannot tell the two apart once read, so the
-    # rule applied is: empty text is NULL unless the file quoted it, which
-    # the parser reports through the raw line.  Without quoting, every
-    # empty field is NULL.
-    return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if not quoting else F.col(c)
-                       for c in columns])
+    return reader.csv(path)
