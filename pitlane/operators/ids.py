@@ -7,7 +7,9 @@ global ``row_number()`` would move every row into a single task, so instead:
    each partition (no single-task step);
 2. tag each row with its partition and its position inside the partition,
    and materialise once with ``checkpoint()`` so that the tags cannot change
-   if a task is recomputed after an executor loss;
+   if a task is recomputed after an executor loss.  A plain file scan (no
+   shuffle before the numbering) always yields the same partitions in the
+   same order, so callers numbering such a scan may skip this step;
 3. count rows per partition; that table has one row per partition, so it is
    small by construction and is broadcast back;
 4. id = start + rows in earlier partitions + position in own partition + 1.
@@ -24,13 +26,17 @@ _PART, _POS = "_id_part", "_id_pos"
 
 
 def assign_ids(df: DataFrame, order_by: list | None = None, id_col: str = "id",
-               start: int | DataFrame = 0, num_partitions: int | None = None) -> DataFrame:
+               start: int | DataFrame = 0, num_partitions: int | None = None,
+               scan_order: bool = False) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start + 1 .. start + n``.
 
     ``order_by``: columns giving the numbering order (ties are numbered in an
     arbitrary but fixed order); ``None`` numbers in the existing partition
     order.  ``start`` is an int or a one-row, one-column DataFrame (for
     example the current maximum id of a table being appended to).
+    ``scan_order=True`` declares that ``df`` is a file scan with only
+    row-wise steps after it, numbered without ``order_by``; its partitions
+    are then reproducible and no checkpoint is taken.
     """
     spark = df.sparkSession
     staged = df
@@ -40,8 +46,9 @@ def assign_ids(df: DataFrame, order_by: list | None = None, id_col: str = "id",
         staged = staged.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     staged = staged.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id())
-    checkpoint_dir(spark)
-    staged = staged.checkpoint(eager=True)
+    if order_by or not scan_order:
+        checkpoint_dir(spark)
+        staged = staged.checkpoint(eager=True)
 
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (staged.groupBy(_PART)

@@ -176,7 +176,7 @@ def load_drivers(raw: DataFrame, ids: bool = True) -> DataFrame:
         F.col("dob").cast("date").alias("dob"))
     if not ids:
         return typed
-    return assign_ids(typed)
+    return assign_ids(typed, scan_order=True)
 
 
 def load_races(raw: DataFrame) -> DataFrame:

@@ -133,9 +133,9 @@ def typed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def with_serial_ids(df: DataFrame) -> DataFrame:
-    """Number a fact table 1..n in scan order (no sort is needed for serial ids)."""
+    """Number a freshly scanned fact table 1..n in scan order (no sort, no checkpoint)."""
     from pitlane.operators.ids import assign_ids
-    return assign_ids(df)
+    return assign_ids(df, scan_order=True)
 
 
 def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str) -> DataFrame:
