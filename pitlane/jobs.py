@@ -256,53 +256,99 @@ def validate_driver_upload(spark: SparkSession, source_dir: str) -> DataFrame:
     return registration.validate_driver_upload(lines, t.drivers, t.countries)
 
 
-def import_drivers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Import every uploaded driver file all-or-nothing; append drivers and accounts.
+def _stored(spark: SparkSession, t: SourceTables, wh: str, name: str) -> DataFrame:
+    """A stored table of the warehouse, seeded from the source tables on first use."""
+    existing = warehouse.read_if_exists(spark, f"{wh}/{name}")
+    if existing is not None:
+        return existing
+    seeds = {
+        "drivers": lambda: loaders.load_drivers(t.raw("drivers")),
+        "constructors": lambda: loaders.load_constructors(t.raw("constructors", ordered=True)),
+        "users": lambda: _accounts(t),
+    }
+    return warehouse.materialize(seeds[name](), f"{wh}/{name}")
+
 
-    Files already recorded in the import ledger are skipped, so a rerun adds
-    nothing twice.
+def _append_accounts(spark: SparkSession, wh: str, users: DataFrame, entities: DataFrame, key: str,
+                     role: str, order_by: list[str]) -> None:
+    """Derive one account per new entity, numbered after the greatest userid, and append them."""
+    fresh = accounts.entity_accounts(entities.select(key, *order_by), key, role).join(
+        entities.select(F.col(key).alias("entity_key"), *order_by), "entity_key")
+    numbered = assign_ids(fresh, order_by=order_by, id_col="userid", start=ids.max_id(users, "userid"))
+    numbered.select("userid", "login", "role", "entity_key").write.mode("append").parquet(f"{wh}/users")
+
+
+def import_drivers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Import every uploaded driver file all-or-nothing; append drivers and their accounts.
+
+    The stored drivers are the warehouse's ``drivers`` table (seeded from
+    the source on first use).  Accepted files' drivers are appended with ids
+    after the current maximum, then their ``_d`` accounts, and last the
+    files are recorded in ``import_ledger``.  Recorded files are skipped, so
+    a rerun adds nothing twice; a rerun after a crash between the writes
+    finds the drivers already stored and rejects their file.
     """
     t = SourceTables(spark, source_dir)
     wh = warehouse.resolve(spark, warehouse_dir)
-    ledger_path, drivers_path = f"{wh}/import_ledger", f"{wh}/imported_drivers"
-    ledger = warehouse.read_if_exists(spark, ledger_path)
-    stored = t.drivers
+    stored, users = _stored(spark, t, wh, "drivers"), _stored(spark, t, wh, "users")
     requests = t.write_requests
+    ledger = warehouse.read_if_exists(spark, f"{wh}/import_ledger")
     if ledger is not None:
         requests = requests.join(ledger.select("batch_id"), "batch_id", "left_anti")
-        done = warehouse.read_if_exists(spark, drivers_path)
-        if done is not None:
-            stored = stored.unionByName(done.select(*stored.columns))
     result = registration.import_drivers(requests, stored, t.countries, t.constructors)
-    batches = warehouse.materialize(result.batches, f"{wh}/_import_batches_{warehouse.run_id()}")
+    run = warehouse.run_id()
+    batches = warehouse.materialize(result.batches, f"{wh}/_runs/import-{run}")
     added = result.new_drivers.join(batches.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    start = warehouse.read_if_exists(spark, drivers_path)
-    new_drivers = assign_ids(added.drop("line_no"), order_by=["batch_id", "driver_ref"],
-                             start=ids.max_id(start) if start is not None else 0)
-    new_drivers.select("id", "driver_id", "driver_ref", "given_name", "family_name", "country_id",
-                       "nationality", "dob", "batch_id").write.mode("append").parquet(drivers_path)
-    accounts.entity_accounts(new_drivers, "driver_ref", "driver").write.mode("append").parquet(
-        f"{wh}/imported_users")
-    batches.select("batch_id", "accepted").write.mode("append").parquet(ledger_path)
+    new_drivers = assign_ids(added, order_by=["batch_id", "line_no"], start=ids.max_id(stored))
+    new_drivers = warehouse.materialize(new_drivers.select(*stored.columns, "batch_id", "line_no"),
+                                        f"{wh}/_runs/import-{run}-drivers")
+    new_drivers.select(*stored.columns).write.mode("append").parquet(f"{wh}/drivers")
+    _append_accounts(spark, wh, users, new_drivers, "driver_id", "driver", ["batch_id", "line_no"])
+    batches.select("batch_id", "accepted").write.mode("append").parquet(f"{wh}/import_ledger")
     return batches
 
 
-def _users_for_forms(t: SourceTables) -> DataFrame:
-    return _accounts(t)
-
-
-def register_constructors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validated team registrations from form requests."""
+def _register(spark: SparkSession, source_dir: str, warehouse_dir: str | None, channel: str) -> DataFrame:
+    """Validate form requests not yet processed, append accepted entities and accounts, record all."""
     t = SourceTables(spark, source_dir)
-    out = registration.register_constructors(t.write_requests, t.constructors, t.countries,
-                                             _users_for_forms(t))
+    wh = warehouse.resolve(spark, warehouse_dir)
+    table, key, role = (("constructors", "constructor_id", "constructor") if channel == "constructor_form"
+                        else ("drivers", "driver_id", "driver"))
+    stored, users = _stored(spark, t, wh, table), _stored(spark, t, wh, "users")
+    requests = t.write_requests
+    ledger = warehouse.read_if_exists(spark, f"{wh}/registration_ledger")
+    if ledger is not None:
+        requests = requests.join(ledger.select("request_id"), "request_id", "left_anti")
+    check = (registration.register_constructors if channel == "constructor_form"
+             else registration.register_drivers)
+    run = warehouse.run_id()
+    outcomes = warehouse.materialize(check(requests, stored, t.countries, users),
+                                     f"{wh}/_runs/{channel}-{run}")
+    accepted = outcomes.where("accepted")
+    if channel == "constructor_form":
+        accepted = accepted.select("request_id", "constructor_id", "name", "country_id", "nationality",
+                                   "wikipedia_url")
+    else:
+        accepted = accepted.select("request_id", "driver_id", "driver_ref", "given_name", "family_name",
+                                   "country_id", "nationality", "dob")
+    numbered = warehouse.materialize(assign_ids(accepted, order_by=["request_id"], start=ids.max_id(stored)),
+                                     f"{wh}/_runs/{channel}-{run}-accepted")
+    numbered.select(*stored.columns).write.mode("append").parquet(f"{wh}/{table}")
+    _append_accounts(spark, wh, users, numbered, key, role, ["request_id"])
+    outcomes.select("request_id", F.lit(channel).alias("channel"), "accepted", "reason").write.mode(
+        "append").parquet(f"{wh}/registration_ledger")
+    return outcomes
+
+
+def register_constructors(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Validated team registrations from form requests; accepted teams and ``_c`` accounts are appended."""
+    out = _register(spark, source_dir, warehouse_dir, "constructor_form")
     return out.select("request_id", "accepted", "constructor_id", "name", "country_id", "nationality")
 
 
-def register_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validated driver registrations from form requests."""
-    t = SourceTables(spark, source_dir)
-    out = registration.register_drivers(t.write_requests, t.drivers, t.countries, _users_for_forms(t))
+def register_drivers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Validated driver registrations from form requests; accepted drivers and ``_d`` accounts are appended."""
+    out = _register(spark, source_dir, warehouse_dir, "driver_form")
     return out.select("request_id", "accepted", "driver_id", "dob", "nationality")
 
 

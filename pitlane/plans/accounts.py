@@ -55,7 +55,7 @@ def build_accounts(constructors: DataFrame, drivers: DataFrame) -> DataFrame:
     teams = (entity_accounts(with_row_order(constructors), "constructor_id", "constructor")
              .select("login", "role", "entity_key", F.lit(0).alias("_kind"),
                      F.col(ROW_ORDER).alias("_team_pos"), F.lit(None).cast("string").alias("_key")))
-    people = (entity_accounts(drivers, "driver_ref", "driver")
+    people = (entity_accounts(drivers, "driver_id" if "driver_id" in drivers.columns else "driver_ref", "driver")
               .select("login", "role", "entity_key", F.lit(1).alias("_kind"),
                       F.lit(None).cast(teams.schema["_team_pos"].dataType).alias("_team_pos"),
                       F.col("entity_key").alias("_key")))
