@@ -7,7 +7,6 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.functions.ordering import asc
 
 
 def like_pattern(text: str) -> str:
@@ -23,9 +22,12 @@ def like_pattern(text: str) -> str:
 
 
 def _team_drivers(results: DataFrame, drivers: DataFrame) -> DataFrame:
-    """(team key, driver) for matching drivers that have a result for the team."""
-    pairs = results.select("constructor_id", F.col("driver_id").alias("driver_ref")).distinct()
-    return pairs.join(drivers, "driver_ref")
+    """Result rows of the matching drivers, with the driver's columns.
+
+    The (usually few) matching drivers filter the facts in the join itself,
+    so only their results reach the de-duplication that follows.
+    """
+    return results.select("constructor_id", F.col("driver_id").alias("driver_ref")).join(drivers, "driver_ref")
 
 
 def search_drivers_partial(drivers: DataFrame, results: DataFrame, countries: DataFrame,
@@ -44,7 +46,7 @@ def search_drivers_partial(drivers: DataFrame, results: DataFrame, countries: Da
     return (found.select("constructor_id",
                          F.concat(F.col("given_name"), F.lit(" "), F.col("family_name")).alias("full_name"),
                          "dob", F.coalesce(F.col("country"), F.col("nationality")).alias("origin"))
-            .distinct().orderBy(asc("constructor_id"), asc("full_name"), asc("dob"), asc("origin")))
+            .distinct())
 
 
 def search_drivers_exact(drivers: DataFrame, results: DataFrame, surname: str = "Zedra",
@@ -57,7 +59,7 @@ def search_drivers_exact(drivers: DataFrame, results: DataFrame, surname: str =
     return (found.select("constructor_id",
                          F.concat(F.col("given_name"), F.lit(" "), F.col("family_name")).alias("full_name"),
                          "dob", "nationality")
-            .distinct().orderBy(asc("constructor_id"), asc("full_name"), asc("dob"), asc("nationality")))
+            .distinct())
 
 
 SEARCH_DRIVERS_PARTIAL_SQL = """
