@@ -26,4 +26,4 @@ def sorted_structs(fields: list[Column], keys: list[Column]) -> Column:
     and must already encode any descending or NULL-placement rule.
     """
     element = F.struct(F.struct(*keys).alias("k"), F.struct(*fields).alias("v"))
-    return F.transform(F.array_sort(F.collect_list(element)), lambda e: e["v"])
+    return F.transform(F.sort_array(F.collect_list(element)), lambda e: e["v"])

@@ -60,8 +60,14 @@ def driver_dashboard(drivers: DataFrame, results: DataFrame, races: DataFrame, c
                      constructors: DataFrame, driver_id: str | None = None) -> DataFrame:
     """Per driver: name, nationality, latest team, career span and circuit figures.
 
-    The per-circuit list of a driver is bounded by seasons times circuits,
-    so collecting it per driver is safe however many results there are.
+    One pass over the facts: results of known races, with the circuit and
+    team names attached by broadcast (both fixed dimensions, left joins so
+    unknown ones stay NULL), are reduced per (driver, season, circuit);
+    a second aggregate per driver then gives the latest team (a NULL date
+    counts as newest, ties to the greatest name; a packed long keeps both
+    aggregates hash-based), the first and last season
+    and the sorted circuit list.  The list is bounded by seasons times
+    circuits, however many results a driver has.
     """
     people = drivers.select(
         F.col("driver_ref").alias("driver_id"),
@@ -69,19 +75,35 @@ def driver_dashboard(drivers: DataFrame, results: DataFrame, races: DataFrame, c
         "nationality")
     if driver_id is not None:
         people = people.where(F.col("driver_id") == driver_id)
-    team = reports.driver_latest_constructor(drivers, results, races, constructors, driver_id)
-    span = reports.driver_career_span(drivers, results, races, driver_id)
-    stats = reports.driver_circuit_stats(results, races, circuits, driver_id)
-    lists = stats.groupBy("driver_id").agg(sorted_structs(
-        [F.col(c) for c in ("season", "circuit", "points", "wins", "n_races")],
-        [F.col("season"), F.col("circuit")]).alias("circuits"))
-    out = (people.join(team, "driver_id", "left").join(span, "driver_id", "left")
-           .join(lists, "driver_id", "left"))
+        results = results.where(F.col("driver_id") == driver_id)
+    names = F.broadcast(circuits.select("circuit_id", F.col("name").alias("circuit")))
+    ranks = reports.team_name_ranks(constructors)
+    teams = F.broadcast(ranks.select("constructor_id", "_rank"))
+    facts = (results.select("race_id", "driver_id", "constructor_id", "points", "position")
+             .join(races.select("race_id", "season", "race_date", "circuit_id"), "race_id")
+             .join(names, "circuit_id", "left").join(teams, "constructor_id", "left"))
+    latest = F.when(F.col("_rank").isNotNull(), reports.latest_key(F.col("race_date"), F.col("_rank")))
+    per_circuit = facts.groupBy("driver_id", "season", "circuit").agg(
+        F.coalesce(F.sum("points"), F.lit(0)).cast("decimal(16,2)").alias("points"),
+        F.count_if(F.col("position") == 1).alias("wins"), F.count(F.lit(1)).alias("n_races"),
+        F.max(latest).alias("latest"))
+    entry = F.struct(F.struct(F.col("season"), F.col("circuit")).alias("k"),
+                     F.struct(F.col("season").cast("int").alias("season"), "circuit", "points", "wins",
+                              "n_races").alias("v"))
+    per_driver = per_circuit.groupBy("driver_id").agg(
+        F.max("latest").alias("latest"),
+        F.min("season").cast("int").alias("first_season"), F.max("season").cast("int").alias("last_season"),
+        F.collect_list(F.when(F.col("circuit").isNotNull(), entry)).alias("entries"))
+    team_names = F.broadcast(ranks.select("_rank", F.col("constructor").alias("team")).distinct())
+    out = (people.join(per_driver, "driver_id", "left")
+           .withColumn("_rank", reports.key_rank(F.col("latest")))
+           .join(team_names, "_rank", "left"))
+    circuits_list = F.transform(F.sort_array(F.col("entries")), lambda e: e["v"])
     return out.select(
         "driver_id", "full_name", "nationality",
-        F.coalesce(F.col("constructor"), F.lit(NO_TEAM)).alias("constructor"),
+        F.coalesce(F.col("team"), F.lit(NO_TEAM)).alias("constructor"),
         "first_season", "last_season",
-        F.coalesce(F.col("circuits"), F.array().cast(_CIRCUIT_ENTRY)).alias("circuits"))
+        F.coalesce(circuits_list, F.array().cast(_CIRCUIT_ENTRY)).alias("circuits"))
 
 
 def race_hierarchy(races: DataFrame, constructors: DataFrame, circuits: DataFrame,
