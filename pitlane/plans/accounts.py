@@ -105,7 +105,9 @@ def access_log_rows(events: DataFrame, users: DataFrame) -> DataFrame:
     Action and login match exactly.  ``ts`` is the event time.
     """
     good = events.where(F.col("action").isin("LOGIN", "LOGOUT") & (F.col("succeeded") == F.lit(True)))
-    once = good.dropDuplicates(["event_id"])
+    # Redeliveries are identical copies, so a distinct over the used columns
+    # drops them with a hash aggregate (no sort of the event stream).
+    once = good.select("event_id", "login", "action", "event_time").distinct()
     known = once.join(users.select("login", "userid"), "login")
     return known.select(F.col("event_id").cast("long").alias("event_id"), "login",
                         F.col("userid").cast("long").alias("userid"), "action",

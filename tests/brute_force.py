@@ -14,15 +14,31 @@ import re
 REASONS = ["short", "bad_country", "unknown_country", "name_exists", "bad_date", "too_long", "key_exists"]
 
 
+def upload_files(requests):
+    """{batch_id: (submitter, file name)}: a batch is one file; missing values take the file's."""
+    names, people = {}, {}
+    for r in requests.itertuples():
+        if r.channel != "driver_upload":
+            continue
+        if isinstance(r.file_name, str):
+            names[r.batch_id] = max(names.get(r.batch_id, r.file_name), r.file_name)
+        else:
+            names.setdefault(r.batch_id, None)
+        if isinstance(r.submitted_by, str):
+            people[r.batch_id] = max(people.get(r.batch_id, r.submitted_by), r.submitted_by)
+    return {b: (people.get(b), names[b]) for b in names}
+
+
 def parse_upload(requests):
     """{(batch_id, line_no): fields-dict} for csv files, skipping blank and header lines."""
     out = {}
     seen = set()
+    files = upload_files(requests)
     for r in requests.itertuples():
         if r.channel != "driver_upload" or r.request_id in seen:
             continue
         seen.add(r.request_id)
-        if not str(r.file_name).endswith(".csv"):
+        if not str(files[r.batch_id][1]).endswith(".csv"):
             continue
         fields = [f.strip() for f in next(csv.reader([r.body]), [])] if r.body else []
         if not fields or fields[0].lower() in ("driver_ref", "driver_id"):
@@ -88,10 +104,7 @@ def import_batches(requests, drivers, country_ids, team_logins):
     lines = parse_upload(requests)
     stored_names = {(g.lower(), f.lower()) for g, f in zip(drivers.given_name, drivers.family_name)}
     stored_keys = set(drivers.driver_ref)
-    files = {}
-    for r in requests.itertuples():
-        if r.channel == "driver_upload":
-            files.setdefault(r.batch_id, (r.submitted_by, r.file_name))
+    files = upload_files(requests)
     out = {}
     for batch in sorted(files):
         submitter, name = files[batch]
