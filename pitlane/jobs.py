@@ -77,7 +77,8 @@ def approx_constructor_driver_counts(spark: SparkSession, source_dir: str) -> Da
 
 def constructor_driver_wins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wins per driver name for every team."""
-    return reports.constructor_driver_wins(_enriched(SourceTables(spark, source_dir)))
+    t = SourceTables(spark, source_dir)
+    return reports.constructor_driver_wins(t.results, t.races, t.circuits, t.drivers, t.constructors)
 
 
 def constructor_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def report_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "circuit_lap_stats": reports.circuit_lap_stats(t["races"], t["circuits"], t["results"]),
         "circuit_races": reports.circuit_races(t["races"], t["circuits"], t["results"]),
         "constructor_driver_counts": reports.constructor_driver_counts(t["constructors"], t["results"]),
-        "constructor_driver_wins": reports.constructor_driver_wins(enriched),
+        "constructor_driver_wins": reports.constructor_driver_wins(
+            t["results"], t["races"], t["circuits"], t["drivers"], t["constructors"]),
         "constructor_summary": reports.constructor_summary(t["constructors"], t["results"], t["races"]),
         "driver_career_span": reports.driver_career_span(t["drivers"], t["results"], t["races"]),
         "driver_circuit_stats": reports.driver_circuit_stats(t["results"], t["races"], t["circuits"]),

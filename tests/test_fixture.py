@@ -45,7 +45,8 @@ def test_driver_counts_include_unknown_drivers_and_zero(t):
 
 
 def test_wins_merge_namesakes_and_keep_winless(t):
-    got = [tuple(r) for r in reports.constructor_driver_wins(_enriched(t), "red").collect()]
+    got = [tuple(r) for r in reports.constructor_driver_wins(
+        t["results"], t["races"], t["circuits"], t["drivers"], t["constructors"], "red").collect()]
     assert got == [("red", "Ana Silva", 2), ("red", "Bo da Silva", 0)]
 
 
