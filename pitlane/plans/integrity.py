@@ -1,10 +1,10 @@
 """Data-quality job: violations of every declared rule of the warehouse schema.
 
 Per table, all row-level rules (NOT NULL, lengths, allowed values) are
-counted in one aggregation pass.  Key rules count the rows beyond the first
-of each repeated key (a partial aggregate per key).  Foreign keys count
-child rows whose non-NULL key has no parent, via an anti-join of the
-distinct child keys.
+counted in one aggregation pass, and all key and reference rules in a
+second pass over exploded (rule, key) pairs.  Key rules count the rows
+beyond the first of each repeated key; references count child rows whose
+non-NULL key has no parent row.
 """
 
 from __future__ import annotations
@@ -37,44 +37,72 @@ def _row_rules(name: str, df: DataFrame, rules: TableRules) -> DataFrame | None:
         F.lit(name).alias("table_name"), "r.rule", "r.columns", "r.n_violations")
 
 
-def _key_rule(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    present = df.where(F.greatest(*[F.col(c).isNotNull() for c in key]) if len(key) > 1
-                       else F.col(key[0]).isNotNull())
-    per_key = present.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    extra = per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("n_violations"))
-    return extra.select(F.lit(name).alias("table_name"), F.lit("unique_key").alias("rule"),
-                        F.lit(",".join(key)).alias("columns"), "n_violations")
+def _keyed_rules(name: str, df: DataFrame, rules: TableRules, tables: dict[str, DataFrame]) -> DataFrame | None:
+    """Key and reference rules of one table from a single pass over it.
 
-
-def _reference_rule(name: str, df: DataFrame, col: str, parent: DataFrame, parent_col: str,
-                    parent_name: str) -> DataFrame:
-    keys = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    missing = keys.join(parent.select(F.col(parent_col).alias("k")).distinct(), "k", "left_anti")
-    total = missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_violations"))
-    return total.select(F.lit(name).alias("table_name"),
-                        F.lit(f"references_{parent_name}.{parent_col}").alias("rule"),
-                        F.lit(col).alias("columns"), "n_violations")
+    Every row is exploded into one (rule, key) pair per key rule and per
+    reference; the pairs are counted per distinct key with a partial
+    aggregate.  A key rule's violations are the rows beyond the first of
+    each repeated key; a reference's are the rows whose key has no parent,
+    found with one anti-join against the parents' keys.
+    """
+    specs = []
+    for key in rules.keys:
+        value = (F.col(key[0]).cast("string") if len(key) == 1
+                 else F.to_json(F.struct(*[F.col(c) for c in key])))
+        present = F.col(key[0]).isNotNull() if len(key) == 1 else F.lit(True)
+        specs.append(("unique_key", ",".join(key), value, present))
+    parents = []
+    for col, parent_name, parent_col in rules.references:
+        parent = tables.get(parent_name)
+        if parent is None or col not in df.columns:
+            continue
+        rule = f"references_{parent_name}.{parent_col}"
+        specs.append((rule, col, F.col(col).cast("string"), F.col(col).isNotNull()))
+        parents.append(parent.select(F.lit(rule).alias("rule"), F.lit(col).alias("columns"),
+                                     F.col(parent_col).cast("string").alias("k")).distinct())
+    if not specs:
+        return None
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(cols).alias("columns"), F.when(present, value).alias("k"))
+        for rule, cols, value, present in specs]))
+    counted = (df.select(pairs.alias("p")).select("p.*").where(F.col("k").isNotNull())
+               .groupBy("rule", "columns", "k").agg(F.count(F.lit(1)).alias("n")))
+    repeated = (counted.where(F.col("rule") == "unique_key")
+                .groupBy("rule", "columns").agg(F.sum(F.col("n") - 1).alias("n_violations")))
+    parts = [repeated]
+    if parents:
+        known = parents[0]
+        for extra in parents[1:]:
+            known = known.unionByName(extra)
+        orphans = (counted.where(F.col("rule") != "unique_key").join(known, ["rule", "columns", "k"], "left_anti")
+                   .groupBy("rule", "columns").agg(F.sum("n").alias("n_violations")))
+        parts.append(orphans)
+    found = parts[0]
+    for extra in parts[1:]:
+        found = found.unionByName(extra)
+    # Rules without any violation still get a row, with 0.
+    listed = df.sparkSession.createDataFrame([(rule, cols) for rule, cols, _, _ in specs], "rule string, columns string")
+    out = listed.join(found, ["rule", "columns"], "left")
+    return out.select(F.lit(name).alias("table_name"), "rule", "columns",
+                      F.coalesce(F.col("n_violations"), F.lit(0)).cast("long").alias("n_violations"))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, columns, n_violations) for every rule of the given tables.
 
     ``tables`` maps table names to typed tables; rules of absent tables and
-    references to absent parents are skipped.
+    references to absent parents are skipped.  Each table is read twice:
+    once for its row rules and once for its key and reference rules.
     """
     parts = []
     for name, rules in RULES.items():
         df = tables.get(name)
         if df is None:
             continue
-        row_part = _row_rules(name, df, rules)
-        if row_part is not None:
-            parts.append(row_part)
-        parts.extend(_key_rule(name, df, key) for key in rules.keys)
-        for col, parent_name, parent_col in rules.references:
-            parent = tables.get(parent_name)
-            if parent is not None and col in df.columns:
-                parts.append(_reference_rule(name, df, col, parent, parent_col, parent_name))
+        for part in (_row_rules(name, df, rules), _keyed_rules(name, df, rules, tables)):
+            if part is not None:
+                parts.append(part)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
