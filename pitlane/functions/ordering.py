@@ -1,6 +1,6 @@
-"""Sort helpers that follow the source database's NULL placement.
+"""Sort helpers with the reports' NULL placement.
 
-The source sorts NULLs last ascending and first descending, the reverse of
+Reports sort NULLs last ascending and first descending, the reverse of
 Spark's defaults, so every report sort names its NULL placement explicitly.
 """
 

@@ -258,7 +258,7 @@ def validate_driver_upload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, t: SourceTables, wh: str, name: str) -> DataFrame:
-    """A stored table of the warehouse, seeded from the source tables on first use."""
+    """A stored table of the warehouse, seeded from the input tables on first use."""
     existing = warehouse.read_if_exists(spark, f"{wh}/{name}")
     if existing is not None:
         return existing
@@ -283,7 +283,7 @@ def import_drivers(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     """Import every uploaded driver file all-or-nothing; append drivers and their accounts.
 
     The stored drivers are the warehouse's ``drivers`` table (seeded from
-    the source on first use).  Accepted files' drivers are appended with ids
+    the input tables on first use).  Accepted files' drivers are appended with ids
     after the current maximum, then their ``_d`` accounts, and last the
     files are recorded in ``import_ledger``.  Recorded files are skipped, so
     a rerun adds nothing twice; a rerun after a crash between the writes

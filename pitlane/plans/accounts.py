@@ -1,8 +1,9 @@
 """Account directory, report scoping, account renames and the access log.
 
-The source derives one account per team and per driver with triggers and
-appends sign-in events one request at a time.  Here each is a set-based job
-over whole tables that returns the rows to write.
+Every team and every driver has one account whose login is its text key
+plus a suffix.  Deriving, scoping and renaming accounts and appending the
+sign-in log are set-based jobs over whole tables that return the rows to
+write.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def account_scope(users: DataFrame, constructors: DataFrame, drivers: DataFrame)
     """One row per (account, report its role may use) with the scoping key.
 
     Admin accounts are unscoped (NULL key).  A team or driver account whose
-    entity is missing gets no rows, as the source refuses it.  The role to
+    entity is missing gets no rows, since it cannot be scoped.  The role to
     report table has a fixed handful of rows and is broadcast.
     """
     accounts = users.withColumn("role_key", F.lower(F.col("role")))

@@ -1,8 +1,8 @@
 """Role dashboards and the report-3 document, each one lazy plan.
 
-Values the source passed from one statement to the next (the latest season,
-an entity's key) are joins here, so a dashboard is a single plan with no
-round trip to the driver.  Arrays hold aggregated rows only and are sorted
+Values one figure needs from another (the latest season, an entity's key)
+are joins, so a dashboard is a single plan with no round trip to the
+driver.  Arrays hold aggregated rows only and are sorted
 explicitly.
 """
 

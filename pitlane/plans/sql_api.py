@@ -1,7 +1,7 @@
 """Reports callable from SQL: two views and thirteen table functions.
 
-The source exposes its reports as views and table-returning functions that
-take one entity key.  Here each report's all-entity DataFrame is registered
+Reports are exposed as views and as table-returning functions that take one
+entity key.  Each report's all-entity DataFrame is registered
 as a temporary view, and each function is a SQL table function filtering
 that view, so ``SELECT * FROM constructor_status_counts('corvane')`` plans
 the same pushed-down filter as the DataFrame form, and a ``LATERAL`` call

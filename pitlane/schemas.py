@@ -1,6 +1,6 @@
 """The warehouse schema's integrity rules, as data.
 
-Parquet enforces no keys, so the rules the source schema declares (primary
+Parquet enforces no keys, so the rules the warehouse schema declares (primary
 and unique keys, NOT NULL columns, foreign keys, allowed values and text
 lengths) are listed here and checked by
 :func:`pitlane.plans.integrity.check_constraints`.
@@ -20,7 +20,7 @@ class TableRules:
     allowed: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
 
-#: Rules of the warehouse tables, from the source schema.
+#: Rules of the warehouse tables.
 RULES: dict[str, TableRules] = {
     "countries": TableRules(
         keys=(("id",), ("code",)), not_null=("id", "code", "name"),

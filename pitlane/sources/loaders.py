@@ -20,7 +20,7 @@ from pitlane.operators.dedupe import first_per_key
 from pitlane.operators.ids import assign_ids
 from pitlane.sources.scan import ROW_ORDER, with_row_order
 
-#: The seven continents (code, name) the source schema seeds.
+#: The seven continents (code, name) of the continents table.
 CONTINENTS = [
     ("AF", "Africa"), ("AN", "Antarctica"), ("AS", "Asia"), ("EU", "Europe"),
     ("NA", "North America"), ("OC", "Oceania"), ("SA", "South America"),
@@ -42,7 +42,7 @@ def load_continents(spark: SparkSession) -> DataFrame:
 def load_countries(raw: DataFrame) -> DataFrame:
     """One row per id, the first in the table's row order winning.
 
-    The four columns the source never fills are NULL.  Two different ids
+    The four columns no input fills are NULL.  Two different ids
     carrying the same code fail the load (:class:`LoadError`); the check
     runs on the de-duplicated table, whose size is bounded by the number of
     countries.

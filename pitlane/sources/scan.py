@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 #: Column carrying a row's position in its table: struct(file path, row index).
 ROW_ORDER = "_row_order"
 
-#: The four layouts of the source files: (separator, header, quoting).
+#: The four layouts of the input files: (separator, header, quoting).
 DIALECTS = {
     "csv": (",", True, True),          # CSV with a header line, "" escapes a quote
     "tsv_header": ("\t", True, True),  # TSV with a header line
@@ -52,7 +52,7 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], dialect:
     """Read a delimited file binding fields to ``columns`` by position, all as text.
 
     A quoted empty field is an empty string and an unquoted one is NULL, as
-    in the source database's copy command.  A line with the wrong number of
+    a database bulk copy reads them.  A line with the wrong number of
     fields fails the read (``FAILFAST``) once every column is read.
     ``multiline`` allows newlines inside quotes, at the price of reading each
     file in one task.
