@@ -224,7 +224,7 @@ def build_accounts(spark: SparkSession, source_dir: str, warehouse_dir: str | No
 def account_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report scope of every account."""
     t = SourceTables(spark, source_dir)
-    return accounts.account_scope(_accounts(t), t.constructors, t.drivers)
+    return accounts.account_scope(accounts.account_directory(t.constructors, t.drivers), t.constructors, t.drivers)
 
 
 def append_access_log(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

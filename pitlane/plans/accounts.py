@@ -66,6 +66,19 @@ def build_accounts(constructors: DataFrame, drivers: DataFrame) -> DataFrame:
     return admin.unionByName(numbered.select("userid", "login", "role", "entity_key"))
 
 
+def account_directory(constructors: DataFrame, drivers: DataFrame) -> DataFrame:
+    """login, role, entity_key of every account, without numbering them.
+
+    For jobs that only need who holds which account (report scoping), this
+    skips the ordered numbering pass of :func:`build_accounts`.
+    """
+    spark = constructors.sparkSession
+    key = "driver_id" if "driver_id" in drivers.columns else "driver_ref"
+    admin = spark.createDataFrame([(ADMIN_LOGIN, "admin", None)], "login string, role string, entity_key string")
+    return (admin.unionByName(entity_accounts(constructors.select("constructor_id"), "constructor_id", "constructor"))
+            .unionByName(entity_accounts(drivers.select(key), key, "driver")))
+
+
 def check_logins(users: DataFrame) -> None:
     """Fail when two accounts share a login (a taken login fails the build)."""
     taken = (users.groupBy("login").agg(F.count(F.lit(1)).alias("n"))

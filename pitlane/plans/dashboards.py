@@ -87,9 +87,9 @@ def driver_dashboard(drivers: DataFrame, results: DataFrame, races: DataFrame, c
         F.coalesce(F.sum("points"), F.lit(0)).cast("decimal(16,2)").alias("points"),
         F.count_if(F.col("position") == 1).alias("wins"), F.count(F.lit(1)).alias("n_races"),
         F.max(latest).alias("latest"))
-    entry = F.struct(F.struct(F.col("season"), F.col("circuit")).alias("k"),
-                     F.struct(F.col("season").cast("int").alias("season"), "circuit", "points", "wins",
-                              "n_races").alias("v"))
+    # (season, circuit) lead the struct and are unique per driver, so the
+    # struct's natural order is the list's order.
+    entry = F.struct(F.col("season").cast("int").alias("season"), "circuit", "points", "wins", "n_races")
     per_driver = per_circuit.groupBy("driver_id").agg(
         F.max("latest").alias("latest"),
         F.min("season").cast("int").alias("first_season"), F.max("season").cast("int").alias("last_season"),
@@ -98,7 +98,7 @@ def driver_dashboard(drivers: DataFrame, results: DataFrame, races: DataFrame, c
     out = (people.join(per_driver, "driver_id", "left")
            .withColumn("_rank", reports.key_rank(F.col("latest")))
            .join(team_names, "_rank", "left"))
-    circuits_list = F.transform(F.sort_array(F.col("entries")), lambda e: e["v"])
+    circuits_list = F.sort_array(F.col("entries"))
     return out.select(
         "driver_id", "full_name", "nationality",
         F.coalesce(F.col("team"), F.lit(NO_TEAM)).alias("constructor"),
