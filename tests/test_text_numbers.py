@@ -50,3 +50,16 @@ def test_load_results_fails_on_bad_grid(spark, scratch):
     with pytest.raises(PySparkException):
         loaders.load_results(raw).write.parquet(f"{scratch}/results")
     assert not os.path.exists(f"{scratch}/results/_SUCCESS")
+
+
+def test_strict_rules_fail_without_ansi_too(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="not a valid int"):
+            _apply(spark, strict_int, ["7.0"])
+        with pytest.raises(Exception, match="not a valid decimal"):
+            _apply(spark, rounded_int, ["R"])
+        assert _apply(spark, rounded_int, ["2.5", ""]) == [3, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
