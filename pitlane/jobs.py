@@ -35,14 +35,14 @@ def status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.status_counts(SourceTables(spark, source_dir).results)
 
 
-def constructor_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Results per status for every team key."""
-    return reports.constructor_status_counts(SourceTables(spark, source_dir).results)
+def constructor_status_counts(spark: SparkSession, source_dir: str, constructor_id: str | None = None) -> DataFrame:
+    """Results per status for every team key (or one)."""
+    return reports.constructor_status_counts(SourceTables(spark, source_dir).results, constructor_id)
 
 
-def driver_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Results per status for every driver key."""
-    return reports.driver_status_counts(SourceTables(spark, source_dir).results)
+def driver_status_counts(spark: SparkSession, source_dir: str, driver_id: str | None = None) -> DataFrame:
+    """Results per status for every driver key (or one)."""
+    return reports.driver_status_counts(SourceTables(spark, source_dir).results, driver_id)
 
 
 def race_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,10 +57,10 @@ def circuit_lap_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.circuit_lap_stats(t.races, t.circuits, t.results)
 
 
-def circuit_races(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Most laps and distinct drivers per circuit, race name and season."""
+def circuit_races(spark: SparkSession, source_dir: str, circuit: str | None = None) -> DataFrame:
+    """Most laps and distinct drivers per circuit (or one circuit name), race name and season."""
     t = SourceTables(spark, source_dir)
-    return reports.circuit_races(t.races, t.circuits, t.results)
+    return reports.circuit_races(t.races, t.circuits, t.results, circuit)
 
 
 def constructor_driver_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,28 +75,29 @@ def approx_constructor_driver_counts(spark: SparkSession, source_dir: str) -> Da
     return reports.approx_constructor_driver_counts(t.constructors, t.results)
 
 
-def constructor_driver_wins(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Wins per driver name for every team."""
+def constructor_driver_wins(spark: SparkSession, source_dir: str, constructor_id: str | None = None) -> DataFrame:
+    """Wins per driver name for every team (or one)."""
     t = SourceTables(spark, source_dir)
-    return reports.constructor_driver_wins(t.results, t.races, t.circuits, t.drivers, t.constructors)
+    return reports.constructor_driver_wins(t.results, t.races, t.circuits, t.drivers, t.constructors,
+                                           constructor_id)
 
 
-def constructor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Wins, drivers and season span for every team."""
+def constructor_summary(spark: SparkSession, source_dir: str, constructor_id: str | None = None) -> DataFrame:
+    """Wins, drivers and season span for every team (or one)."""
     t = SourceTables(spark, source_dir)
-    return reports.constructor_summary(t.constructors, t.results, t.races)
+    return reports.constructor_summary(t.constructors, t.results, t.races, constructor_id)
 
 
-def driver_career_span(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First and last season with a result for every driver."""
+def driver_career_span(spark: SparkSession, source_dir: str, driver_id: str | None = None) -> DataFrame:
+    """First and last season with a result for every driver (or one)."""
     t = SourceTables(spark, source_dir)
-    return reports.driver_career_span(t.drivers, t.results, t.races)
+    return reports.driver_career_span(t.drivers, t.results, t.races, driver_id)
 
 
-def driver_circuit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Points, wins and results per driver, season and circuit name."""
+def driver_circuit_stats(spark: SparkSession, source_dir: str, driver_id: str | None = None) -> DataFrame:
+    """Points, wins and results per driver (or one), season and circuit name."""
     t = SourceTables(spark, source_dir)
-    return reports.driver_circuit_stats(t.results, t.races, t.circuits)
+    return reports.driver_circuit_stats(t.results, t.races, t.circuits, driver_id)
 
 
 def entity_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,33 +111,33 @@ def latest_season(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.latest_season(SourceTables(spark, source_dir).races)
 
 
-def season_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Races of the latest season with circuit and most laps."""
+def season_calendar(spark: SparkSession, source_dir: str, season: int | None = None) -> DataFrame:
+    """Races of the latest (or given) season with circuit and most laps."""
     t = SourceTables(spark, source_dir)
-    return reports.season_calendar(t.races, t.circuits, t.results)
+    return reports.season_calendar(t.races, t.circuits, t.results, season)
 
 
-def season_constructor_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest season team points from the standings."""
+def season_constructor_points(spark: SparkSession, source_dir: str, season: int | None = None) -> DataFrame:
+    """Latest (or given) season team points from the standings."""
     t = SourceTables(spark, source_dir)
-    return reports.season_constructor_points(t.constructor_standings, t.constructors, t.races)
+    return reports.season_constructor_points(t.constructor_standings, t.constructors, t.races, season)
 
 
-def season_driver_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest season driver points from the standings."""
+def season_driver_points(spark: SparkSession, source_dir: str, season: int | None = None) -> DataFrame:
+    """Latest (or given) season driver points from the standings."""
     t = SourceTables(spark, source_dir)
-    return reports.season_driver_points(t.driver_standings, t.drivers, t.races)
+    return reports.season_driver_points(t.driver_standings, t.drivers, t.races, season)
 
 
-def driver_points_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scoring results beside their season totals, for every driver."""
-    return reports.driver_points_by_season(_enriched(SourceTables(spark, source_dir)))
+def driver_points_by_season(spark: SparkSession, source_dir: str, driver_id: str | None = None) -> DataFrame:
+    """Scoring results beside their season totals, for every driver (or one)."""
+    return reports.driver_points_by_season(_enriched(SourceTables(spark, source_dir)), driver_id)
 
 
-def driver_latest_constructor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Team of each driver's most recent result."""
+def driver_latest_constructor(spark: SparkSession, source_dir: str, driver_id: str | None = None) -> DataFrame:
+    """Team of each driver's (or one driver's) most recent result."""
     t = SourceTables(spark, source_dir)
-    return reports.driver_latest_constructor(t.drivers, t.results, t.races, t.constructors)
+    return reports.driver_latest_constructor(t.drivers, t.results, t.races, t.constructors, driver_id)
 
 
 def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,10 +154,11 @@ def major_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     return geo.major_airports(SourceTables(spark, source_dir).airports)
 
 
-def airports_near_cities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Major airports within 100 km of every Brazilian city."""
+def airports_near_cities(spark: SparkSession, source_dir: str, city: str | None = None, country: str = "BR",
+                         radius_km: float = 100.0) -> DataFrame:
+    """Major airports within the radius of every city (or the cities of one name) of the country."""
     t = SourceTables(spark, source_dir)
-    return geo.airports_near_cities(t.cities, t.airports)
+    return geo.airports_near_cities(t.cities, t.airports, country, radius_km, city)
 
 
 def city_airport_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,16 +167,18 @@ def city_airport_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return geo.city_airport_counts(t.cities, t.airports)
 
 
-def search_drivers_partial(spark: SparkSession, source_dir: str, text: str = "da") -> DataFrame:
-    """Per team, drivers whose surname contains ``text`` (ignoring case)."""
+def search_drivers_partial(spark: SparkSession, source_dir: str, text: str = "da",
+                           constructor_id: str | None = None) -> DataFrame:
+    """Per team (or for one), drivers whose surname contains ``text`` (ignoring case)."""
     t = SourceTables(spark, source_dir)
-    return search.search_drivers_partial(t.drivers, t.results, t.countries, text)
+    return search.search_drivers_partial(t.drivers, t.results, t.countries, text, constructor_id)
 
 
-def search_drivers_exact(spark: SparkSession, source_dir: str, surname: str = "Zedra") -> DataFrame:
-    """Per team, drivers whose surname equals ``surname`` (ignoring case)."""
+def search_drivers_exact(spark: SparkSession, source_dir: str, surname: str = "Zedra",
+                         constructor_id: str | None = None) -> DataFrame:
+    """Per team (or for one), drivers whose surname equals ``surname`` (ignoring case)."""
     t = SourceTables(spark, source_dir)
-    return search.search_drivers_exact(t.drivers, t.results, surname)
+    return search.search_drivers_exact(t.drivers, t.results, surname, constructor_id)
 
 
 # --- dashboards ------------------------------------------------------------------
@@ -186,16 +190,16 @@ def admin_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
                                       t.constructor_standings, t.driver_standings)
 
 
-def constructor_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The team dashboard for every team."""
+def constructor_dashboard(spark: SparkSession, source_dir: str, constructor_id: str | None = None) -> DataFrame:
+    """The team dashboard for every team (or one)."""
     t = SourceTables(spark, source_dir)
-    return dashboards.constructor_dashboard(t.constructors, t.results, t.races)
+    return dashboards.constructor_dashboard(t.constructors, t.results, t.races, constructor_id)
 
 
-def driver_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The driver dashboard for every driver."""
+def driver_dashboard(spark: SparkSession, source_dir: str, driver_id: str | None = None) -> DataFrame:
+    """The driver dashboard for every driver (or one)."""
     t = SourceTables(spark, source_dir)
-    return dashboards.driver_dashboard(t.drivers, t.results, t.races, t.circuits, t.constructors)
+    return dashboards.driver_dashboard(t.drivers, t.results, t.races, t.circuits, t.constructors, driver_id)
 
 
 def race_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
