@@ -16,6 +16,7 @@ def _write(folder, name, text):
 
 
 def test_csv_with_header_quotes_and_na(spark, scratch):
+    # Made-up country rows: a real code NA, quoted commas, doubled quotes, a repeated id.
     path = _write(scratch, "countries.csv",
                   'id,code,name,continent_code,wikipedia_link,keywords\n'
                   '1,NA,Namibia,AF,,"a, b"\n'
@@ -31,6 +32,7 @@ def test_csv_with_header_quotes_and_na(spark, scratch):
 
 
 def test_tsv_layouts(spark, scratch):
+    # Made-up time-zone, place-type and gazetteer lines.
     header = _write(scratch, "tz.tsv", "country_code\tname\tgmt\n"
                                        "NA\tAfrica/Windhoek\t5.75\n")
     assert [tuple(r) for r in read_delimited(spark, header, ["cc", "name", "gmt"], "tsv_header").collect()] == \

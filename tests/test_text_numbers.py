@@ -43,6 +43,7 @@ def test_rounded_rejects_letters(spark):
 
 
 def test_load_results_fails_on_bad_grid(spark, scratch):
+    # A made-up result line whose grid text breaks the strict rule.
     raw = spark.createDataFrame(
         [("r1", "d1", "t1", "7.0", "1", "1", "1", "5", "Finished")],
         "race_id string, driver_id string, constructor_id string, grid string, position string, "
