@@ -530,3 +530,17 @@ def sql_report_api(spark: SparkSession, source_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# --- further reports --------------------------------------------------------------------
+
+def circuit_nearest_airport(spark: SparkSession, source_dir: str, radius_km: float = 300.0) -> DataFrame:
+    """Nearest major airport of every circuit within the radius."""
+    t = SourceTables(spark, source_dir)
+    return geo.circuit_nearest_airport(t.circuits, t.airports, radius_km)
+
+
+def login_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sign-ins and sign-outs per account, from the access-log rows."""
+    t = SourceTables(spark, source_dir)
+    return accounts.login_activity(accounts.access_log_rows(t.access_events, _accounts(t)))

@@ -218,3 +218,26 @@ FROM ev e JOIN users u ON u.login = e.login
 WHERE e.action IN ('LOGIN', 'LOGOUT') AND e.succeeded"""
 
 BUILD_ACCOUNTS_SQL = ACCOUNTS_SQL
+
+
+def login_activity(log_rows: DataFrame) -> DataFrame:
+    """Per account and day: sign-ins, sign-outs and sign-ins not yet followed by a sign-out.
+
+    ``log_rows`` are access-log rows (login, userid, action, ts).  A partial
+    aggregate per (account, day), so the busiest account is reduced map-side.
+    """
+    daily = log_rows.groupBy("userid", "login", F.to_date("ts").alias("day")).agg(
+        F.count_if(F.col("action") == "LOGIN").alias("n_logins"),
+        F.count_if(F.col("action") == "LOGOUT").alias("n_logouts"))
+    return daily.select("userid", "login", "day", "n_logins", "n_logouts",
+                        F.greatest(F.col("n_logins") - F.col("n_logouts"), F.lit(0)).alias("n_open"))
+
+
+LOGIN_ACTIVITY_SQL = f"""
+WITH log AS ({APPEND_ACCESS_LOG_SQL})
+SELECT userid, login, CAST(ts AS DATE) AS day,
+       COUNT(*) FILTER (WHERE action = 'LOGIN') AS n_logins,
+       COUNT(*) FILTER (WHERE action = 'LOGOUT') AS n_logouts,
+       greatest(COUNT(*) FILTER (WHERE action = 'LOGIN') - COUNT(*) FILTER (WHERE action = 'LOGOUT'), 0)
+         AS n_open
+FROM log GROUP BY userid, login, CAST(ts AS DATE)"""
