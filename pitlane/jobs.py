@@ -473,6 +473,20 @@ EXPORTED_REPORTS = ["status_counts", "airports_near_cities", "circuit_lap_stats"
                     "constructor_status_counts", "driver_points_by_season", "driver_status_counts"]
 
 
+#: Reference SQL (DuckDB) for the export: each exported report's row count.
+EXPORT_REPORTS_JSON_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, COUNT(*) AS n_records FROM ({sql})"
+    for name, sql in [
+        ("status_counts", reports.STATUS_COUNTS_SQL),
+        ("airports_near_cities", geo.AIRPORTS_NEAR_CITIES_SQL),
+        ("circuit_lap_stats", reports.CIRCUIT_LAP_STATS_SQL),
+        ("constructor_driver_wins", reports.CONSTRUCTOR_DRIVER_WINS_SQL),
+        ("constructor_status_counts", reports.CONSTRUCTOR_STATUS_COUNTS_SQL),
+        ("driver_points_by_season", reports.DRIVER_POINTS_BY_SEASON_SQL),
+        ("driver_status_counts", reports.DRIVER_STATUS_COUNTS_SQL),
+    ])
+
+
 def export_reports_json(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each exported report as JSON records in its own folder; (report_name, n_records)."""
     target = out_dir or warehouse.scratch_path(spark, "reports-json")

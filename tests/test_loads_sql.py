@@ -25,6 +25,7 @@ CASES = {
     "account_scope": accounts.ACCOUNT_SCOPE_SQL,
     "append_access_log": accounts.APPEND_ACCESS_LOG_SQL,
     "login_activity": accounts.LOGIN_ACTIVITY_SQL,
+    "export_reports_json": jobs.EXPORT_REPORTS_JSON_SQL,
     "rebuild_warehouse": warehouse.REBUILD_WAREHOUSE_SQL,
     "table_row_counts": warehouse.TABLE_ROW_COUNTS_SQL,
 }
