@@ -220,9 +220,8 @@ def build_accounts(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     Fails (and writes nothing) when two accounts would share a login.
     """
     users = _accounts(SourceTables(spark, source_dir))
-    users = warehouse.materialize(users, f"{warehouse.resolve(spark, warehouse_dir)}/users")
     accounts.check_logins(users)
-    return users
+    return warehouse.materialize(users, f"{warehouse.resolve(spark, warehouse_dir)}/users")
 
 
 def account_scope(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,3 +70,12 @@ def test_access_log_keeps_only_good_known_events(spark):
     assert rows == [(1, 1, "LOGIN"), (6, 5, "LOGOUT")]
     log = accounts.new_log_entries(accounts.access_log_rows(events, users), None).collect()
     assert sorted(r.id for r in log) == [1, 2]
+
+
+def test_taken_login_fails_the_build(spark):
+    import pytest
+    # Made-up keys: two team rows share a key, so their logins collide.
+    teams = spark.createDataFrame([("red", "Red"), ("red", "Red again")], "constructor_id string, name string")
+    people = spark.createDataFrame([("bo",)], "driver_ref string")
+    with pytest.raises(accounts.AccountError):
+        accounts.check_logins(accounts.build_accounts(teams, people))
