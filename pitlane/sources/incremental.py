@@ -7,9 +7,9 @@ tables (results, driver standings) have no natural key, so the whole slice
 is appended.  New seasons, airport types and driver accounts are derived.
 
 All new rows are computed and staged first, so a bad slice fails before any
-table changes.  The slice is then appended table by table and recorded under
-``_appends``; a slice already recorded is skipped, so rerunning the job adds
-nothing twice.
+table changes.  The slice is then appended table by table, each table
+recorded under ``_appends`` once appended; a rerun skips recorded tables
+and a finished slice, so the job can be restarted and adds nothing twice.
 """
 
 from __future__ import annotations
@@ -86,26 +86,38 @@ def new_rows(spark: SparkSession, folder: str, slice_dir: str) -> dict[str, Data
 
 
 def incremental_append(spark: SparkSession, warehouse_root: str, slice_dir: str) -> DataFrame:
-    """Append a slice to the current warehouse version; (table_name, n_added)."""
+    """Append a slice to the current warehouse version; (table_name, n_added) of this run.
+
+    Markers under ``_appends/<slice>`` record each table once it is appended
+    and the whole slice once every table is; a rerun after a failure skips
+    what is recorded and finishes the rest, and a finished slice adds nothing.
+    """
     folder = warehouse.current_version(spark, warehouse_root)
     if folder is None:
         raise FileNotFoundError(f"no published warehouse under {warehouse_root}")
     key = slice_key(spark, slice_dir)
-    marker = f"{folder}/_appends/{key}"
-    if warehouse.read_if_exists(spark, marker) is not None:
-        names = ["drivers", "races", "seasons", "cities", "airport_types", "airports", "results",
-                 "driver_standings", "users"]
+    marks = f"{folder}/_appends/{key}"
+    names = ["drivers", "races", "seasons", "cities", "airport_types", "airports", "results",
+             "driver_standings", "users"]
+    if warehouse.read_if_exists(spark, f"{marks}/done") is not None:
         return spark.createDataFrame([(n, 0) for n in names], "table_name string, n_added bigint")
-    staging = f"{folder}/_staging/{key}"
+    staging = f"{folder}/_staging/{key}-{warehouse.run_id()}"
     staged = {}
     for name, df in new_rows(spark, folder, slice_dir).items():
         staged[name] = warehouse.materialize(df, f"{staging}/{name}")
     taken = staged["users"].join(spark.read.parquet(f"{folder}/users").select("login"), "login", "left_semi")
     if not taken.isEmpty():
         raise accounts.AccountError("a new driver's login is already taken")
-    counts = warehouse.row_counts(spark, staging, list(staged))
-    counted = counts.withColumnRenamed("n_rows", "n_added").collect()
+    counted = {r["table_name"]: r["n_rows"] for r in warehouse.row_counts(spark, staging, list(staged)).collect()}
+    added = []
     for name, df in staged.items():
+        if warehouse.read_if_exists(spark, f"{marks}/tables/{name}") is not None:
+            added.append((name, 0))
+            continue
         df.write.mode("append").parquet(f"{folder}/{name}")
-    spark.createDataFrame(counted).coalesce(1).write.mode("errorifexists").parquet(marker)
-    return spark.createDataFrame(counted)
+        spark.createDataFrame([(name, counted[name])], "table_name string, n_added bigint").write.parquet(
+            f"{marks}/tables/{name}")
+        added.append((name, counted[name]))
+    result = spark.createDataFrame(added, "table_name string, n_added bigint")
+    result.coalesce(1).write.mode("errorifexists").parquet(f"{marks}/done")
+    return result
