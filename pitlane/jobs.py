@@ -557,3 +557,9 @@ def login_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sign-ins and sign-outs per account, from the access-log rows."""
     t = SourceTables(spark, source_dir)
     return accounts.login_activity(accounts.access_log_rows(t.access_events, _accounts(t)))
+
+
+def season_final_constructor_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every team's standing at the last round of each season."""
+    t = SourceTables(spark, source_dir)
+    return reports.season_final_constructor_standings(t.constructor_standings, t.constructors)
