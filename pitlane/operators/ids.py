@@ -17,7 +17,7 @@ global ``row_number()`` would move every row into a single task, so instead:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.session import checkpoint_dir
