@@ -39,9 +39,12 @@ def checked_cast(text: Column, type_name: str) -> Column:
 
 
 def digits_only_int(c) -> Column:
-    """The integer when the text is only ASCII digits, else NULL (positions)."""
+    """The integer when the text is only ASCII digits, else NULL (positions).
+
+    This rule never fails a load: digits too long for an integer give NULL.
+    """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+\z"), checked_cast(c, "int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def strict_int(c) -> Column:

@@ -21,6 +21,7 @@ def _apply(spark, rule, cells):
 
 def test_digits_only(spark):
     assert _apply(spark, digits_only_int, ["7", "12"] + CELLS) == [7, 12] + [None] * len(CELLS)
+    assert _apply(spark, digits_only_int, ["99999999999"]) == [None]
 
 
 def test_strict_accepts_padding_and_blank(spark):
