@@ -274,7 +274,7 @@ LOAD_SEASONS_SQL = "SELECT DISTINCT season FROM races WHERE season IS NOT NULL"
 LOAD_RESULTS_SQL = """
 SELECT race_id, driver_id, constructor_id,
        CAST(NULLIF(trim(grid, ' '), '') AS INTEGER) AS grid,
-       CASE WHEN regexp_full_match(position, '[0-9]+') THEN CAST(position AS INTEGER) END AS position,
+       CASE WHEN regexp_full_match(position, '[0-9]+') THEN TRY_CAST(position AS INTEGER) END AS position,
        CAST(round(CAST(trim(position_order, ' ') AS DECIMAL(38,10)), 0) AS INTEGER) AS position_order,
        CAST(NULLIF(trim(points, ' '), '') AS DECIMAL(6,2)) AS points,
        CAST(NULLIF(trim(laps, ' '), '') AS INTEGER) AS laps, status
