@@ -563,3 +563,9 @@ def season_final_constructor_standings(spark: SparkSession, source_dir: str) ->
     """Every team's standing at the last round of each season."""
     t = SourceTables(spark, source_dir)
     return reports.season_final_constructor_standings(t.constructor_standings, t.constructors)
+
+
+def season_final_driver_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every driver's standing at the last round of each season."""
+    t = SourceTables(spark, source_dir)
+    return reports.season_final_driver_standings(t.driver_standings, t.drivers)
