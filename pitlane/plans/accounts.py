@@ -66,6 +66,27 @@ def build_accounts(constructors: DataFrame, drivers: DataFrame) -> DataFrame:
     return admin.unionByName(numbered.select("userid", "login", "role", "entity_key"))
 
 
+def accounts_from_ids(constructors: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The initial directory from tables that already carry dense ids.
+
+    admin is 1, a team is 1 + its id, a driver is 1 + number of teams + its
+    id: the same numbering as :func:`build_accounts` without another
+    numbering pass.  The team count is a one-row frame joined by broadcast.
+    """
+    spark = constructors.sparkSession
+    n_teams = F.broadcast(constructors.agg(F.count(F.lit(1)).cast("long").alias("_n_teams")))
+    key = "driver_id" if "driver_id" in drivers.columns else "driver_ref"
+    teams = constructors.select((F.col("id") + 1).alias("userid"),
+                                F.concat("constructor_id", F.lit(SUFFIX["constructor"])).alias("login"),
+                                F.lit("constructor").alias("role"), F.col("constructor_id").alias("entity_key"))
+    people = drivers.crossJoin(n_teams).select(
+        (F.col("id") + 1 + F.col("_n_teams")).alias("userid"),
+        F.concat(key, F.lit(SUFFIX["driver"])).alias("login"), F.lit("driver").alias("role"),
+        F.col(key).alias("entity_key"))
+    admin = spark.createDataFrame([(1, ADMIN_LOGIN, "admin", None)], USERS_SCHEMA)
+    return admin.unionByName(teams).unionByName(people)
+
+
 def account_directory(constructors: DataFrame, drivers: DataFrame) -> DataFrame:
     """login, role, entity_key of every account, without numbering them.
 

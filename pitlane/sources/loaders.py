@@ -10,7 +10,7 @@ writes its output only after the job succeeds writes all or nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions.text_numbers import (decimal_text, digits_only_int,
@@ -157,11 +157,18 @@ def load_circuits(raw: DataFrame) -> DataFrame:
 
 
 def load_constructors(raw: DataFrame, ids: bool = True) -> DataFrame:
-    """Teams; ``id`` is the 1-based position in the table's row order."""
+    """Teams; ``id`` is the 1-based position in the table's row order.
+
+    The team table is a fixed dimension of a few hundred rows, so its ids
+    come from one ``row_number`` over file order rather than the
+    distributed numbering used for growing tables.
+    """
     columns = ["constructor_id", "name", _null("bigint").alias("country_id"), "nationality", "wikipedia_url"]
     if not ids:
         return raw.select(*columns)
-    return _serial(with_row_order(raw).select(*columns, ROW_ORDER), ids)
+    ordered = with_row_order(raw).select(*columns, ROW_ORDER)
+    numbered = ordered.withColumn("id", F.row_number().over(Window.orderBy(ROW_ORDER)).cast("long"))
+    return numbered.select("id", *[c for c in ordered.columns if c != ROW_ORDER])
 
 
 def load_drivers(raw: DataFrame, ids: bool = True) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,11 +114,12 @@ def typed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     races = loaders.load_races(raw("races"))
     airport_types = loaders.load_airport_types(raw("airports"))
     drivers = loaders.load_drivers(raw("drivers"))
+    constructors = loaders.load_constructors(raw("constructors", True))
     return {
         "continents": loaders.load_continents(spark),
         "countries": loaders.load_countries(raw("countries", True)),
         "circuits": loaders.load_circuits(raw("circuits")),
-        "constructors": loaders.load_constructors(raw("constructors", True)),
+        "constructors": constructors,
         "drivers": drivers,
         "races": races,
         "results": with_serial_ids(loaders.load_results(raw("results"))),
@@ -127,7 +129,7 @@ def typed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
         "airports": loaders.load_airports(raw("airports"), airport_types),
         "airport_types": airport_types,
         "seasons": loaders.load_seasons(races),
-        "users": accounts.build_accounts(raw("constructors", True), drivers),
+        "users": accounts.accounts_from_ids(constructors, drivers),
         "users_log": accounts.empty_log(spark),
     }
 
@@ -138,13 +140,16 @@ def with_serial_ids(df: DataFrame) -> DataFrame:
     return assign_ids(df, scan_order=True)
 
 
-def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str) -> DataFrame:
+def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str,
+                      parallel_writes: int = 4) -> DataFrame:
     """Load every raw table into a new warehouse version and publish it.
 
     Input checks that must stop the load (a country code held by two ids,
     a number text breaking a strict rule, a taken login) fail before the
-    version is published, so readers keep the previous warehouse.  Returns
-    (table_name, n_rows) of the published version.
+    version is published, so readers keep the previous warehouse.  The
+    tables are independent, so up to ``parallel_writes`` of them are written
+    at once (Spark runs jobs from several driver threads side by side).
+    Returns (table_name, n_rows) of the published version.
     """
     from pitlane.plans import accounts
     from pitlane.sources import loaders
@@ -154,8 +159,12 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str)
     folder = f"{root}/{version}"
     tables = typed_tables(spark, source_dir)
     loaders.check_country_codes(tables["countries"])
-    for name in REBUILT_TABLES:
+    def write(name: str) -> None:
         tables[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for done in [pool.submit(write, name) for name in REBUILT_TABLES]:
+            done.result()
     accounts.check_logins(spark.read.parquet(f"{folder}/users"))
     publish_version(spark, root, version)
     return row_counts(spark, folder, REBUILT_TABLES)
