@@ -29,7 +29,7 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, Decimal):
-        return v.normalize() if v == v.to_integral_value() else v.normalize()
+        return v.normalize()
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, dt.datetime):
