@@ -25,6 +25,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scans are split into pieces of about ``target_partition_bytes`` so each
+    task's input fits comfortably in executor memory; the initial number of
+    shuffle partitions gives every core several tasks and every partition
+    at most about the same size, and adaptive execution then coalesces
+    small partitions and splits skewed ones at run time.
+    """
+    by_size = -(-int(input_bytes) // int(target_partition_bytes))
+    partitions = max(int(total_cores) * 3, by_size, 1)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(int(target_partition_bytes)),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(target_partition_bytes)),
+    }
+
+
 def build_session(app_name: str = "pitlane", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with :data:`RECOMMENDED_CONF` applied (plus ``conf``)."""
