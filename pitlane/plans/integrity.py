@@ -82,7 +82,8 @@ def _keyed_rules(name: str, df: DataFrame, rules: TableRules, tables: dict[str,
     for extra in parts[1:]:
         found = found.unionByName(extra)
     # Rules without any violation still get a row, with 0.
-    listed = df.sparkSession.createDataFrame([(rule, cols) for rule, cols, _, _ in specs], "rule string, columns string")
+    listed = df.sparkSession.createDataFrame([(rule, cols) for rule, cols, _, _ in specs],
+                                             "rule string, columns string")
     out = listed.join(found, ["rule", "columns"], "left")
     return out.select(F.lit(name).alias("table_name"), "rule", "columns",
                       F.coalesce(F.col("n_violations"), F.lit(0)).cast("long").alias("n_violations"))
