@@ -96,3 +96,12 @@ def test_search_pattern_wildcards(spark, t):
     underscore = search.search_drivers_partial(t["drivers"], t["results"], countries, "S_lva", "red").collect()
     assert len(underscore) == 3
     assert search.like_pattern("a\\b") == "%ab%"
+
+
+def test_like_pattern_escapes():
+    assert search.like_pattern("") == "%%"
+    assert search.like_pattern("da") == "%da%"
+    assert search.like_pattern("100\\%") == "%100\\%%"     # an escaped percent stays literal
+    assert search.like_pattern("a\\_b") == "%a\\_b%"       # an escaped underscore stays literal
+    assert search.like_pattern("a\\b") == "%ab%"            # a backslash before a letter is dropped
+    assert search.like_pattern("end\\") == "%end%"          # a trailing lone backslash is dropped
