@@ -12,8 +12,8 @@ FACT_JOBS = ["results_enriched", "status_counts", "constructor_status_counts", "
              "season_calendar", "season_constructor_points", "season_driver_points", "driver_points_by_season",
              "driver_latest_constructor", "orphan_facts", "airports_near_cities", "city_airport_counts",
              "search_drivers_partial", "search_drivers_exact", "constructor_dashboard", "driver_dashboard",
-             "account_scope", "read_driver_upload", "validate_driver_upload", "register_constructors",
-             "register_drivers"]
+             "account_scope", "read_driver_upload", "validate_driver_upload", "circuit_nearest_airport",
+             "login_activity", "season_final_constructor_standings", "season_final_driver_standings"]
 
 
 def _plan(df) -> str:
