@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +36,10 @@ def fingerprint(text: bytes, shingle: int = 4) -> int:
     end = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1) - 1
     last = end[shingle - 1:] if len(words) >= shingle else end[-1:]
     first = np.concatenate([[0], end[:-1] + 1])[:len(last)]
-    hashed = partial(xxhash.xxh64_intdigest, seed=42)
     ones = np.zeros(64, dtype=np.int64)
     for at in range(0, len(last), _BLOCK):
         cuts = map(slice, first[at:at + _BLOCK].tolist(), last[at:at + _BLOCK].tolist())
-        values = np.fromiter(map(hashed, map(joined.__getitem__, cuts)), dtype=np.uint64)
+        values = np.fromiter(map(xxhash.xxh64_intdigest, map(joined.__getitem__, cuts), repeat(42)), dtype=np.uint64)
         ones += np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > len(last), bitorder="little").view(np.uint64)[0])
 
