@@ -43,11 +43,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class WordTable:
-    """Words of several texts in order: byte spans within their text, hashes, and each text's first word."""
+    """Words of several texts in order: byte spans within their text, hashes, lines (numbered through), and each text's first word."""
 
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    line: np.ndarray
     first: np.ndarray  # one more entry than texts
 
     def text_of(self) -> np.ndarray:
@@ -81,7 +82,7 @@ def word_table(texts: list[bytes], separators: bytes = WHITE_SPACE) -> WordTable
     start, end, word = np.concatenate(starts), np.concatenate(ends), np.concatenate(hashes)
     first = np.searchsorted(start, text_start)
     offset = np.repeat(text_start[:-1], np.diff(first))
-    return WordTable(start - offset, end - offset, word, first)
+    return WordTable(start - offset, end - offset, word, np.searchsorted(np.flatnonzero(data == 10), start), first)
 
 
 class RunHashes:
