@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -109,10 +110,10 @@ class PrefixEncoding:
         return out[::-1]
 
 
-def read_ranks(spark, path: str) -> dict[bytes, int]:
+def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary at ``path``: a line per token with its bytes in base 64 and its rank."""
-    lines = spark.read.text(path).collect()  # bounded: one row per token of a fixed vocabulary
-    return {base64.b64decode(token): int(rank) for token, rank in (row.value.split() for row in lines if row.value.strip())}
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
 class PieceTable(dict):
@@ -232,7 +233,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         pieces = pa.array(pieces, pa.large_binary())
         for batch in batches:
             ids = batch.column("token_ids")
-            bounds = np.concatenate([[0], np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.list_value_length(ids), 0)), dtype=np.int64)])
+            bounds = np.concatenate([[0], np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(ids), 0)), dtype=np.int64)])
             found = pieces.take(ids.flatten())
             ends = np.frombuffer(found.buffers()[1], dtype=np.int64, count=len(found) + 1) if len(found) else np.zeros(1, dtype=np.int64)
             data = found.buffers()[2] or pa.py_buffer(b"")

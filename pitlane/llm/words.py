@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
@@ -107,7 +108,7 @@ class RunHashes:
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches so that the texts of a piece hold about ``max_bytes`` (one text at least); nulls are empty."""
     for batch in batches:
-        sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0))
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0))
         ends = np.cumsum(sizes, dtype=np.int64)
         at = 0
         while at < len(ends):
