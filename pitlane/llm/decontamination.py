@@ -41,7 +41,7 @@ def _passage_starts(first: np.ndarray) -> np.ndarray:
     return np.repeat(first[:-1], count) + nth * PASSAGE
 
 
-def fit_space(docs: DataFrame, text: str = "text", axes: int = 48) -> LatentSpace:
+def fit_space(docs: DataFrame, text: str = "text", axes: int = 32) -> LatentSpace:
     """Randomised singular value decomposition of the TF-IDF matrix of all passages of all documents.
 
     With term counts T and weights D, one pass sums T'(TG) for a random matrix
@@ -52,23 +52,26 @@ def fit_space(docs: DataFrame, text: str = "text", axes: int = 48) -> LatentSpac
     test = np.random.default_rng(0).normal(size=(TERMS, axes)).astype(np.float32)
 
     def sketch(batches):
-        total, passages = np.zeros((axes + 1, TERMS)), 0
+        total, passages = np.zeros((TERMS, axes + 1)), 0
         for _, texts in slices(batches, "text"):
             words = word_table(texts, WHITE_SPACE_AND_PUNCTUATION)
             if not len(words.hash):
                 continue
-            term = (words.hash % np.uint64(TERMS)).astype(np.int64)
+            term = (words.hash % np.uint64(TERMS)).astype(np.uint16)
             starts = _passage_starts(words.first)
             passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(term))))
             mixed = np.add.reduceat(test[term], starts, axis=0)
-            for axis in range(axes):
-                total[axis] += np.bincount(term, weights=mixed[passage, axis], minlength=TERMS)
-            total[axes] += np.bincount(np.unique(passage * TERMS + term) % TERMS, minlength=TERMS)
+            order = np.argsort(term, kind="stable")
+            term, passage = term[order], passage[order]
+            edge = np.flatnonzero(np.append(True, term[1:] != term[:-1]))
+            anew = np.append(True, (term[1:] != term[:-1]) | (passage[1:] != passage[:-1]))
+            total[term[edge], :axes] += np.add.reduceat(mixed[passage], edge, axis=0)
+            total[term[edge], axes] += np.add.reduceat(anew, edge, dtype=np.int64)
             passages += len(starts)
         if passages:
             width = TERMS // _PARTS
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(_PARTS), pa.int32()), pa.array([passages] * _PARTS),
-                                              pa.array([total[:, p * width:(p + 1) * width].astype(np.float32).tobytes() for p in range(_PARTS)], pa.binary())], ["part", "passages", "sums"])
+                                              pa.array([total[p * width:(p + 1) * width].astype(np.float32).tobytes() for p in range(_PARTS)], pa.binary())], ["part", "passages", "sums"])
 
     def add(batches):
         sums, passages = {}, {}
@@ -84,13 +87,13 @@ def fit_space(docs: DataFrame, text: str = "text", axes: int = 48) -> LatentSpac
     found = sorted(parts.collect())  # _PARTS rows of a fixed size
     if not found:
         return LatentSpace(np.zeros((TERMS, axes), dtype=np.float32))
-    sums = np.concatenate([np.frombuffer(r.sums, dtype=np.float32).reshape(axes + 1, -1) for r in found], axis=1).astype(np.float64)
-    weight = np.log((1 + found[0].passages) / (1 + sums[axes]))
-    core = test.T @ sums[:axes].T
+    sums = np.concatenate([np.frombuffer(r.sums, dtype=np.float32).reshape(-1, axes + 1) for r in found]).astype(np.float64)
+    weight = np.log((1 + found[0].passages) / (1 + sums[:, axes]))
+    core = test.T @ sums[:, :axes]
     core = (core + core.T) / 2
     values, turn = np.linalg.eigh(core)
     keep = values > values[-1] * 1e-9
-    left, singular, _ = np.linalg.svd((weight[:, None] * sums[:axes].T) @ (turn[:, keep] / np.sqrt(values[keep])), full_matrices=False)
+    left, singular, _ = np.linalg.svd((weight[:, None] * sums[:, :axes]) @ (turn[:, keep] / np.sqrt(values[keep])), full_matrices=False)
     return LatentSpace((weight[:, None] * left / np.maximum(singular, singular[0] * 1e-6)).astype(np.float32))
 
 
@@ -136,7 +139,7 @@ class Items:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-               item_text: str = "text", min_cosine: float = 0.8, min_common: float = 0.7, answer_words: int = 4) -> DataFrame:
+               item_text: str = "text", min_cosine: float = 0.9, min_common: float = 0.7, answer_words: int = 4) -> DataFrame:
     """Benchmark items in documents: doc_id, item_id, start, end (UTF-8 bytes), similarity (cosine), common (share of words).
 
     Candidates are passages of eight words near one of an item's in the latent
@@ -182,9 +185,11 @@ def _search(shared, min_cosine: float, min_common: float, answer_words: int):
             starts = _passage_starts(words.first)
             vectors = space.vectors(words.hash, starts)
             owner, best = words.text_of()[starts], {}
-            for at in range(0, len(starts), 2_048):
-                cosine = vectors[at:at + 2_048] @ items.vectors.T
-                for passage, query in zip(*np.nonzero(cosine >= min_cosine)):
+            for at in range(0, len(starts), 512):
+                cosine = vectors[at:at + 512] @ items.vectors.T
+                near = np.flatnonzero(cosine.max(axis=1) >= min_cosine)
+                for row, query in zip(*np.nonzero(cosine[near] >= min_cosine)):
+                    passage = near[row]
                     text, item = int(owner[at + passage]), int(items.owner[query])
                     if (text, item) not in best and (hit := checked(words, text, int(starts[at + passage]), item, int(items.offset[query]), items)):
                         best[text, item] = (*hit[:2], float(cosine[passage, query]), hit[2])
