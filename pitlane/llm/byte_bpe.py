@@ -28,7 +28,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        self._edge = lru_cache(None)(self._edge)
+        self._edge = lru_cache(30_000)(self._edge)
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two parts that join last when ``token`` is made."""
@@ -123,7 +123,7 @@ class PieceTable(dict):
     its new prefixes are worked out.  The table starts afresh when it is full.
     """
 
-    def __init__(self, vocabulary: Vocabulary, capacity: int = 500_000):
+    def __init__(self, vocabulary: Vocabulary, capacity: int = 200_000):
         super().__init__({b"": b""})
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in vocabulary.ranks.items()}
         self.tokens = {packed: token for token, packed in self.ids.items()}
@@ -160,7 +160,7 @@ class PieceTable(dict):
 class TextEncoder(dict):
     """Encodes whole texts; as a mapping, the packed ids of a word with one space before it."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, capacity: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, capacity: int = 150_000):
         super().__init__()
         self.table, self.find, self.capacity = PieceTable(Vocabulary(ranks)), regex.compile(pattern).findall, capacity
 
