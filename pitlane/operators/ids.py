@@ -7,16 +7,17 @@ global ``row_number()`` would move every row into a single task, so instead:
    each partition (no single-task step);
 2. tag each row with its partition and its position inside the partition,
    and materialise once with ``checkpoint()`` so that the tags cannot change
-   if a task is recomputed after an executor loss.  A plain file scan (no
-   shuffle before the numbering) always yields the same partitions in the
-   same order, so callers numbering such a scan may skip this step;
-3. count rows per partition; that table has one row per partition, so it is
-   small by construction and is broadcast back;
-4. id = start + rows in earlier partitions + position in own partition + 1.
+   if a task is recomputed after an executor loss.  Rows of a Parquet scan
+   are tagged with their file and their index in it instead, which no later
+   scan can change, however it splits the files;
+3. count rows per partition or file; that table has one row for each, so it
+   is small by construction and is broadcast back;
+4. id = start + rows in earlier partitions or files + position in its own + 1.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,15 @@ from pitlane.session import checkpoint_dir
 _PART, _POS = "_id_part", "_id_pos"
 
 
+def _has_row_index(df: DataFrame) -> bool:
+    """Whether the rows of ``df`` know their place in a file (Parquet scans do)."""
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
 def assign_ids(df: DataFrame, order_by: list | None = None, id_col: str = "id",
                start: int | DataFrame = 0, num_partitions: int | None = None,
                scan_order: bool = False) -> DataFrame:
@@ -35,18 +45,21 @@ def assign_ids(df: DataFrame, order_by: list | None = None, id_col: str = "id",
     order.  ``start`` is an int or a one-row, one-column DataFrame (for
     example the current maximum id of a table being appended to).
     ``scan_order=True`` declares that ``df`` is a file scan with only
-    row-wise steps after it, numbered without ``order_by``; its partitions
-    are then reproducible and no checkpoint is taken.
+    row-wise steps after it that keep every row, numbered without
+    ``order_by`` by file name and place; no checkpoint is taken then.
     """
     spark = df.sparkSession
+    in_files = scan_order and not order_by and _has_row_index(df)
     staged = df
     if order_by:
         keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
         n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         staged = staged.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    staged = staged.withColumn(_PART, F.spark_partition_id()).withColumn(
-        _POS, F.monotonically_increasing_id())
-    if order_by or not scan_order:
+    if in_files:
+        staged = df.select("*", F.col("_metadata.file_path").alias(_PART), F.col("_metadata.row_index").alias(_POS))
+    else:
+        staged = staged.withColumn(_PART, F.spark_partition_id()).withColumn(
+            _POS, F.monotonically_increasing_id())
         checkpoint_dir(spark)
         staged = staged.checkpoint(eager=True)
 

@@ -36,3 +36,21 @@ def test_first_wins_and_insert_if_absent_is_idempotent(spark):
     assert sorted(tuple(r) for r in new.collect()) == [(1, "a")]
     grown = target.unionByName(new)
     assert insert_if_absent(grown, rows, ["id"], "o").count() == 0
+
+
+def test_scan_ids_survive_a_change_of_cores(spark, scratch):
+    """How many splits a scan has depends on the cores there are when it starts."""
+    spark.range(40_000).withColumnRenamed("id", "x").repartition(16).write.parquet(f"{scratch}/t")
+    key = "spark.sql.leafNodeDefaultParallelism"
+    costs = {"spark.sql.files.openCostInBytes": "1k", key: "2"}
+    for k, v in costs.items():
+        spark.conf.set(k, v)
+    try:
+        numbered = assign_ids(spark.read.parquet(f"{scratch}/t"), scan_order=True)
+        few = {r.x: r.id for r in numbered.collect()}
+        spark.conf.set(key, "16")
+        many = {r.x: r.id for r in assign_ids(spark.read.parquet(f"{scratch}/t"), scan_order=True).collect()}
+    finally:
+        for k in costs:
+            spark.conf.unset(k)
+    assert few == many and sorted(few.values()) == list(range(1, 40_001))
