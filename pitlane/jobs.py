@@ -388,12 +388,13 @@ def load_constructors(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 
 def load_drivers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the drivers with ids 1..n, and one driver account per row."""
+    """Write the drivers with ids 1..n, and one driver account per row, numbered after the admin's and the teams'."""
     wh = warehouse.resolve(spark, warehouse_dir)
     people = warehouse.materialize(loaders.load_drivers(read_raw(spark, source_dir, "drivers")),
                                    f"{wh}/drivers")
+    teams = read_raw(spark, source_dir, "constructors").count()
     warehouse.materialize(
-        people.select(F.col("id").alias("userid"),
+        people.select((F.col("id") + 1 + teams).alias("userid"),
                       F.concat("driver_ref", F.lit(accounts.SUFFIX["driver"])).alias("login"),
                       F.lit("driver").alias("role"), F.col("driver_ref").alias("entity_key")),
         f"{wh}/driver_users")

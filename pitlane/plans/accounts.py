@@ -167,46 +167,44 @@ def empty_log(spark: SparkSession) -> DataFrame:
 # --- renames -------------------------------------------------------------------
 
 def sync_accounts(before: DataFrame, after: DataFrame, users: DataFrame, role: str,
-                  key_col: str) -> DataFrame:
+                  key_col: str, batch_col: str | None = None) -> DataFrame:
     """Rename the accounts of entities whose text key changed.
 
     ``before`` and ``after`` are snapshots of the entity table joined on
     their integer ``id``.  Each changed entity's account, found by its old
-    login, gets the new login and keeps its userid.  A new login already
-    held before the batch rejects the row (so swaps and chains are
-    refused); the caller applies the batch only if no row is rejected.
+    login, gets the new login and keeps its userid.  A batch (the rows of
+    ``after`` with the same ``batch_col``; all rows without it) is accepted
+    whole or not at all.  It is rejected when one of its new logins was held
+    by an account before the run (so swaps and chains are refused), or is
+    wanted by more than one entity of the run, in whatever batch.
 
-    Returns userid, old_login, new_login, accepted, reason.
+    Returns userid, old_login, new_login, accepted, reason (the row's own).
     """
     suffix = SUFFIX[role]
     changed = (before.select("id", F.col(key_col).alias("old_key"))
-               .join(after.select("id", F.col(key_col).alias("new_key")), "id")
+               .join(after.select("id", F.col(key_col).alias("new_key"), (F.col(batch_col) if batch_col else F.lit(0)).alias("_batch")), "id")
                .where(~F.col("old_key").eqNullSafe(F.col("new_key"))))
     changed = changed.select(F.concat("old_key", F.lit(suffix)).alias("old_login"),
-                             F.concat("new_key", F.lit(suffix)).alias("new_login"), "new_key")
+                             F.concat("new_key", F.lit(suffix)).alias("new_login"), "new_key", "_batch")
     accounts = users.select("userid", F.col("login").alias("old_login"))
     taken = users.select(F.col("login").alias("new_login"), F.lit(True).alias("_taken"))
-    rows = changed.join(accounts, "old_login", "left").join(taken, "new_login", "left")
+    wanted = changed.groupBy("new_login").agg(F.count("*").alias("_wanted")).where("_wanted > 1")
+    rows = (changed.join(accounts, "old_login", "left").join(taken, "new_login", "left")
+            .join(wanted, "new_login", "left"))
     reason = (F.when(F.col("new_key").isNull(), F.lit("missing_key"))
               .when(F.col("userid").isNull(), F.lit("no_account"))
-              .when(F.col("_taken").isNotNull(), F.lit("login_taken")))
-    return rows.select("userid", "old_login", "new_login",
-                       reason.isNull().alias("accepted"), reason.alias("reason"))
+              .when(F.col("_taken").isNotNull() | F.col("_wanted").isNotNull(), F.lit("login_taken")))
+    rows = rows.withColumn("reason", reason)
+    verdicts = rows.groupBy(F.col("_batch").alias("_of")).agg((F.count("reason") == 0).alias("accepted"))
+    return rows.join(verdicts, F.col("_batch").eqNullSafe(F.col("_of"))).select(
+        "userid", "old_login", "new_login", "accepted", "reason")
 
 
 def apply_renames(users: DataFrame, renames: DataFrame) -> DataFrame:
-    """Users with accepted renames applied; nothing changes if any is rejected."""
-    gate = renames.agg(F.count_if(~F.col("accepted")).alias("_rejected"))
+    """Users with accepted renames applied."""
     changes = renames.where("accepted").select("userid", "new_login")
-    joined = users.join(changes, "userid", "left").crossJoin(F.broadcast(gate))
-    login = F.when((F.col("_rejected") == 0) & F.col("new_login").isNotNull(),
-                   F.col("new_login")).otherwise(F.col("login"))
-    return joined.select("userid", login.alias("login"), "role", "entity_key")
-
-
-USERS_STRUCT = T.StructType([
-    T.StructField("userid", T.LongType()), T.StructField("login", T.StringType()),
-    T.StructField("role", T.StringType()), T.StructField("entity_key", T.StringType())])
+    joined = users.join(changes, "userid", "left")
+    return joined.select("userid", F.coalesce("new_login", "login").alias("login"), "role", "entity_key")
 
 
 # --- Reference SQL (DuckDB dialect; raw tables registered as views) -----------

@@ -54,6 +54,19 @@ def test_rename_keeps_userid_and_rejects_taken_login(spark):
     assert unchanged[5] == "bo_d"
 
 
+def test_one_taken_login_rejects_its_whole_batch(spark):
+    users = spark.createDataFrame([(i, f"{k}_d", "driver", k) for i, k in enumerate("abcdef")],
+                                  "userid bigint, login string, role string, entity_key string")
+    before = spark.createDataFrame([(i, k) for i, k in enumerate("abcdef")], "id bigint, driver_ref string")
+    after = spark.createDataFrame([(0, "x", 1), (1, "c", 1), (2, "y", 2), (3, "z", 3), (4, "z", 4), (5, "w", 4)],
+                                  "id bigint, driver_ref string, batch int")
+    renames = accounts.sync_accounts(before, after, users, "driver", "driver_ref", "batch")
+    assert {r.old_login: r.accepted for r in renames.collect()} == {
+        "a_d": False, "b_d": False, "c_d": True, "d_d": False, "e_d": False, "f_d": False}
+    logins = sorted(r.login for r in accounts.apply_renames(users, renames).collect())
+    assert logins == ["a_d", "b_d", "d_d", "e_d", "f_d", "y_d"]
+
+
 def test_access_log_keeps_only_good_known_events(spark):
     _, _, users = _users(spark)
     t = dt.datetime(2025, 1, 1, 12, 0)
