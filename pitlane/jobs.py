@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitlane.operators import ids
 from pitlane.operators.ids import assign_ids
-from pitlane.plans import (accounts, dashboards, geo, integrity, registration, reports, search,
+from pitlane.plans import (accounts, dashboards, form, geo, integrity, registration, reports, search,
                           sql_api)
 from pitlane.sources import loaders, warehouse
 from pitlane.sources.scan import read_raw
@@ -94,6 +94,18 @@ def driver_career_span(spark: SparkSession, source_dir: str, driver_id: str | No
     return reports.driver_career_span(t.drivers, t.results, t.races, driver_id)
 
 
+def driver_season_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Starts, finishes, wins and points per start of every driver and season."""
+    t = SourceTables(spark, source_dir)
+    return form.driver_season_form(t.results, t.races)
+
+
+def constructor_standings_by_round(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative team standings after every round, rebuilt from the results."""
+    t = SourceTables(spark, source_dir)
+    return form.constructor_standings_by_round(t.results, t.races)
+
+
 def driver_circuit_stats(spark: SparkSession, source_dir: str, driver_id: str | None = None) -> DataFrame:
     """Points, wins and results per driver (or one), season and circuit name."""
     t = SourceTables(spark, source_dir)
@@ -401,6 +413,24 @@ def load_drivers(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     return people
 
 
+def load_time_zones(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the time zones with offsets kept to one decimal."""
+    raw = read_raw(spark, source_dir, "time_zones", ordered=True)
+    return _load(spark, loaders.load_time_zones(raw), warehouse_dir, "time_zones")
+
+
+def load_feature_codes(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the dotted place-type codes, split into class and code."""
+    raw = read_raw(spark, source_dir, "feature_codes", ordered=True)
+    return _load(spark, loaders.load_feature_codes(raw), warehouse_dir, "feature_codes")
+
+
+def load_regions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the country subdivisions; an unknown continent fails the load."""
+    raw = read_raw(spark, source_dir, "regions")
+    return _load(spark, loaders.load_regions(raw, loaders.load_continents(spark)), warehouse_dir, "regions")
+
+
 def load_races(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the typed races table."""
     return _load(spark, loaders.load_races(read_raw(spark, source_dir, "races")), warehouse_dir, "races")
