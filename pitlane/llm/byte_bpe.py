@@ -151,7 +151,7 @@ class PieceTable(dict):
     def _joins(self, pair: bytes) -> bool:
         found = self.joins.get(pair)
         if found is None:
-            if len(self.joins) >= self.capacity:
+            if len(self.joins) >= 2 * self.capacity:
                 self.joins.clear()
             found = self.joins[pair] = self.vocabulary.follows(self.tokens[pair[:4]], self.tokens[pair[4:]])
         return found
@@ -160,7 +160,7 @@ class PieceTable(dict):
 class TextEncoder(dict):
     """Encodes whole texts; as a mapping, the packed ids of a word with one space before it."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, capacity: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, capacity: int = 120_000):
         super().__init__()
         self.table, self.find, self.capacity = PieceTable(Vocabulary(ranks)), regex.compile(pattern).findall, capacity
 
@@ -202,15 +202,7 @@ def _encoder(ranks: dict[bytes, int], pattern: str) -> TextEncoder:
     return _encoders[key]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``doc_id``, ``token_ids`` of every row's whole text.
-
-    Each match of ``pattern`` is encoded by itself and nothing is taken as a
-    special token.  A null or empty text has no tokens; repeated rows and null
-    ids are kept as they are.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
+def _encoding(shared, pattern: str):
     def run(batches):
         encoder = _encoder(shared.value, pattern)
         for piece, texts in slices(batches, "text"):
@@ -218,14 +210,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", tex
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))], ["doc_id", "token_ids"])
 
-    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
-    return rows.mapInArrow(run, "doc_id long, token_ids array<int>")
+    return run
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` (doc_id, token_ids) with ``content``: the bytes of each row's tokens (null ids: empty)."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-
+def _decoding(shared):
     def run(batches):
         pieces = [None] * (max(shared.value.values()) + 1)
         for token, rank in shared.value.items():
@@ -240,4 +228,32 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             content = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends[bounds].tobytes()), data])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, content.cast(pa.binary())], ["doc_id", "token_ids", "content"])
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids array<int>, content binary")
+    return run
+
+
+def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``doc_id``, ``token_ids`` of every row's whole text.
+
+    Each match of ``pattern`` is encoded by itself and nothing is taken as a
+    special token.  A null or empty text has no tokens; repeated rows and null
+    ids are kept as they are.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return _texts(docs, doc_id, text).mapInArrow(_encoding(shared, pattern), "doc_id long, token_ids array<int>")
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` (doc_id, token_ids) with ``content``: the bytes of each row's tokens (null ids: empty)."""
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    return encoded.select("doc_id", "token_ids").mapInArrow(_decoding(shared), "doc_id long, token_ids array<int>, content binary")
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode`, then :func:`decode`, in one Python worker per task, which halves the workers that hold encoder tables."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    encoding, decoding = _encoding(shared, pattern), _decoding(shared)
+    return _texts(docs, doc_id, text).mapInArrow(lambda batches: decoding(encoding(batches)), "doc_id long, token_ids array<int>, content binary")

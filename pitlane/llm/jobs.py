@@ -47,7 +47,7 @@ def encoded_documents(spark: SparkSession, source_dir: str, vocabulary: str | No
     ``vocabulary`` is a file of token ranks, by default the multilingual one in the folder TOKENIZER_DIR.
     """
     ranks = byte_bpe.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, source_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.round_trip(_table(spark, source_dir, "documents"), ranks)
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))
 

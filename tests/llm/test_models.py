@@ -58,6 +58,7 @@ def test_encode_and_decode_tables(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids int")
     found = byte_bpe.decode(byte_bpe.encode(docs, RANKS), RANKS).collect()
     assert sorted((r.doc_id or 0, r.token_ids, bytes(r.content)) for r in found) == sorted((i or 0, MODEL.encode_ordinary(t or ""), (t or "").encode()) for i, t, _ in rows)
+    assert sorted(found, key=str) == sorted(byte_bpe.round_trip(docs, RANKS).collect(), key=str)
     assert byte_bpe.decode(byte_bpe.encode(docs.limit(0), RANKS), RANKS).count() == 0
 
 
