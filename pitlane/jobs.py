@@ -14,7 +14,7 @@ from pitlane.operators import ids
 from pitlane.operators.ids import assign_ids
 from pitlane.plans import (accounts, dashboards, form, geo, integrity, registration, reports, search,
                           sql_api)
-from pitlane.sources import loaders, warehouse
+from pitlane.sources import appends, loaders, warehouse
 from pitlane.sources.scan import read_raw
 from pitlane.sources.tables import SourceTables
 
@@ -285,27 +285,26 @@ def _stored(spark: SparkSession, t: SourceTables, wh: str, name: str) -> DataFra
     return warehouse.materialize(seeds[name](), f"{wh}/{name}")
 
 
-def _append_accounts(spark: SparkSession, wh: str, users: DataFrame, entities: DataFrame, key: str,
-                     role: str, order_by: list[str]) -> None:
-    """Derive one account per new entity, numbered after the greatest userid, and append them."""
+def _new_accounts(users: DataFrame, entities: DataFrame, key: str, role: str, order_by: list[str]) -> DataFrame:
+    """One account per new entity, numbered after the greatest userid."""
     fresh = accounts.entity_accounts(entities.select(key, *order_by), key, role).join(
         entities.select(F.col(key).alias("entity_key"), *order_by), "entity_key")
     numbered = assign_ids(fresh, order_by=order_by, id_col="userid", start=ids.max_id(users, "userid"))
-    numbered.select("userid", "login", "role", "entity_key").write.mode("append").parquet(f"{wh}/users")
+    return numbered.select("userid", "login", "role", "entity_key")
 
 
 def import_drivers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Import every uploaded driver file all-or-nothing; append drivers and their accounts.
 
     The stored drivers are the warehouse's ``drivers`` table (seeded from
-    the input tables on first use).  Accepted files' drivers are appended with ids
-    after the current maximum, then their ``_d`` accounts, and last the
-    files are recorded in ``import_ledger``.  Recorded files are skipped, so
-    a rerun adds nothing twice; a rerun after a crash between the writes
-    finds the drivers already stored and rejects their file.
+    the input tables on first use).  Accepted files' drivers get ids after
+    the current maximum.  They, their ``_d`` accounts and the list of
+    processed files (``import_ledger``) are appended together, so a rerun
+    finishes what a stopped job had recorded and adds nothing twice.
     """
     t = SourceTables(spark, source_dir)
     wh = warehouse.resolve(spark, warehouse_dir)
+    appends.finish_appends(spark, wh)
     stored, users = _stored(spark, t, wh, "drivers"), _stored(spark, t, wh, "users")
     requests = t.write_requests
     ledger = warehouse.read_if_exists(spark, f"{wh}/import_ledger")
@@ -315,19 +314,20 @@ def import_drivers(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     run = warehouse.run_id()
     batches = warehouse.materialize(result.batches, f"{wh}/_runs/import-{run}")
     added = result.new_drivers.join(batches.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    new_drivers = assign_ids(added, order_by=["batch_id", "line_no"], start=ids.max_id(stored))
-    new_drivers = warehouse.materialize(new_drivers.select(*stored.columns, "batch_id", "line_no"),
+    new_drivers = warehouse.materialize(assign_ids(added, order_by=["batch_id", "line_no"], start=ids.max_id(stored)),
                                         f"{wh}/_runs/import-{run}-drivers")
-    new_drivers.select(*stored.columns).write.mode("append").parquet(f"{wh}/drivers")
-    _append_accounts(spark, wh, users, new_drivers, "driver_id", "driver", ["batch_id", "line_no"])
-    batches.select("batch_id", "accepted").write.mode("append").parquet(f"{wh}/import_ledger")
+    appends.append_together(spark, wh, {
+        "drivers": (new_drivers.select(*stored.columns), "id"),
+        "users": (_new_accounts(users, new_drivers, "driver_id", "driver", ["batch_id", "line_no"]), "userid"),
+        "import_ledger": (batches.select("batch_id", "accepted"), "batch_id")})
     return batches
 
 
 def _register(spark: SparkSession, source_dir: str, warehouse_dir: str | None, channel: str) -> DataFrame:
-    """Validate form requests not yet processed, append accepted entities and accounts, record all."""
+    """Validate form requests not yet processed; append accepted entities, accounts and the ledger together."""
     t = SourceTables(spark, source_dir)
     wh = warehouse.resolve(spark, warehouse_dir)
+    appends.finish_appends(spark, wh)
     table, key, role = (("constructors", "constructor_id", "constructor") if channel == "constructor_form"
                         else ("drivers", "driver_id", "driver"))
     stored, users = _stored(spark, t, wh, table), _stored(spark, t, wh, "users")
@@ -349,10 +349,11 @@ def _register(spark: SparkSession, source_dir: str, warehouse_dir: str | None, c
                                    "country_id", "nationality", "dob")
     numbered = warehouse.materialize(assign_ids(accepted, order_by=["request_id"], start=ids.max_id(stored)),
                                      f"{wh}/_runs/{channel}-{run}-accepted")
-    numbered.select(*stored.columns).write.mode("append").parquet(f"{wh}/{table}")
-    _append_accounts(spark, wh, users, numbered, key, role, ["request_id"])
-    outcomes.select("request_id", F.lit(channel).alias("channel"), "accepted", "reason").write.mode(
-        "append").parquet(f"{wh}/registration_ledger")
+    appends.append_together(spark, wh, {
+        table: (numbered.select(*stored.columns), "id"),
+        "users": (_new_accounts(users, numbered, key, role, ["request_id"]), "userid"),
+        "registration_ledger": (outcomes.select("request_id", F.lit(channel).alias("channel"), "accepted", "reason"),
+                                "request_id")})
     return outcomes
 
 

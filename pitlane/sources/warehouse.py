@@ -14,9 +14,9 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pitlane.session import scratch_path
 
@@ -33,11 +33,20 @@ def resolve(spark: SparkSession, warehouse_dir: str | None) -> str:
     return warehouse_dir.rstrip("/") if warehouse_dir else scratch_path(spark, "warehouse")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def is_missing(spark: SparkSession, path: str) -> bool:
+    """Whether nothing exists at ``path``; a damaged table is not missing."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return True
+        raise
+    return False
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is no such folder."""
+    return None if is_missing(spark, path) else spark.read.parquet(path)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -67,10 +76,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def read_json_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("version string").json(path)
-    except AnalysisException:
-        return None
+    return None if is_missing(spark, path) else spark.read.schema("version string").json(path)
 
 
 def row_counts(spark: SparkSession, folder: str, tables: list[str]) -> DataFrame:

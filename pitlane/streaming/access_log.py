@@ -6,7 +6,9 @@ log already holds (a redelivery may land in a later batch), numbers the new
 entries after the log's greatest id and appends them.
 
 Layout: the log is partitioned by ``log_month`` (the first day of the
-event's month) and ``batch_id``.  A redelivered event has the same event
+event's month), ``query`` and ``batch_id``.  ``query`` is the id that Spark keeps
+in the query's checkpoint: batch numbers start anew with a new checkpoint, and
+must not meet the earlier query's partitions.  A redelivered event has the same event
 time, so the duplicate check only reads the month partitions the batch
 touches; months rather than days keep late batches from writing one small
 file per day they touch.  The id base is
@@ -16,7 +18,7 @@ log only after a restart.
 Exactly once across restarts: the streaming checkpoint records which files
 each batch read, and a batch replayed after a failure rewrites exactly its
 own ``batch_id`` partitions (dynamic partition overwrite) with identical rows,
-because its duplicate check and id base only look at earlier batches.
+because its duplicate check and id base ignore the batch itself.
 Lateness does not matter: no watermark is used, so a late event is appended
 whenever it arrives.
 """
@@ -46,16 +48,15 @@ class AccessLogSink:
         self.log_path = log_path.rstrip("/")
         self._max_after: dict[int, int] = {}
 
-    def _earlier(self, batch_id: int) -> DataFrame | None:
+    def _earlier(self, query: str, batch_id: int) -> DataFrame | None:
         log = read_if_exists(self.spark, self.log_path)
         if log is None or "batch_id" not in log.columns:
             return None
-        return log.where(F.col("batch_id") < batch_id)
+        return log.where((F.col("query") != query) | (F.col("batch_id") < batch_id))
 
-    def _id_base(self, batch_id: int) -> int:
+    def _id_base(self, earlier: DataFrame | None, batch_id: int) -> int:
         if batch_id - 1 in self._max_after:
             return self._max_after[batch_id - 1]
-        earlier = self._earlier(batch_id)
         if earlier is None:
             return 0
         return earlier.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
@@ -63,16 +64,17 @@ class AccessLogSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = access_log_rows(batch, self.users).withColumn("log_month", F.trunc(F.to_date("ts"), "month"))
         rows = rows.checkpoint(eager=True)
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         months = [r[0] for r in rows.select("log_month").distinct().collect()]
-        earlier = self._earlier(batch_id)
+        earlier = self._earlier(query, batch_id)
         if earlier is not None and months:
             seen = earlier.where(F.col("log_month").isin(months)).select("event_id")
             rows = rows.join(seen, "event_id", "left_anti")
-        base = self._id_base(batch_id)
+        base = self._id_base(earlier, batch_id)
         numbered = assign_ids(rows, order_by=["ts", "event_id"], start=base)
-        numbered = numbered.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
-        (numbered.select(*LOG_COLUMNS, "log_month", "batch_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("log_month", "batch_id")
+        numbered = numbered.withColumns({"query": F.lit(query), "batch_id": F.lit(batch_id)}).checkpoint(eager=True)
+        (numbered.select(*LOG_COLUMNS, "log_month", "query", "batch_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("log_month", "query", "batch_id")
          .parquet(self.log_path))
         added = numbered.agg(F.max("id")).first()[0]
         self._max_after[batch_id] = added if added is not None else base
@@ -98,4 +100,4 @@ def start_access_log_stream(spark: SparkSession, events_dir: str, users: DataFra
 
 def read_access_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The log as one table (the partition columns dropped)."""
-    return spark.read.parquet(log_path).drop("batch_id", "log_month")
+    return spark.read.parquet(log_path).drop("batch_id", "query", "log_month")

@@ -30,3 +30,9 @@ def test_restart_keeps_late_events_and_drops_redeliveries(spark, scratch):
     # Running again over the same arrivals appends nothing.
     start_access_log_stream(spark, f"{arrivals}/*", users, log, ckpt).awaitTermination()
     assert read_access_log(spark, log).count() == 4
+    # A new checkpoint reads every arrival again: the log keeps what it holds and gains only the new event.
+    third = [(7, "admin", "LOGIN", True, t0, t0)]
+    spark.createDataFrame(third, schema).coalesce(1).write.parquet(f"{arrivals}/part3")
+    start_access_log_stream(spark, f"{arrivals}/*", users, log, f"{scratch}/ckpt2").awaitTermination()
+    rows = sorted((r.event_id, r.id) for r in read_access_log(spark, log).collect())
+    assert [r[0] for r in rows] == [1, 2, 5, 6, 7] and sorted(r[1] for r in rows) == [1, 2, 3, 4, 5]
