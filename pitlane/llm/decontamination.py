@@ -29,7 +29,7 @@ class LatentSpace:
 
     def vectors(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Unit vectors of the passages that begin at ``starts`` and lie end to end."""
-        found = np.add.reduceat(self.terms[(hashes % np.uint64(TERMS)).astype(np.int32)], starts, axis=0)
+        found = _passage_sums(self.terms, _terms(hashes), starts)
         return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-12)
 
 
@@ -41,6 +41,33 @@ def _passage_starts(first: np.ndarray) -> np.ndarray:
     return np.repeat(first[:-1], count) + nth * PASSAGE
 
 
+def _terms(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(TERMS - 1)).astype(np.int32)
+
+
+def _passage_sums(rows: np.ndarray, terms: np.ndarray, starts: np.ndarray, block: int = 4096) -> np.ndarray:
+    """Per passage, the sum of its terms' ``rows``: first words, then second words and so on, few enough at once for the cache."""
+    size = np.diff(np.append(starts, len(terms)))
+    rows = np.vstack([rows, np.zeros_like(rows[:1])])  # shorter passages go on with a row of zeros
+    terms = np.append(terms, np.full(PASSAGE, TERMS, dtype=terms.dtype))
+    found = np.take(rows, terms[starts], axis=0)
+    for nth in range(1, PASSAGE):
+        term = np.where(size > nth, terms[starts + nth], TERMS)
+        for at in range(0, len(starts), block):
+            found[at:at + block] += np.take(rows, term[at:at + block], axis=0)
+    return found
+
+
+def _term_sums(rows: np.ndarray, passage: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    """The sum of ``rows`` over each stretch of ``passage`` that begins at ``edge``."""
+    stops = np.append(edge[1:], len(passage))
+    ones = np.ones(int((stops - edge).max()), dtype=rows.dtype)
+    found = np.empty((len(edge), rows.shape[1]), dtype=rows.dtype)
+    for i, (start, stop) in enumerate(zip(edge.tolist(), stops.tolist())):
+        found[i] = ones[:stop - start] @ np.take(rows, passage[start:stop], axis=0)
+    return found
+
+
 def fit_space(docs: DataFrame, text: str = "text", axes: int = 32) -> LatentSpace:
     """Randomised singular value decomposition of the TF-IDF matrix of all passages of all documents.
 
@@ -57,15 +84,15 @@ def fit_space(docs: DataFrame, text: str = "text", axes: int = 32) -> LatentSpac
             words = word_table(texts, WHITE_SPACE_AND_PUNCTUATION)
             if not len(words.hash):
                 continue
-            term = (words.hash % np.uint64(TERMS)).astype(np.uint16)
+            term = _terms(words.hash)
             starts = _passage_starts(words.first)
             passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(term))))
-            mixed = np.add.reduceat(test[term], starts, axis=0)
-            order = np.argsort(term, kind="stable")
+            mixed = _passage_sums(test, term, starts)
+            order = np.argsort(term.astype(np.uint16), kind="stable")  # short integers are sorted in linear time
             term, passage = term[order], passage[order]
             edge = np.flatnonzero(np.append(True, term[1:] != term[:-1]))
             anew = np.append(True, (term[1:] != term[:-1]) | (passage[1:] != passage[:-1]))
-            total[term[edge], :axes] += np.add.reduceat(mixed[passage], edge, axis=0)
+            total[term[edge], :axes] += _term_sums(mixed, passage, edge)
             total[term[edge], axes] += np.add.reduceat(anew, edge, dtype=np.int64)
             passages += len(starts)
         if passages:
