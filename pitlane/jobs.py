@@ -106,6 +106,12 @@ def constructor_standings_by_round(spark: SparkSession, source_dir: str) -> Data
     return form.constructor_standings_by_round(t.results, t.races)
 
 
+def qualifying_to_race(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best qualifying lap, gap, place and finish of every driver and race."""
+    t = SourceTables(spark, source_dir)
+    return form.qualifying_to_race(t.raw("qualifying"), t.results)
+
+
 def driver_circuit_stats(spark: SparkSession, source_dir: str, driver_id: str | None = None) -> DataFrame:
     """Points, wins and results per driver (or one), season and circuit name."""
     t = SourceTables(spark, source_dir)
@@ -486,6 +492,17 @@ def load_airports(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     return warehouse.materialize(loaders.load_airports(raw, types), f"{wh}/airports")
 
 
+def link_places_to_cities(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write airports and circuits with their nearest city within 100 km; returns the links."""
+    t = SourceTables(spark, source_dir)
+    wh = warehouse.resolve(spark, warehouse_dir)
+    links = warehouse.materialize(geo.link_places_to_cities(t.airports, t.circuits, t.cities), f"{wh}/place_cities")
+    airports = loaders.load_airports(t.airports, loaders.load_airport_types(t.airports))
+    warehouse.materialize(geo.with_city(airports, "id", links, "airport"), f"{wh}/airports")
+    warehouse.materialize(geo.with_city(t.circuits, "circuit_id", links, "circuit"), f"{wh}/circuits")
+    return links
+
+
 def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Full rebuild into a new published warehouse version; (table_name, n_rows)."""
     return warehouse.rebuild_warehouse(spark, source_dir, warehouse.resolve(spark, warehouse_root))

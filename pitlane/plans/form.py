@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Statuses (lower case, trimmed) of entries that never took the start.
@@ -41,3 +41,40 @@ def constructor_standings_by_round(results: DataFrame, races: DataFrame) -> Data
                           F.sum(F.coalesce("_wins", F.lit(0))).over(so_far).alias("wins"))
     place = F.rank().over(Window.partitionBy("season", "round").orderBy(F.desc("points"), F.desc("wins")))
     return table.select("season", "round", "constructor_id", place.alias("position"), "points", "wins")
+
+
+def _lap_ms(text: str) -> Column:
+    """Milliseconds of a lap time such as ``1:23.456`` or ``83.456``; NULL for anything else."""
+    part = [F.regexp_extract(F.trim(text), r"^(?:([0-9]+):([0-9]{2})|([0-9]+))\.([0-9]{3})$", i).try_cast("bigint") for i in (1, 2, 3, 4)]
+    return F.coalesce(part[0] * 60 + part[1], part[2]) * 1000 + part[3]
+
+
+def qualifying_to_race(qualifying: DataFrame, results: DataFrame) -> DataFrame:
+    """Per race and driver: best qualifying lap, gap to the fastest, place, and the best finish it led to.
+
+    A driver's entries of one race count together, whatever the team; drivers
+    without a lap time are left out.  Windows hold one race's drivers.
+    """
+    laps = qualifying.select("race_id", "driver_id", F.least(*[_lap_ms(q) for q in ("q1", "q2", "q3")]).alias("ms"))
+    best = laps.where("ms IS NOT NULL").groupBy("race_id", "driver_id").agg(F.min("ms").alias("best_ms"))
+    race = Window.partitionBy("race_id")
+    placed = best.select("race_id", "driver_id", "best_ms", (F.col("best_ms") - F.min("best_ms").over(race)).alias("gap_ms"),
+                         F.rank().over(race.orderBy("best_ms")).alias("place"))
+    finishes = results.groupBy("race_id", "driver_id").agg(F.min("position_order").alias("finish"))
+    return placed.join(finishes, ["race_id", "driver_id"], "left").select("race_id", "driver_id", "best_ms", "gap_ms", "place", "finish")
+
+
+QUALIFYING_TO_RACE_SQL = r"""
+WITH times AS (SELECT race_id, driver_id, trim(unnest([q1, q2, q3]), ' ') AS t FROM qualifying),
+best AS (
+  SELECT race_id, driver_id,
+         MIN(CASE WHEN regexp_full_match(t, '[0-9]+:[0-9]{2}\.[0-9]{3}')
+                  THEN CAST(split_part(t, ':', 1) AS BIGINT) * 60000 + CAST(replace(split_part(t, ':', 2), '.', '') AS BIGINT)
+                  WHEN regexp_full_match(t, '[0-9]+\.[0-9]{3}') THEN CAST(replace(t, '.', '') AS BIGINT) END) AS best_ms
+  FROM times GROUP BY ALL HAVING best_ms IS NOT NULL),
+finishes AS (
+  SELECT race_id, driver_id, MIN(CAST(round(CAST(trim(position_order, ' ') AS DECIMAL(38,10)), 0) AS INTEGER)) AS finish
+  FROM results GROUP BY ALL)
+SELECT b.race_id, b.driver_id, best_ms, best_ms - MIN(best_ms) OVER (PARTITION BY b.race_id) AS gap_ms,
+       RANK() OVER (PARTITION BY b.race_id ORDER BY best_ms) AS place, finish
+FROM best b LEFT JOIN finishes f ON b.race_id = f.race_id AND b.driver_id = f.driver_id"""

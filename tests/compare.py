@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 
 RAW_TABLES = ["countries", "circuits", "constructors", "constructor_standings", "drivers", "races",
-              "results", "driver_standings", "cities", "airports", "access_events", "write_requests"]
+              "results", "driver_standings", "cities", "airports", "access_events", "write_requests", "qualifying"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
