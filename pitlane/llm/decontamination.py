@@ -151,9 +151,10 @@ class Items:
         table = word_table([r[1].encode() for r in rows], WHITE_SPACE_AND_PUNCTUATION)
         owner, offset, starts, hashes, at = [], [], [], [], 0
         for item, (first, last) in enumerate(zip(table.first, table.first[1:])):
-            least = PASSAGE if last - first >= 2 * PASSAGE - 1 else PASSAGE // 2 + 1
-            stops = PASSAGE if last - first >= 2 * PASSAGE - 1 else last - first
-            for begin in range(least - PASSAGE, stops):
+            # An unchanged stretch of 2 * PASSAGE - 1 words holds a whole passage of any document; shorter items also need their parts.
+            whole = last - first >= 2 * PASSAGE - 1
+            least = PASSAGE if whole else PASSAGE // 2 + 1
+            for begin in range(least - PASSAGE, last - first - PASSAGE + 1 if whole else last - first):
                 part = table.hash[first + max(begin, 0):min(first + begin + PASSAGE, last)]
                 if len(part) >= min(least, last - first):
                     owner.append(item)
@@ -195,6 +196,8 @@ def _search(shared, min_cosine: float, min_common: float, answer_words: int):
         low = max(int(words.first[text]), place - begin - len(wanted) // 4)
         high = min(int(words.first[text + 1]), place - begin + len(wanted) + len(wanted) // 4 + 1)
         near = words.hash[low:high].tolist()
+        if sum(map(set(near).__contains__, wanted)) < min_common * len(wanted):  # no order of words could do
+            return None
         common = common_words(wanted, near) / len(wanted)
         answer = wanted[-answer_words:]
         if common < min_common or 2 * common_words(answer, near) < len(answer):
@@ -212,10 +215,10 @@ def _search(shared, min_cosine: float, min_common: float, answer_words: int):
             starts = _passage_starts(words.first)
             vectors = space.vectors(words.hash, starts)
             owner, best = words.text_of()[starts], {}
-            for at in range(0, len(starts), 512):
-                cosine = vectors[at:at + 512] @ items.vectors.T
+            for at in range(0, len(starts), 128):
+                cosine = vectors[at:at + 128] @ items.vectors.T
                 near = np.flatnonzero(cosine.max(axis=1) >= min_cosine)
-                for row, query in zip(*np.nonzero(cosine[near] >= min_cosine)):
+                for row, query in zip(*(x.tolist() for x in np.divmod(np.flatnonzero(cosine[near] >= min_cosine), len(items.owner)))):
                     passage = near[row]
                     text, item = int(owner[at + passage]), int(items.owner[query])
                     if (text, item) not in best and (hit := checked(words, text, int(starts[at + passage]), item, int(items.offset[query]), items)):

@@ -121,6 +121,15 @@ def test_leaks_are_found_and_shared_phrases_are_not(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_with_a_reworded_or_missing_opening_are_found(spark):
+    rng = random.Random(8)
+    items = [(i, prose(rng, 60)) for i in range(8)]
+    docs = [(i, f"{prose(rng, 90 + i)} {prose(rng, 15 * (i % 2))} {' '.join(text.split()[15:])} {prose(rng, 90)}") for i, text in items]
+    docs = spark.createDataFrame([*docs, *[(i, prose(rng, 200)) for i in range(20, 40)]], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(8)}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     groups = [*range(100), *[200] * 150, *[201] * 12, *[202] * 9, *[203] * 20]
     rows = spark.createDataFrame([(i, str(g)) for i, g in enumerate(groups)] + [(None, "x"), (3, "3")], "id long, digest string")
