@@ -15,8 +15,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split())
 #: Elements that never hold the main text.
-LEFT_OUT = frozenset("aside button dialog footer form head header iframe nav noscript object script select style svg template textarea".split())
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+LEFT_OUT = frozenset("aside button dialog footer head header iframe nav noscript object script select style svg template textarea".split())
+#: Words in a class, id or role that mark menus, notices, adverts, comments and the like, or the layout of what holds the main text.
 LEFT_OUT_NAMES = frozenset("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus "
                            "footer header menu nav navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar "
                            "social sponsor sponsored subscribe".split())
@@ -30,12 +30,22 @@ IMPLIED_ENDS = {
 
 
 class Node:
-    """An element with the signs and tags below it, in all and within links."""
+    """An element with the signs and tags below it, in all and within links.
 
-    __slots__ = ("tag", "parent", "number", "last", "out", "link", "chars", "link_chars", "tags", "link_tags", "children_density")
+    ``doubtful`` ones are forms or named like side matter.  ``plain`` counts
+    signs outside links and left-out elements, ``articles`` and ``mains`` such
+    elements, and ``free`` the articles not within a doubtful element below.
+    """
+
+    __slots__ = ("tag", "parent", "number", "last", "out", "doubtful", "link", "chars", "link_chars", "tags", "link_tags", "children_density",
+                 "plain", "articles", "mains", "free", "beside", "within")
 
-    def __init__(self, tag: str, parent: Node | None, number: int, out: bool):
-        self.tag, self.parent, self.number, self.last, self.out = tag, parent, number, number, out
+    def __init__(self, tag: str, parent: Node | None, number: int, out: bool, doubtful: bool = False):
+        self.tag, self.parent, self.number, self.last, self.out, self.doubtful = tag, parent, number, number, out, doubtful
+        self.plain = 0
+        self.articles = self.free = int(tag == "article" and not out)
+        self.mains = int(tag == "main" and not out)
+        self.beside = self.within = False
         self.link = tag == "a" or bool(parent and parent.link)
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.children_density = 0.0
@@ -57,6 +67,19 @@ class Tree(HTMLParser):
             up.link_chars += node.link_chars
             up.tags += node.tags + 1
             up.link_tags += node.link_tags + node.link
+            up.plain += node.plain
+            up.articles += node.articles
+            up.mains += node.mains
+            up.free += 0 if node.doubtful else node.free
+        for node in self.nodes[1:]:
+            up = node.parent
+            node.beside, node.within = up.beside or up.free > 0, up.within or up.tag == "article"
+            node.out = node.out or up.out or node.doubtful and not self.holds_main_text(node)
+
+    def holds_main_text(self, node: Node) -> bool:
+        """Whether a doubtful element is a wrapper of the main text: comments and teasers stand beside an article, wrappers around it."""
+        most = 2 * node.plain > self.nodes[0].plain
+        return node.mains > 0 or node.articles > 0 and not node.beside or most and (node.within or not node.beside)
 
     def handle_starttag(self, tag, attrs):
         closes, within = IMPLIED_ENDS.get(tag, ((), ()))
@@ -67,9 +90,9 @@ class Tree(HTMLParser):
                 break
             node = node.parent
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        out = self.open.out or tag in LEFT_OUT or any(k == "hidden" for k, _ in attrs) or (
-            tag not in ("html", "body", "article", "main") and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())))
-        node = Node(tag, self.open, len(self.nodes), out)
+        out = self.open.out or tag in LEFT_OUT or any(k == "hidden" for k, _ in attrs)
+        doubtful = tag == "form" or tag not in ("html", "body", "article", "main") and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+        node = Node(tag, self.open, len(self.nodes), out, doubtful)
         self.nodes.append(node)
         if tag in BLOCKS:
             self.pieces.append((node.number, None))
@@ -98,6 +121,7 @@ class Tree(HTMLParser):
             n = len(data.strip())
             node.chars += n
             node.link_chars += n * node.link
+            node.plain += n * (not node.link and not node.out)
 
     def density(self, node: Node, link_share: float) -> float:
         """Signs per tag, weighed down by links: by their share in the node, and more so on pages full of links."""
@@ -132,7 +156,7 @@ def main_text(html: str) -> str:
     tree = Tree(html)
     main = tree.main_node()
     blocks, held = [], []
-    for number, piece in [*((n, p) for n, p in tree.pieces if main.number <= n <= main.last), (0, None)]:
+    for number, piece in [*((n, p) for n, p in tree.pieces if main.number <= n <= main.last and (p is None or not tree.nodes[n].out)), (0, None)]:
         if piece is not None:
             held.append(piece)
         elif held:
