@@ -146,6 +146,22 @@ class Tree(HTMLParser):
             best = best.parent or best
         return best
 
+    def shown(self) -> list[bool]:
+        """Per node, whether its own text belongs to the main text: all that is not left out, but for menus around the main node.
+
+        A menu is a block with several links that hold most of its text.
+        """
+        main, around = self.main_node(), set()
+        node = main.parent
+        while node:
+            around.add(node.number)
+            node = node.parent
+        menus = [False]
+        for node in self.nodes[1:]:
+            beside = node is not main and node.number not in around and node.parent.number in around
+            menus.append(menus[node.parent.number] or beside and node.tag in BLOCKS and node.link_tags > 1 and 2 * node.link_chars > node.chars)
+        return [not (node.out or menu) for node, menu in zip(self.nodes, menus)]
+
 
 def main_text(html: str) -> str:
     """The blocks of a page's main part in order, two line breaks between them; empty if it has none.
@@ -154,9 +170,9 @@ def main_text(html: str) -> str:
     decoded.  Broken markup is read as browsers do: missing ends are implied.
     """
     tree = Tree(html)
-    main = tree.main_node()
+    shown = tree.shown()
     blocks, held = [], []
-    for number, piece in [*((n, p) for n, p in tree.pieces if main.number <= n <= main.last and (p is None or not tree.nodes[n].out)), (0, None)]:
+    for number, piece in [*((n, p) for n, p in tree.pieces if p is None or shown[n]), (0, None)]:
         if piece is not None:
             held.append(piece)
         elif held:
