@@ -14,7 +14,9 @@ from pitlane.llm.words import RunHashes, WordTable, slices, word_table
 
 #: A word starts a unit when its hash is the least among this many words on either side.
 REACH = 4
-UNIT = "doc_id long, doc long, number int, start int, end int, words int, digest long"
+UNIT = "doc_id long, doc long, number int, word int, start int, end int, words int, previous int, next int, digest long"
+#: Words compared beyond a unit: far more than lie between two borders that a passage has wherever it stands.
+AROUND = 64
 
 
 def unit_starts(words: WordTable) -> np.ndarray:
@@ -46,30 +48,86 @@ def units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
             number = np.arange(len(start)) - np.searchsorted(start, words.first[:-1])[doc]
             last = np.append(doc[1:] != doc[:-1], True)
             stop = np.where(last, words.end[end - 1], words.start[np.minimum(end, len(words.start) - 1)])
-            columns = [number, words.start[start], stop, end - start]
+            short = np.append(words.hash.astype(np.uint32).view(np.int32), np.int32(0))
+            previous = np.where(start > words.first[doc], short[start - 1], 0)
+            following = np.where(end < words.first[doc + 1], short[end], 0)
+            columns = [number, start - words.first[doc], words.start[start], stop, end - start, previous, following]
             yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(pa.array(doc)), piece.column("doc").take(pa.array(doc)),
                                               *[pa.array(c.astype(np.int32)) for c in columns], pa.array(RunHashes(words.hash).run(start, end).view(np.int64))],
-                                             ["doc_id", "doc", "number", "start", "end", "words", "digest"])
+                                             ["doc_id", "doc", "number", "word", "start", "end", "words", "previous", "next", "digest"])
 
     rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), row_key(docs[doc_id], docs[text]).alias("doc"), docs[text].alias("text"))
     return rows.mapInArrow(run, UNIT)
 
 
+def _surroundings(docs: DataFrame, places: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The words before (side -1) or after (side 1) each of ``places`` (doc, at, side), nearest first, and the byte offset where each ends that side."""
+    def run(batches):
+        for piece, texts in slices(batches, "text"):
+            words = word_table(texts)
+            rows = []
+            for nth, (doc, places) in enumerate(zip(piece.column("doc").to_pylist(), piece.column("places").to_pylist())):
+                low, high = int(words.first[nth]), int(words.first[nth + 1])
+                for place in places:
+                    border = low + int(np.searchsorted(words.start[low:high], place["at"]))
+                    if place["side"] < 0:
+                        part = slice(max(low, border - AROUND), border)
+                        near, edges = words.hash[part][::-1], words.start[part][::-1]
+                    else:
+                        part = slice(border, min(high, border + AROUND))
+                        near, edges = words.hash[part], np.append(words.start[border + 1:min(high, border + AROUND + 1)], words.end[high - 1:high])
+                    rows.append((doc, place["at"], place["side"], near.astype(np.uint32).view(np.int32), edges[:len(near)].astype(np.int32)))
+            if rows:
+                types = pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc", "at", "side", "near", "edges"])
+
+    wanted = places.groupBy("doc").agg(F.collect_set(F.struct("at", "side")).alias("places"))
+    texts = docs.select(row_key(docs[doc_id], docs[text]).alias("doc"), docs[text].alias("text"))
+    found = texts.join(wanted, "doc").select("doc", "text", "places").mapInArrow(run, "doc long, at int, side int, near array<int>, edges array<int>")
+    return written(found.dropDuplicates(["doc", "at", "side"]), "surroundings")
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
-    """Spans to remove: runs of at least ``min_words`` words whose units all occurred before.
+    """Spans to remove: passages of at least ``min_words`` words that occurred before.
 
+    Runs of units that all occurred before are extended word by word at both
+    ends, as far as the words are those around the earlier occurrence.
     Occurrences rank by doc_id (null first), then by place; the first of each
     unit stays.  Columns: doc_id, doc (the row's key), start, end (UTF-8 byte
     offsets), words.  Rows repeated with the same id and text share their
     decision.
     """
     every = written(units(docs, doc_id, text), "units")
-    place = F.struct("doc_id", "doc", "start")
+    place = F.struct("doc_id", "doc", "start", "end", "previous", "next")
     first = every.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
     again = every.join(written(first, "repeated-units"), "digest").where(place != F.col("first"))
     by_doc = Window.partitionBy("doc").orderBy("number")  # a group is one document's units
     runs = again.dropDuplicates(["doc", "number"]).withColumn("run", F.col("number") - F.row_number().over(by_doc))
-    spans = runs.groupBy("doc", "run").agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
+    # The longest unit near each end tells best where the passage stood before: short ones occur anywhere.
+    in_run = Window.partitionBy("doc", "run")
+    runs = runs.withColumn("from_start", F.col("number") - F.min("number").over(in_run)).withColumn("from_end", F.max("number").over(in_run) - F.col("number"))
+    left = F.struct("words", F.lit(-1).alias("side"), F.col("start").alias("at"), F.col("word").alias("border"), F.col("first.doc").alias("other"), F.col("first.start").alias("other_at"),
+                    (F.col("previous") == F.col("first.previous")).alias("goes_on"))
+    right = F.struct("words", F.lit(1).alias("side"), F.col("end").alias("at"), (F.col("word") + F.col("words")).alias("border"), F.col("first.doc").alias("other"), F.col("first.end").alias("other_at"),
+                     (F.col("next") == F.col("first.next")).alias("goes_on"))
+    runs = written(runs.groupBy("doc", "run").agg(
+        F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.min("word").alias("low"), F.max(F.col("word") + F.col("words")).alias("high"),
+        F.max(F.when(F.col("from_start") < 3, left)).alias("left"), F.max(F.when(F.col("from_end") < 3, right)).alias("right")), "runs")
+    ends = written(runs.select("doc", "run", F.explode(F.array("left", "right")).alias("e")).select("doc", "run", "e.*").where("goes_on"), "ends")
+    around = _surroundings(docs, ends.select("doc", "at", "side").union(ends.select("other", "other_at", "side")).distinct(), doc_id, text)
+    there = around.select(F.col("doc").alias("other"), F.col("at").alias("other_at"), "side", F.col("near").alias("other_near"))
+    same = F.array_position(F.zip_with("near", "other_near", lambda a, b: F.coalesce(a == b, F.lit(False))), False)
+    n = F.when(same > 0, same - 1).otherwise(F.greatest(F.size("near"), F.size("other_near"))).cast("int")
+    ends = ends.join(around, ["doc", "at", "side"]).join(there, ["other", "other_at", "side"]).withColumn("n", n).where("n > 0")
+    moved = ends.select("doc", "run", F.struct((F.col("border") + F.col("side") * F.col("n")).alias("word"), F.element_at("edges", F.col("n")).alias("edge")).alias("to"), "side")
+    moved = moved.groupBy("doc", "run").agg(F.min(F.when(F.col("side") < 0, F.col("to"))).alias("from"), F.max(F.when(F.col("side") > 0, F.col("to"))).alias("to"))
+    spans = runs.join(moved, ["doc", "run"], "left").select(
+        "doc", "doc_id", F.least("low", "from.word").alias("low"), F.greatest("high", "to.word").alias("high"), F.least("start", "from.edge").alias("start"), F.greatest("end", "to.edge").alias("end"))
+    # Neighbouring runs may now touch or overlap.
+    before = Window.partitionBy("doc").orderBy("low", "high")
+    apart = F.col("low") > F.coalesce(F.max("high").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    spans = spans.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = spans.groupBy("doc", "span").agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), (F.max("high") - F.min("low")).alias("words"))
     return spans.where(F.col("words") >= min_words).select("doc_id", "doc", "start", "end", "words")
 
 

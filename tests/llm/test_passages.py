@@ -52,6 +52,15 @@ def test_passages_pasted_mid_line_are_cut_once(spark):
             assert (r.text, r.removed) == (original, [])
 
 
+def test_short_passages_pasted_mid_line_are_cut_whole(spark):
+    rng = random.Random(11)
+    passages = [prose(rng, 51) for _ in range(60)]
+    rows = [(k * 100 + i, f"{prose(rng, 30 + i)} {p} {prose(rng, 30)}", "", 0) for k in (0, 1) for i, p in enumerate(passages)]
+    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, passage in enumerate(passages):
+        assert found[i].text == rows[i][1] and found[100 + i].text == rows[60 + i][1].replace(passage + " ", "")
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
