@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ TERMS = 1 << 14
 _PARTS = 16
 #: Benchmark items searched at once; larger benchmarks take several passes.
 ITEMS_AT_ONCE = 5_000
+#: An item is in a document whatever its answer there, if this share of its words is, or half of them and so many at a stretch.
+NEARLY_ALL = 0.9
+VERBATIM = 2 * PASSAGE - 1
 HIT = "doc_id long, item_id long, start int, end int, similarity double, common double"
 
 
@@ -172,9 +176,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
 
     Candidates are passages of eight words near one of an item's in the latent
     space.  Around each, the longest common subsequence must hold ``min_common``
-    of the item's words and half of its last ``answer_words`` words, where the
-    answer stands; so paraphrases count and shared phrases do not.  Null or
-    empty texts and items match nothing; repeated rows are all reported.
+    of the item's words.  Unless it holds nearly all, or half of the item stands
+    there verbatim, it must also hold half of the last ``answer_words`` words,
+    where the answer stands; so paraphrases count and shared phrases do not.
+    Null or empty texts and items match nothing; repeated rows are all reported.
     """
     space = space or fit_space(docs, text)
     spark = docs.sparkSession
@@ -190,6 +195,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
 
 
 def _search(shared, min_cosine: float, min_common: float, answer_words: int):
+    def verbatim(wanted, near):
+        return SequenceMatcher(None, wanted, near, autojunk=False).find_longest_match().size >= max(VERBATIM, len(wanted) / 2)
+
     def checked(words, text, place, item, begin, items):
         """Where the item lies around a candidate, and the share of its words found there; None if it doesn't."""
         wanted = items.words[item]
@@ -200,7 +208,7 @@ def _search(shared, min_cosine: float, min_common: float, answer_words: int):
             return None
         common = common_words(wanted, near) / len(wanted)
         answer = wanted[-answer_words:]
-        if common < min_common or 2 * common_words(answer, near) < len(answer):
+        if common < min_common or common < NEARLY_ALL and 2 * common_words(answer, near) < len(answer) and not verbatim(wanted, near):
             return None
         known = set(wanted)
         inside = [i for i, w in enumerate(near) if w in known]

@@ -130,6 +130,17 @@ def test_items_with_a_reworded_or_missing_opening_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(8)}
 
 
+def test_nearly_whole_and_verbatim_items_are_found_without_their_answer(spark):
+    rng = random.Random(9)
+    items = [(i, prose(rng, 60)) for i in range(4)]
+    words = [text.split() for _, text in items]
+    loose = [w if k % 5 else "other" for k, w in enumerate(words[3][:56])]  # every fifth word and the answer differ
+    parts = [words[0][:57], words[1][:45], words[2][:40], loose]
+    docs = spark.createDataFrame([(i, f"{prose(rng, 90 + i)} {' '.join(part)} {prose(rng, 90)}") for i, part in enumerate(parts)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), min_cosine=0.7).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     groups = [*range(100), *[200] * 150, *[201] * 12, *[202] * 9, *[203] * 20]
     rows = spark.createDataFrame([(i, str(g)) for i, g in enumerate(groups)] + [(None, "x"), (3, "3")], "id long, digest string")
