@@ -86,6 +86,7 @@ def document_shards(spark: SparkSession, source_dir: str, shards: int = 8) -> Da
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
     body = F.coalesce("text", F.lit(""))
     rows = written(docs.select(F.col("doc_id").cast("long").alias("id"), size.alias("size"), F.crc32(body.cast("binary")).alias("text_crc32"), F.md5(body.cast("binary")).alias("digest")), "sizes")
-    links = sharding.copy_links(rows, "digest", most=max(1, rows.count() // (4 * shards)))
+    total = rows.count()
+    links = sharding.copy_links(rows, "digest", most=max(2, total // (4 * shards)), whole=-(-total // shards))
     dealt = sharding.balanced_shards(rows, links, shards)
     return dealt.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -85,29 +85,31 @@ def propagate(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 4)
 def balanced_shards(rows: DataFrame, links: DataFrame, shards: int = 8, rounds: int = 4) -> DataFrame:
     """``rows`` (with ``id``) and ``shard``, ``slot``: row counts differ by one at most, slots have no gaps.
 
-    After label propagation, rows are put in the order of shard, smallest
-    linked neighbour and id, and cut into equal stretches; so at most one
-    stretch of linked documents is divided at each border.  Rows with a null
+    After label propagation, rows are put in the order of their smallest linked
+    neighbour's shard, that neighbour and id, and cut into equal stretches; so
+    at most one group around a centre is divided at each border.  Rows with a null
     id are spread like others; rows repeated with the same id stay together.
     """
     label = propagate(rows.where("id IS NOT NULL"), links, shards, rounds)
     near = links.union(links.select("b", "a")).groupBy(links.columns[0]).agg(F.min(links.columns[1]).alias("near")).toDF("id", "near")
-    placed = rows.join(label.withColumnRenamed("shard", "_label"), "id", "left").join(near, "id", "left")
-    placed = numbered(placed.withColumn("_near", F.least("id", F.coalesce("near", "id"))).drop("near"), "_label", "_near", "id")
+    placed = rows.join(near, "id", "left").withColumn("_near", F.least("id", F.coalesce("near", "id"))).drop("near")
+    placed = numbered(placed.join(label.toDF("_near", "_label"), "_near", "left"), "_label", "_near", "id")
     total = max(rows.count(), 1)
     shard = F.expr(f"((position + 1) * {shards} - 1) div {total}")
     return (placed.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("position") - F.expr(f"shard * {total}L div {shards}"))
             .drop("position", "_label", "_near"))
 
 
-def copy_links(docs: DataFrame, digest: str, most: int) -> DataFrame:
+def copy_links(docs: DataFrame, digest: str, most: int, whole: int = 0) -> DataFrame:
     """Links a, b from every document to the smallest id among those of equal ``digest``.
 
-    A group of more than ``most`` documents is dealt into equal parts with a
-    centre each; parts of a quarter of a shard find room side by side.
+    A group of more than ``most`` documents, and more than the ``whole`` that
+    fit into a shard, is dealt into equal parts with a centre each; parts of a
+    quarter of a shard find room side by side.
     """
     named = docs.where("id IS NOT NULL").select("id", digest)
-    copies = written(named.groupBy(digest).agg(F.count("*").alias("n")).where("n > 1").select(digest, F.ceil(F.col("n") / most).alias("parts")), "copies")
+    parts = F.when(F.col("n") <= whole, F.lit(1)).otherwise(F.ceil(F.col("n") / most))
+    copies = written(named.groupBy(digest).agg(F.count("*").alias("n")).where("n > 1").select(digest, parts.alias("parts")), "copies")
     dealt = written(named.join(copies, digest).withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("parts"), "copies")
     centre = written(dealt.groupBy(digest, "part").agg(F.min("id").alias("b")), "centres")
     return dealt.join(centre, [digest, "part"]).where("id <> b").select(F.col("id").alias("a"), "b").distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm import byte_bpe, quality
 from pitlane.llm.decontamination import common_words, drop_leaks, find_leaks
+from pitlane.llm.jobs import document_shards
 from pitlane.llm.sharding import balanced_shards, copy_links
 
 RANKS = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
@@ -156,3 +157,19 @@ def test_shards_are_even_and_keep_copies_together(spark):
     shard = {r.id: r.shard for r in found}
     assert len(links) > 160 and sum(shard[r.a] != shard[r.b] for r in links) < 0.3 * len(links)
     assert balanced_shards(rows.limit(0), copy_links(rows.limit(0), "digest", 1), 8).count() == 0
+
+
+def test_groups_that_fit_into_a_shard_stay_whole(spark, scratch):
+    texts = [*[f"text {i}" for i in range(900)], *["same"] * 100]
+    spark.createDataFrame([(i * 7919 % 1000, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = document_shards(spark, scratch).collect()
+    shards = Counter(r.shard for r in found if r.size == 5)
+    assert len(found) == 1000 and max(shards.values()) >= 90, shards
+
+
+def test_pairs_of_small_tables_are_linked(spark, scratch):
+    spark.createDataFrame([(i, f"text {i // 2}") for i in range(40)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    shards = defaultdict(set)
+    for r in document_shards(spark, scratch).collect():
+        shards[r.text_crc32].add(r.shard)
+    assert sum(len(s) == 1 for s in shards.values()) >= 13  # each of 7 borders divides one pair at most
