@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import byte_bpe, decontamination, exact_dedup, html_text, line_dedup, quality, sharding, simhash, substring_dedup, warc
+from pitlane.llm import (alignment, byte_bpe, decontamination, exact_dedup, html_text, line_dedup, quality, sharding, simhash, substring_dedup, tree_bpe,
+                         warc, whitening)
 from pitlane.llm.spans import row_key
 from pitlane.llm.storage import written
 
@@ -90,3 +91,38 @@ def document_shards(spark: SparkSession, source_dir: str, shards: int = 8) -> Da
     links = sharding.copy_links(rows, "digest", most=max(2, total // (4 * shards)), whole=-(-total // shards))
     dealt = sharding.balanced_shards(rows, links, shards)
     return dealt.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _tokenizer_file(path: str | None, name: str) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def aligned_tokenizations(spark: SparkSession, source_dir: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """Align two tokenizations of all documents: groups of tokens that end together, and how common their links are.
+
+    ``first`` is a byte-level BPE file, ``second`` a SentencePiece model; both are by default in the folder TOKENIZER_DIR.
+    """
+    vocabulary = tree_bpe.Vocabulary(_tokenizer_file(first, "byte_bpe_50k.json"), special_tokens=False)
+    with open(_tokenizer_file(second, "piece_bpe_32k.model"), "rb") as file:
+        found = alignment.align(_table(spark, source_dir, "documents"), vocabulary, file.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(*[c for c in found.columns if c != "groups"], digest.alias("groups_sha256"))
+
+
+def rejoined_encodings(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode all documents by halves and decode them: number of tokens, digest of the ids in 32 bits each, digest of the text.
+
+    ``vocabulary`` is a byte-level BPE file in JSON, by default the one in the folder TOKENIZER_DIR.
+    """
+    tokens = tree_bpe.Vocabulary(_tokenizer_file(vocabulary, "byte_bpe_50k.json"))
+    return tree_bpe.digests(tree_bpe.decode(tree_bpe.encode(_table(spark, source_dir, "documents"), tokens), tokens))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings on their 16 strongest components, each with the variance 1: one row per vector and component."""
+    numbers = whitening.whole_numbers(_table(spark, source_dir, "embeddings"))
+    model, error = whitening.fitted(numbers)
+    share = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    rows = whitening.whitened(numbers, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(share, F.col("at")).cast("double").alias("explained"), F.lit(error).alias("identity_error"))
