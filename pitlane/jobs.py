@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from pitlane.operators import ids
 from pitlane.operators.ids import assign_ids
-from pitlane.plans import (accounts, dashboards, form, geo, integrity, registration, reports, search,
-                          sql_api)
-from pitlane.sources import appends, loaders, warehouse
+from pitlane.plans import (accounts, dashboards, form, geo, integrity, profile, ratings, registration, reports,
+                          search, sql_api)
+from pitlane.sources import appends, files, full_load, loaders, warehouse
 from pitlane.sources.scan import read_raw
 from pitlane.sources.tables import SourceTables
 
@@ -508,6 +508,16 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str
     return warehouse.rebuild_warehouse(spark, source_dir, warehouse.resolve(spark, warehouse_root))
 
 
+def rebuild_from_files(spark: SparkSession, files_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load all tables from the delimited files of ``files_dir`` and publish them if every rule of the schema holds.
+
+    Returns a profile of each loaded column (:func:`pitlane.plans.profile.column_profile`).
+    """
+    root = warehouse.resolve(spark, warehouse_root)
+    staged = files.stage_files(spark, files_dir, warehouse.scratch_path(spark, "staged-files"))
+    return profile.column_profile(full_load.loaded_columns(full_load.publish_if_sound(spark, full_load.all_tables(spark, staged), root)))
+
+
 def table_row_counts(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Post-load counts of ten tables, rebuilding first when no version is published."""
     root = warehouse.resolve(spark, warehouse_root)
@@ -544,23 +554,9 @@ def export_reports_json(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 # --- integrity and SQL access -----------------------------------------------------------
 
-def _checked_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    t = SourceTables(spark, source_dir)
-    airport_types = loaders.load_airport_types(t.airports)
-    return {
-        "countries": t.countries, "circuits": t.circuits,
-        "constructors": loaders.load_constructors(t.raw("constructors"), ids=False),
-        "drivers": t.drivers, "races": t.races, "results": t.results,
-        "constructor_standings": t.constructor_standings, "driver_standings": t.driver_standings,
-        "cities": t.cities, "airports": loaders.load_airports(t.airports, airport_types),
-        "airport_types": airport_types, "continents": loaders.load_continents(spark),
-        "users": _accounts(t),
-    }
-
-
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Violations of every key, not-null, reference, allowed-value and length rule."""
-    return integrity.check_constraints(_checked_tables(spark, source_dir))
+    """Violations of every key, not-null, reference, allowed-value and length rule of all tables whose input is given."""
+    return integrity.check_constraints(full_load.all_tables(spark, source_dir))
 
 
 def sql_report_api(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -618,3 +614,9 @@ def season_final_driver_standings(spark: SparkSession, source_dir: str) -> DataF
     """Every driver's standing at the last round of each season."""
     t = SourceTables(spark, source_dir)
     return reports.season_final_driver_standings(t.driver_standings, t.drivers)
+
+
+def driver_teammate_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One rating per driver from how often they beat team-mates in the same race."""
+    t = SourceTables(spark, source_dir)
+    return ratings.teammate_ratings(t.results, t.races)

@@ -20,6 +20,8 @@ _OUT = ["table_name", "rule", "columns", "n_violations"]
 def _row_rules(name: str, df: DataFrame, rules: TableRules) -> DataFrame | None:
     checks = []
     for col in rules.not_null:
+        if col not in df.columns:
+            continue
         checks.append(("not_null", col, F.count_if(F.col(col).isNull())))
     for col, limit in rules.lengths.items():
         if col in df.columns:
@@ -48,6 +50,8 @@ def _keyed_rules(name: str, df: DataFrame, rules: TableRules, tables: dict[str,
     """
     specs = []
     for key in rules.keys:
+        if not set(key) <= set(df.columns):
+            continue
         value = (F.col(key[0]).cast("string") if len(key) == 1
                  else F.to_json(F.struct(*[F.col(c) for c in key])))
         present = F.col(key[0]).isNotNull() if len(key) == 1 else F.lit(True)
@@ -93,7 +97,7 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, columns, n_violations) for every rule of the given tables.
 
     ``tables`` maps table names to typed tables; rules of absent tables and
-    references to absent parents are skipped.  Each table is read twice:
+    columns and references to absent parents are skipped.  Each table is read twice:
     once for its row rules and once for its key and reference rules.
     """
     parts = []

@@ -22,33 +22,51 @@ class TableRules:
 
 #: Rules of the warehouse tables.
 RULES: dict[str, TableRules] = {
+    "continents": TableRules(keys=(("code",),), not_null=("code", "name"), lengths={"code": 2, "name": 50}),
     "countries": TableRules(
         keys=(("id",), ("code",)), not_null=("id", "code", "name"),
         lengths={"code": 2, "name": 200, "continent_code": 2, "wikipedia_link": 500,
                  "capital": 200, "nationality": 100},
         references=(("continent_code", "continents", "code"),)),
+    "time_zones": TableRules(
+        keys=(("id",), ("name",)), not_null=("id", "name"), lengths={"country_code": 2, "name": 100}),
+    "feature_codes": TableRules(
+        keys=(("id",), ("feature_class", "feature_code")), not_null=("id", "feature_class", "feature_code"),
+        lengths={"feature_class": 1, "feature_code": 10, "name": 200}),
+    "regions": TableRules(
+        keys=(("id",), ("code",)), not_null=("id", "code", "name"),
+        lengths={"code": 20, "local_code": 10, "name": 200, "continent_code": 2, "country_code": 2, "wikipedia_link": 500},
+        references=(("continent_code", "continents", "code"),)),
+    "iso_language_codes": TableRules(
+        keys=(("id",),), not_null=("id",), lengths={"iso_639_3": 3, "iso_639_2": 10, "iso_639_1": 2, "language_name": 200}),
+    "airport_types": TableRules(keys=(("id",), ("type",)), not_null=("id", "type"), lengths={"type": 50}),
+    "seasons": TableRules(keys=(("season",),), not_null=("season",)),
     "circuits": TableRules(
         keys=(("circuit_id",),), not_null=("circuit_id", "name"),
         lengths={"circuit_id": 100, "name": 200, "locality": 100, "country": 100, "wikipedia_url": 500}),
     "constructors": TableRules(
-        keys=(("constructor_id",),), not_null=("constructor_id", "name"),
+        keys=(("id",), ("constructor_id",)), not_null=("id", "constructor_id", "name"),
         lengths={"constructor_id": 100, "name": 200, "nationality": 100, "wikipedia_url": 500},
         references=(("country_id", "countries", "id"),)),
     "drivers": TableRules(
-        keys=(("driver_id",),), not_null=("driver_id", "given_name", "family_name"),
+        keys=(("id",), ("driver_id",)), not_null=("id", "driver_id", "given_name", "family_name"),
         lengths={"driver_id": 100, "driver_ref": 100, "given_name": 100, "family_name": 100,
                  "nationality": 100},
         references=(("country_id", "countries", "id"),)),
     "races": TableRules(
         keys=(("race_id",),), not_null=("race_id", "season", "round", "race_name"),
-        lengths={"race_id": 20, "race_name": 200, "circuit_id": 100}),
+        lengths={"race_id": 20, "race_name": 200, "circuit_id": 100},
+        references=(("season", "seasons", "season"),)),
+    "qualifying": TableRules(
+        keys=(("id",),), not_null=("id", "race_id", "driver_id", "constructor_id"),
+        lengths={"race_id": 20, "driver_id": 100, "constructor_id": 100, "q1": 20, "q2": 20, "q3": 20}),
     "results": TableRules(
-        not_null=("race_id", "driver_id", "constructor_id", "position_order"),
+        keys=(("id",),), not_null=("id", "race_id", "driver_id", "constructor_id", "position_order"),
         lengths={"race_id": 20, "driver_id": 100, "constructor_id": 100, "status": 100}),
     "constructor_standings": TableRules(
-        not_null=("season", "round", "constructor_id"), lengths={"constructor_id": 100}),
+        keys=(("id",),), not_null=("id", "season", "round", "constructor_id"), lengths={"constructor_id": 100}),
     "driver_standings": TableRules(
-        not_null=("season", "round", "driver_id"), lengths={"driver_id": 100}),
+        keys=(("id",),), not_null=("id", "season", "round", "driver_id"), lengths={"driver_id": 100}),
     "cities": TableRules(
         keys=(("id",),), not_null=("id", "name"),
         lengths={"name": 200, "ascii_name": 200, "feature_class": 1, "feature_code": 10,

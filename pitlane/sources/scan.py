@@ -9,12 +9,12 @@ from pyspark.sql import types as T
 #: Column carrying a row's position in its table: struct(file path, row index).
 ROW_ORDER = "_row_order"
 
-#: The four layouts of the input files: (separator, header, quoting).
+#: The four layouts of the input files: (separator, header, quote character, which is doubled inside quotes).
 DIALECTS = {
-    "csv": (",", True, True),          # CSV with a header line, "" escapes a quote
-    "tsv_header": ("\t", True, True),  # TSV with a header line
-    "tsv": ("\t", False, True),        # TSV without a header line
-    "tsv_raw": ("\t", False, False),   # TSV without header; quote characters are data
+    "csv": (",", True, '"'),
+    "tsv_header": ("\t", True, '"'),
+    "tsv": ("\t", False, '"'),
+    "tsv_backspace": ("\t", False, "\b"),  # double quotes are data
 }
 
 
@@ -57,16 +57,12 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], dialect:
     ``multiline`` allows newlines inside quotes, at the price of reading each
     file in one task.
     """
-    sep, header, quoting = DIALECTS[dialect]
+    sep, header, quote = DIALECTS[dialect]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    reader = (spark.read.schema(schema)
+    reader = (spark.read.schema(schema).option("quote", quote).option("escape", quote)
               .option("sep", sep).option("header", header)
               .option("mode", "FAILFAST").option("encoding", "UTF-8")
               .option("multiLine", multiline)
               .option("nullValue", "\u0001")   # an unused marker: unquoted empty stays NULL
               .option("emptyValue", ""))       # and a quoted empty field stays ''
-    if quoting:
-        reader = reader.option("quote", '"').option("escape", '"')
-    else:
-        reader = reader.option("quote", "\u0000")
     return reader.csv(path)

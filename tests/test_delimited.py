@@ -40,7 +40,7 @@ def test_tsv_layouts(spark, scratch):
     bare = _write(scratch, "codes.tsv", "P.PPL\tpopulated place\tx\n")
     assert read_delimited(spark, bare, ["code", "name", "d"], "tsv").count() == 1
     raw = _write(scratch, "cities.tsv", '1\t"Quoted" name\t\n')
-    rows = [tuple(r) for r in read_delimited(spark, raw, ["id", "name", "alt"], "tsv_raw").collect()]
+    rows = [tuple(r) for r in read_delimited(spark, raw, ["id", "name", "alt"], "tsv_backspace").collect()]
     assert rows == [("1", '"Quoted" name', None)]
 
 
