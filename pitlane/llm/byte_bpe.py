@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -116,44 +117,52 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
+def make_room(table: dict, capacity: int) -> None:
+    """Drop the older half of a full table; what is still in use comes back at its next use."""
+    if len(table) >= capacity:
+        for key in list(islice(table, capacity // 2)):
+            del table[key]
+
+
 class PieceTable(dict):
     """Token ids, as packed 32-bit integers, of pieces and of all their prefixes.
 
     A new piece shares its beginning with known ones, so only the entries of
-    its new prefixes are worked out.  The table starts afresh when it is full.
+    its new prefixes are worked out.  ``reach`` holds the longest token for
+    each ending of three bytes, which spares trying most longer ones.
     """
 
     def __init__(self, vocabulary: Vocabulary, capacity: int = 200_000):
         super().__init__({b"": b""})
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in vocabulary.ranks.items()}
         self.tokens = {packed: token for token, packed in self.ids.items()}
-        self.vocabulary, self.capacity, self.joins = vocabulary, capacity, {}
+        self.vocabulary, self.capacity, self.joins, self.reach = vocabulary, capacity, {}, {}
+        for token in sorted(vocabulary.ranks, key=len):
+            self.reach[token[-3:]] = len(token)
 
     def __missing__(self, piece: bytes) -> bytes:
         if len(piece) > 4 * self.vocabulary.longest:  # its prefixes would fill the table
             return np.array(PrefixEncoding(self.vocabulary, piece).tokens(), dtype="<i4").tobytes()
-        if len(self) >= self.capacity:
-            self.clear()
-            self[b""] = b""
+        make_room(self, self.capacity)
+        self[b""] = b""
         known = len(piece) - 1
         while piece[:known] not in self:
             known -= 1
+        ids, joins, reach = self.ids, self.joins, self.reach
         for end in range(known + 1, len(piece) + 1):
-            for start in range(max(0, end - self.vocabulary.longest), end):
-                packed = self.ids.get(piece[start:end])
+            for start in range(max(0, end - reach.get(piece[max(0, end - 3):end], 2)), end):
+                packed = ids.get(piece[start:end])
                 if packed is not None:
                     before = self[piece[:start]]
-                    if not start or self._joins(before[-4:] + packed):
+                    pair = before[-4:] + packed
+                    if not start or (joins[pair] if pair in joins else self._joins(pair)):
                         self[piece[:end]] = before + packed
                         break
         return self[piece]
 
     def _joins(self, pair: bytes) -> bool:
-        found = self.joins.get(pair)
-        if found is None:
-            if len(self.joins) >= 2 * self.capacity:
-                self.joins.clear()
-            found = self.joins[pair] = self.vocabulary.follows(self.tokens[pair[:4]], self.tokens[pair[4:]])
+        make_room(self.joins, 2 * self.capacity)
+        found = self.joins[pair] = self.vocabulary.follows(self.tokens[pair[:4]], self.tokens[pair[4:]])
         return found
 
 
@@ -168,10 +177,9 @@ class TextEncoder(dict):
         return b"".join([self.table[piece.encode()] for piece in self.find(text)])
 
     def __missing__(self, word: str) -> bytes:
-        found = self._packed(" " + word)
+        found = self.table[b" " + word.encode()] if word.isalpha() else self._packed(" " + word)  # letters are one piece
         if len(word) < 40:
-            if len(self) >= self.capacity:
-                self.clear()
+            make_room(self, self.capacity)
             self[word] = found
         return found
 
@@ -190,21 +198,9 @@ class TextEncoder(dict):
         return np.frombuffer(packed, dtype="<i4")
 
 
-_encoders: dict[tuple, TextEncoder] = {}
-
-
-def _encoder(ranks: dict[bytes, int], pattern: str) -> TextEncoder:
-    """A worker's encoder, kept with its tables from task to task."""
-    key = (pattern, len(ranks), hash(frozenset(ranks.items())))
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TextEncoder(ranks, pattern)
-    return _encoders[key]
-
-
 def _encoding(shared, pattern: str):
     def run(batches):
-        encoder = _encoder(shared.value, pattern)
+        encoder = TextEncoder(shared.value, pattern)  # its tables end with the task, so idle workers hold no memory
         for piece, texts in slices(batches, "text"):
             ids = [encoder.encode(t.decode()) for t in texts]
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
