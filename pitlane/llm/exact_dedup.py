@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from pitlane.llm.repeat_filter import repeat_filter
 from pitlane.llm.storage import written
 from pitlane.llm.words import WHITE_SPACE
 
 
-@F.pandas_udf(BinaryType())
-def _digest(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: hashlib.sha256(t.encode().translate(None, WHITE_SPACE)).digest())
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(F.translate(text, WHITE_SPACE.decode(), "").cast("binary"), 256))
 
 
 def _text(docs: DataFrame, text: str):
@@ -35,18 +30,13 @@ def _with_groups(rows: DataFrame, groups: DataFrame, possibly_repeated) -> DataF
 def _groups(digests: DataFrame) -> tuple[DataFrame, object]:
     keys = digests.select(F.xxhash64("_digest").alias("_key"))
     possibly_repeated = repeat_filter(keys, "_key")
-    best = F.min(F.struct((-F.col("_chars")).alias("chars"), F.col("_id").isNull().alias("unnamed"), F.col("_id").alias("id")))
+    best = F.min(F.struct((-F.col("_chars")).alias("chars"), F.col("_id").isNull().alias("unnamed"), F.col("_id").alias("id"), F.col("_place").alias("place")))
     groups = (digests.where(possibly_repeated(F.xxhash64("_digest"))).groupBy("_digest")
               .agg(best.alias("best"), F.count("*").alias("_size"))
-              .select("_digest", F.col("best.id").alias("_keep"), "_size"))
+              .select("_digest", F.col("best.id").alias("_keep"), F.col("best.place").alias("_first"), "_size"))
     return written(groups, "copy-groups"), possibly_repeated
 
 
-def _digests(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    body = _text(docs, text)
-    return written(docs.select(docs[doc_id].alias("_id"), _digest(body).alias("_digest"), F.char_length(body).cast("long").alias("_chars")), "digests")
-
-
 def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -56,7 +46,9 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     null id comes last).  Rows repeated with the same id share its decision.
     An empty table gives no rows; other columns are ignored.
     """
-    digests = _digests(docs, doc_id, text)
+    body = _text(docs, text)
+    digests = written(docs.select(docs[doc_id].alias("_id"), _digest(body).alias("_digest"), F.char_length(body).cast("long").alias("_chars"),
+                                  F.monotonically_increasing_id().alias("_place")), "digests")
     rows = _with_groups(digests, *_groups(digests))
     return rows.select(F.col("_id").alias("doc_id"), F.col("_keep").alias("keep_id"), F.col("_size").alias("group_size"),
                        F.col("_id").eqNullSafe(F.col("_keep")).alias("kept"), F.lower(F.hex("_digest")).alias("text_sha256"))
@@ -67,10 +59,10 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     Rows repeated with the same id and text are copies too: one of them stays.
     """
-    groups, possibly_repeated = _groups(_digests(docs, doc_id, text))
-    packed = docs.select(F.struct("*").alias("_row"), docs[doc_id].alias("_id"), _digest(_text(docs, text)).alias("_digest"),
-                         F.char_length(_text(docs, text)).alias("_chars")).withColumn("_again", possibly_repeated(F.xxhash64("_digest")))
-    alone = packed.where(~F.col("_again")).select("_row.*")
-    winners = (packed.where("_again").join(groups, "_digest").where(F.col("_id").eqNullSafe(F.col("_keep")))
-               .groupBy("_digest").agg(F.max_by("_row", "_chars").alias("_row")))
-    return alone.unionByName(winners.select("_row.*"))
+    body = _text(docs, text)
+    packed = written(docs.select(F.struct("*").alias("_row"), docs[doc_id].alias("_id"), _digest(body).alias("_digest"), F.char_length(body).cast("long").alias("_chars"),
+                                 F.monotonically_increasing_id().alias("_place")), "digested-rows")
+    groups, possibly_repeated = _groups(packed.drop("_row"))
+    marked = packed.withColumn("_again", possibly_repeated(F.xxhash64("_digest")))
+    kept = marked.where("_again").join(groups.select(F.col("_first").alias("_place")), "_place", "left_semi")
+    return marked.where(~F.col("_again")).select("_row.*").unionByName(kept.select("_row.*"))
