@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from pitlane.llm.spans import cut_spans, row_key
-from pitlane.llm.storage import written
+from pitlane.llm.storage import discard, written
 from pitlane.llm.words import RunHashes, slices, word_table
 
 #: One changed word leaves four fifths of a line of five words; shorter lines must be equal.
@@ -114,7 +114,9 @@ def _near_pairs(docs: DataFrame, groups: DataFrame, doc_id: str, text: str) -> D
     pairs = every.join(met, key).withColumn("other", other).where(F.col("other.rank") < F.col("rank")).select("digest", F.col("other.digest").alias("earlier")).distinct()
     line = near.select("digest", "line").dropDuplicates(["digest"])
     pairs = pairs.join(line, "digest").join(line.select(F.col("digest").alias("earlier"), F.col("line").alias("model")), "earlier")
-    return pairs.where(_one_word_apart("line", "model")).select("digest").distinct()
+    found = written(pairs.where(_one_word_apart("line", "model")).select("digest").distinct(), "near-digests")
+    discard(near, met)
+    return found
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,7 +133,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     groups = written(every.groupBy("digest").agg(F.min(rank).alias("rank"), F.count("*").alias("n"), F.first("words").alias("words"), F.first("halves").alias("halves")), "line-groups")
     near = _near_pairs(docs, groups, doc_id, text).withColumn("near", F.lit(True))
     decided = groups.join(near, "digest", "left").where("n > 1 OR near").select("digest", F.col("rank").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
-    gone = every.join(written(decided, "repeated-lines"), "digest").where(F.col("near") | (rank != F.col("first")))
+    decided = written(decided, "repeated-lines")
+    discard(groups)
+    gone = every.join(decided, "digest").where(F.col("near") | (rank != F.col("first")))
     return gone.select("doc_id", "doc", "start", "end").distinct()
 
 

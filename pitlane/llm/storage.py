@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from pitlane.session import scratch_path
 
+#: The folder of each table written by this process.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_folder(spark, label: str) -> str:
     """An unused folder under the shared checkpoint folder, removed when this Spark application ends."""
@@ -25,6 +30,17 @@ def written(df: DataFrame, label: str) -> DataFrame:
     plan, and leaves joins on the table with plain shuffles on both sides,
     which adaptive execution can split when a key is hot.
     """
-    path = f"{new_folder(df.sparkSession, label)}/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = new_folder(df.sparkSession, label)
+    df.write.parquet(f"{folder}/data")
+    out = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/data")
+    _folders[out] = folder
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`written` made, once nothing reads them any more; anything else is left alone."""
+    for df in tables:
+        folder = _folders.pop(df, None)
+        if folder is not None:
+            path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pitlane.llm.spans import cut_spans, row_key
-from pitlane.llm.storage import written
+from pitlane.llm.storage import discard, written
 from pitlane.llm.words import RunHashes, WordTable, slices, word_table
 
 #: A word starts a unit when its hash is the least among this many words on either side.
@@ -100,7 +100,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     every = written(units(docs, doc_id, text), "units")
     place = F.struct("doc_id", "doc", "start", "end", "previous", "next")
     first = every.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    again = every.join(written(first, "repeated-units"), "digest").where(place != F.col("first"))
+    first = written(first, "repeated-units")
+    again = every.join(first, "digest").where(place != F.col("first"))
     by_doc = Window.partitionBy("doc").orderBy("number")  # a group is one document's units
     runs = again.dropDuplicates(["doc", "number"]).withColumn("run", F.col("number") - F.row_number().over(by_doc))
     # The longest unit near each end tells best where the passage stood before: short ones occur anywhere.
@@ -113,6 +114,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     runs = written(runs.groupBy("doc", "run").agg(
         F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.min("word").alias("low"), F.max(F.col("word") + F.col("words")).alias("high"),
         F.max(F.when(F.col("from_start") < 3, left)).alias("left"), F.max(F.when(F.col("from_end") < 3, right)).alias("right")), "runs")
+    discard(every, first)
     ends = written(runs.select("doc", "run", F.explode(F.array("left", "right")).alias("e")).select("doc", "run", "e.*").where("goes_on"), "ends")
     around = _surroundings(docs, ends.select("doc", "at", "side").union(ends.select("other", "other_at", "side")).distinct(), doc_id, text)
     there = around.select(F.col("doc").alias("other"), F.col("at").alias("other_at"), "side", F.col("near").alias("other_near"))
