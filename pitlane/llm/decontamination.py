@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +143,7 @@ def common_words(a: list[int], b: list[int]) -> int:
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, and unit vectors of their passages at every offset."""
+    """Benchmark items as word hashes, and unit vectors of their passages: at every offset in short items, at every other one in longer ones."""
 
     ids: list
     words: list[list[int]]
@@ -155,10 +156,12 @@ class Items:
         table = word_table([r[1].encode() for r in rows], WHITE_SPACE_AND_PUNCTUATION)
         owner, offset, starts, hashes, at = [], [], [], [], 0
         for item, (first, last) in enumerate(zip(table.first, table.first[1:])):
-            # An unchanged stretch of 2 * PASSAGE - 1 words holds a whole passage of any document; shorter items also need their parts.
+            if last == first:
+                continue
+            # A longer item covers whole passages of any document, each at most one word off a compared one; shorter items also need their parts.
             whole = last - first >= 2 * PASSAGE - 1
             least = PASSAGE if whole else PASSAGE // 2 + 1
-            for begin in range(least - PASSAGE, last - first - PASSAGE + 1 if whole else last - first):
+            for begin in range(least - PASSAGE, last - first - PASSAGE + 1 if whole else last - first, 2 if whole else 1):
                 part = table.hash[first + max(begin, 0):min(first + begin + PASSAGE, last)]
                 if len(part) >= min(least, last - first):
                     owner.append(item)
@@ -171,7 +174,7 @@ class Items:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-               item_text: str = "text", min_cosine: float = 0.9, min_common: float = 0.7, answer_words: int = 4) -> DataFrame:
+               item_text: str = "text", min_cosine: float = 0.75, min_common: float = 0.7, answer_words: int = 4) -> DataFrame:
     """Benchmark items in documents: doc_id, item_id, start, end (UTF-8 bytes), similarity (cosine), common (share of words).
 
     Candidates are passages of eight words near one of an item's in the latent
@@ -222,14 +225,21 @@ def _search(shared, min_cosine: float, min_common: float, answer_words: int):
                 continue
             starts = _passage_starts(words.first)
             vectors = space.vectors(words.hash, starts)
-            owner, best = words.text_of()[starts], {}
+            owner, best, looked, possible = words.text_of()[starts], {}, set(), {}
+            held = lru_cache(64)(lambda text: set(words.hash[words.first[text]:words.first[text + 1]].tolist()))
             for at in range(0, len(starts), 128):
                 cosine = vectors[at:at + 128] @ items.vectors.T
                 near = np.flatnonzero(cosine.max(axis=1) >= min_cosine)
                 for row, query in zip(*(x.tolist() for x in np.divmod(np.flatnonzero(cosine[near] >= min_cosine), len(items.owner)))):
                     passage = near[row]
                     text, item = int(owner[at + passage]), int(items.owner[query])
-                    if (text, item) not in best and (hit := checked(words, text, int(starts[at + passage]), item, int(items.offset[query]), items)):
+                    place, begin = int(starts[at + passage]), int(items.offset[query])
+                    if (text, item) in best or (item, place - begin) in looked:
+                        continue
+                    looked.add((item, place - begin))
+                    if (text, item) not in possible:  # whether the whole text has enough of the item's words
+                        possible[text, item] = sum(map(held(text).__contains__, items.words[item])) >= min_common * len(items.words[item])
+                    if possible[text, item] and (hit := checked(words, text, place, item, begin, items)):
                         best[text, item] = (*hit[:2], float(cosine[passage, query]), hit[2])
             if best:
                 ids = piece.column("doc_id").to_pylist()

@@ -138,7 +138,7 @@ def test_nearly_whole_and_verbatim_items_are_found_without_their_answer(spark):
     loose = [w if k % 5 else "other" for k, w in enumerate(words[3][:56])]  # every fifth word and the answer differ
     parts = [words[0][:57], words[1][:45], words[2][:40], loose]
     docs = spark.createDataFrame([(i, f"{prose(rng, 90 + i)} {' '.join(part)} {prose(rng, 90)}") for i, part in enumerate(parts)], "doc_id long, text string")
-    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), min_cosine=0.7).collect()
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
 
 
@@ -173,3 +173,22 @@ def test_pairs_of_small_tables_are_linked(spark, scratch):
     for r in document_shards(spark, scratch).collect():
         shards[r.text_crc32].add(r.shard)
     assert sum(len(s) == 1 for s in shards.values()) >= 13  # each of 7 borders divides one pair at most
+
+
+def test_leaks_with_every_nth_word_replaced_are_found_at_default_settings(spark):
+    rng = random.Random(4)
+
+    def words(mark, n):  # made-up words
+        return [f"{mark}{rng.randrange(5000)}" for _ in range(n)]
+
+    items = [(i, words("w", 60)) for i in range(40)]
+    docs = [(100 * n + i, " ".join(words("f", rng.randint(20, 40)) + [words("z", 1)[0] if k % n == 0 else w for k, w in enumerate(item, 1)] + words("f", 30)))
+            for n in (5, 6, 7, 8) for i, item in items]
+    benchmark = [(-1, "???"), (-2, None), (-3, "Paris"), *[(i, " ".join(item)) for i, item in items]]
+    found = find_leaks(spark.createDataFrame([*docs, (1, "paris"), (2, "!!!")], "doc_id long, text string"),
+                                       spark.createDataFrame(benchmark, "item_id long, text string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert (1, -3) in pairs
+    assert pairs - {(1, -3)} <= {(100 * n + i, i) for n in (5, 6, 7, 8) for i, _ in items}
+    for n in (5, 6, 7, 8):
+        assert sum((100 * n + i, i) in pairs for i, _ in items) >= 36
