@@ -604,6 +604,12 @@ def login_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounts.login_activity(accounts.access_log_rows(t.access_events, _accounts(t)))
 
 
+def sign_in_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sign-in with when and how it ended."""
+    t = SourceTables(spark, source_dir)
+    return accounts.sign_in_sessions(accounts.access_log_rows(t.access_events, _accounts(t)))
+
+
 def season_final_constructor_standings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every team's standing at the last round of each season."""
     t = SourceTables(spark, source_dir)

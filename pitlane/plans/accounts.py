@@ -8,7 +8,7 @@ write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,24 +239,62 @@ WHERE e.action IN ('LOGIN', 'LOGOUT') AND e.succeeded"""
 BUILD_ACCOUNTS_SQL = ACCOUNTS_SQL
 
 
+#: How long a sign-in is valid, in hours; a day holds a whole number of such stretches.
+SESSION_HOURS = 4
+
+
+def sign_in_sessions(log_rows: DataFrame) -> DataFrame:
+    """Every sign-in with its end: event_id, login, started_at, ended_at, outcome.
+
+    The account's next row ends a session, as ``signed_out`` or ``replaced`` by
+    another sign-in; without one in time it has ``expired``.  That row can only
+    lie in the same stretch of four hours or the next one, so rows are ordered
+    within a stretch, and only each stretch's first row is looked up from the
+    one before: an account's whole history never meets in one task.
+    """
+    stretch = F.date_diff(F.to_date("ts"), F.lit("1970-01-01").cast("date")) * (24 // SESSION_HOURS) + F.floor(F.hour("ts") / SESSION_HOURS)
+    rows = log_rows.select("event_id", "login", "action", "ts", stretch.cast("long").alias("stretch"))
+    row = F.struct("ts", "event_id", "action")
+    inside = Window.partitionBy("login", "stretch").orderBy("ts", "event_id")
+    first = rows.groupBy("login", "stretch").agg(F.min(row).alias("later")).withColumn("stretch", F.col("stretch") - 1)
+    started = rows.withColumn("next", F.lead(row).over(inside)).where("action = 'LOGIN'").join(first, ["login", "stretch"], "left")
+    expires = F.col("ts") + F.make_dt_interval(hours=F.lit(SESSION_HOURS))
+    after = F.coalesce("next", "later")
+    in_time = F.coalesce(after["ts"] < expires, F.lit(False))
+    outcome = F.when(~in_time, "expired").when(after["action"] == "LOGOUT", "signed_out").otherwise("replaced")
+    return started.select("event_id", "login", F.col("ts").alias("started_at"), F.when(in_time, after["ts"]).otherwise(expires).alias("ended_at"), outcome.alias("outcome"))
+
+
 def login_activity(log_rows: DataFrame) -> DataFrame:
-    """Per account and day: sign-ins, sign-outs and sign-ins not yet followed by a sign-out.
+    """Per account and day: sign-ins, sign-outs, and sign-ins of that day that no sign-out ended.
 
-    ``log_rows`` are access-log rows (login, userid, action, ts).  A partial
-    aggregate per (account, day), so the busiest account is reduced map-side.
+    ``log_rows`` are access-log rows (event_id, login, userid, action, ts).  Rows
+    are counted per task first, so the busiest account is no burden.
     """
+    key = ["login", "day"]
     daily = log_rows.groupBy("userid", "login", F.to_date("ts").alias("day")).agg(
         F.count_if(F.col("action") == "LOGIN").alias("n_logins"),
         F.count_if(F.col("action") == "LOGOUT").alias("n_logouts"))
-    return daily.select("userid", "login", "day", "n_logins", "n_logouts",
-                        F.greatest(F.col("n_logins") - F.col("n_logouts"), F.lit(0)).alias("n_open"))
-
+    left_open = (sign_in_sessions(log_rows).where("outcome <> 'signed_out'")
+                 .groupBy("login", F.to_date("started_at").alias("day")).agg(F.count("*").alias("n_open")))
+    return daily.join(left_open, key, "left").select("userid", "login", "day", "n_logins", "n_logouts",
+                                                     F.coalesce("n_open", F.lit(0)).alias("n_open"))
+
+
+SIGN_IN_SESSIONS_SQL = f"""
+WITH log AS ({APPEND_ACCESS_LOG_SQL}),
+ordered AS (
+  SELECT *, LEAD(ts) OVER next AS next_ts, LEAD(action) OVER next AS next_action
+  FROM log WINDOW next AS (PARTITION BY login ORDER BY ts, event_id)),
+ended AS (SELECT *, coalesce(next_ts < ts + INTERVAL 4 HOUR, FALSE) AS in_time FROM ordered WHERE action = 'LOGIN')
+SELECT event_id, login, ts AS started_at, CASE WHEN in_time THEN next_ts ELSE ts + INTERVAL 4 HOUR END AS ended_at,
+       CASE WHEN NOT in_time THEN 'expired' WHEN next_action = 'LOGOUT' THEN 'signed_out' ELSE 'replaced' END AS outcome
+FROM ended"""
 
 LOGIN_ACTIVITY_SQL = f"""
-WITH log AS ({APPEND_ACCESS_LOG_SQL})
+WITH rows AS ({APPEND_ACCESS_LOG_SQL}), sessions AS ({SIGN_IN_SESSIONS_SQL})
 SELECT userid, login, CAST(ts AS DATE) AS day,
        COUNT(*) FILTER (WHERE action = 'LOGIN') AS n_logins,
        COUNT(*) FILTER (WHERE action = 'LOGOUT') AS n_logouts,
-       greatest(COUNT(*) FILTER (WHERE action = 'LOGIN') - COUNT(*) FILTER (WHERE action = 'LOGOUT'), 0)
-         AS n_open
-FROM log GROUP BY userid, login, CAST(ts AS DATE)"""
+       COUNT(*) FILTER (WHERE outcome <> 'signed_out') AS n_open
+FROM rows LEFT JOIN sessions USING (event_id, login) GROUP BY userid, login, CAST(ts AS DATE)"""

@@ -44,9 +44,10 @@ def constructor_standings_by_round(results: DataFrame, races: DataFrame) -> Data
 
 
 def _lap_ms(text: str) -> Column:
-    """Milliseconds of a lap time such as ``1:23.456`` or ``83.456``; NULL for anything else."""
-    part = [F.regexp_extract(F.trim(text), r"^(?:([0-9]+):([0-9]{2})|([0-9]+))\.([0-9]{3})$", i).try_cast("bigint") for i in (1, 2, 3, 4)]
-    return F.coalesce(part[0] * 60 + part[1], part[2]) * 1000 + part[3]
+    """Milliseconds of a lap time such as ``1:23.456`` or ``83.456``; NULL for anything else, or what a long can't hold."""
+    part = [F.regexp_extract(F.trim(text), r"^(?:([0-9]+):([0-9]{2})|([0-9]+))\.([0-9]{3})\z", i).try_cast("bigint") for i in (1, 2, 3, 4)]
+    seconds = F.coalesce(F.try_add(F.try_multiply(part[0], F.lit(60)), part[1]), part[2])
+    return F.try_add(F.try_multiply(seconds, F.lit(1000)), part[3])
 
 
 def qualifying_to_race(qualifying: DataFrame, results: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def search_drivers_partial(drivers: DataFrame, results: DataFrame, countries: Da
     """Drivers whose surname contains ``text`` ignoring case, per team.
 
     Origin is the name of the driver's country when it has one, else the
-    nationality.  Rows are distinct over all output columns.
+    nationality.  Rows are distinct over all output columns, and in order of
+    the name when one team is asked for.
     """
     if constructor_id is not None:
         results = results.where(F.col("constructor_id") == constructor_id)
@@ -43,10 +44,9 @@ def search_drivers_partial(drivers: DataFrame, results: DataFrame, countries: Da
     found = _team_drivers(results, matching)
     names = F.broadcast(countries.select(F.col("id").alias("country_id"), F.col("name").alias("country")))
     found = found.join(names, "country_id", "left")
-    return (found.select("constructor_id",
-                         F.concat(F.col("given_name"), F.lit(" "), F.col("family_name")).alias("full_name"),
-                         "dob", F.coalesce(F.col("country"), F.col("nationality")).alias("origin"))
-            .distinct())
+    rows = found.select("constructor_id", F.concat(F.col("given_name"), F.lit(" "), F.col("family_name")).alias("full_name"),
+                        "dob", F.coalesce(F.col("country"), F.col("nationality")).alias("origin")).distinct()
+    return rows if constructor_id is None else rows.orderBy("full_name")
 
 
 def search_drivers_exact(drivers: DataFrame, results: DataFrame, surname: str = "Zedra",

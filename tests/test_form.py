@@ -30,7 +30,8 @@ def test_standings_cumulate_and_share_places(spark):
 
 def test_qualifying_laps_in_both_forms_lead_to_the_best_finish(spark):
     entries = [("1", "ann", "red", "1:23.456", " 83.400 ", None), ("1", "bob", "red", "DNF", "", "1:23.400"), ("1", "cat", "red", "1:24.000", None, r"\N"),
-               ("1", "cat", "blue", "84.001", None, None), ("1", "dan", "red", "1:2.3", "83,4", None)]
+               ("1", "cat", "blue", "84.001", None, None), ("1", "dan", "red", "1:2.3", "83,4", "1:23.456\n"),
+               ("1", "eve", "red", "999999999999999999:00.000", None, None)]
     qualifying = spark.createDataFrame(entries, "race_id string, driver_id string, constructor_id string, q1 string, q2 string, q3 string")
     results = spark.createDataFrame([("1", "ann", 4), ("1", "ann", 2), ("2", "bob", 1)], "race_id string, driver_id string, position_order int")
     assert sorted(map(tuple, qualifying_to_race(qualifying, results).collect())) == [
