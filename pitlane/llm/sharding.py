@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,22 +84,90 @@ def propagate(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 4)
     return state
 
 
+def _stretch(position: Column, sizes: list[int]) -> Column:
+    """The shard of a position when shards follow one another with these sizes."""
+    ends = list(accumulate(sizes))
+    out = F.lit(len(sizes) - 1)
+    for shard in range(len(sizes) - 2, -1, -1):
+        out = F.when(position < ends[shard], shard).otherwise(out)
+    return out
+
+
+def _place(groups: list[tuple[int, int, int | None]], room: list[int]) -> dict[int, int]:
+    """Shards for groups (key, rows, wanted shard) that fit whole, largest first; ``room`` shrinks with them."""
+    placed = {}
+    for key, n, wanted in sorted(groups, key=lambda g: (-g[1], g[0])):
+        fits = [s for s, free in enumerate(room) if free >= n]
+        if fits:
+            placed[key] = wanted if wanted in fits else max(fits, key=room.__getitem__)
+            room[placed[key]] -= n
+    return placed
+
+
+def _share_out(wanted: list[int], room: list[int]) -> list[int]:
+    """``wanted`` rows per shard as far as there is room; the others go wherever some is left."""
+    out = [min(w, r) for w, r in zip(wanted, room)]
+    left = sum(wanted) - sum(out)
+    for shard, free in enumerate(room):
+        more = min(left, free - out[shard])
+        out[shard] += more
+        left -= more
+    return out
+
+
 def balanced_shards(rows: DataFrame, links: DataFrame, shards: int = 8, rounds: int = 4) -> DataFrame:
     """``rows`` (with ``id``) and ``shard``, ``slot``: row counts differ by one at most, slots have no gaps.
 
-    After label propagation, rows are put in the order of their smallest linked
-    neighbour's shard, that neighbour and id, and cut into equal stretches; so
-    at most one group around a centre is divided at each border.  Rows with a null
-    id are spread like others; rows repeated with the same id stay together.
+    Label propagation says where rows would like to be.  Rows around the same
+    smallest neighbour form a group.  Groups that take more than a 64th of a
+    shard, of which there can't be many, are placed whole, largest first.  The
+    smaller ones follow in stretches by label, and the few that such a border
+    divides are moved whole to where there is room.  Rows without a group fill
+    up the shards.  So a group is divided only if no shard has room for it.
+    Rows with a null id are spread like others; rows repeated with the same id
+    form a group.
     """
     label = propagate(rows.where("id IS NOT NULL"), links, shards, rounds)
     near = links.union(links.select("b", "a")).groupBy(links.columns[0]).agg(F.min(links.columns[1]).alias("near")).toDF("id", "near")
-    placed = rows.join(near, "id", "left").withColumn("_near", F.least("id", F.coalesce("near", "id"))).drop("near")
-    placed = numbered(placed.join(label.toDF("_near", "_label"), "_near", "left"), "_label", "_near", "id")
-    total = max(rows.count(), 1)
-    shard = F.expr(f"((position + 1) * {shards} - 1) div {total}")
-    return (placed.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("position") - F.expr(f"shard * {total}L div {shards}"))
-            .drop("position", "_label", "_near"))
+    packed = rows.select("id", F.struct(*rows.columns).alias("_row"))  # whatever the columns are called
+    wishes = packed.join(near, "id", "left").withColumn("_near", F.least("id", F.coalesce("near", "id"))).drop("near")
+    wishes = written(wishes.join(label.toDF("_near", "_label"), "_near", "left"), "wishes")
+    groups = wishes.where("_near IS NOT NULL").groupBy("_near").agg(F.count("*").alias("_n"), F.first("_label").alias("_wanted")).where("_n > 1")
+    groups = written(groups, "groups")
+    total = wishes.count()
+    room = [(s + 1) * total // shards - s * total // shards for s in range(shards)]
+    quota = list(room)
+    large = groups.where(F.col("_n") * (64 * shards) > total).collect()  # fewer than 64 * shards
+    placed = _place([tuple(g) for g in large], room)
+
+    members = written(wishes.join(groups.drop("_wanted"), "_near", "left"), "members")
+    whole = F.broadcast(_shard_table(rows, placed))
+    small = numbered(members.where("_n IS NOT NULL").join(whole, "_near", "left_anti"), "_label", "_near", "id")
+    wanted = {r["_label"]: r["count"] for r in small.groupBy("_label").count().collect()}  # one row per shard
+    sizes = _share_out([wanted.get(s, 0) for s in range(shards)], room)
+    small = written(small.withColumn("shard", _stretch(F.col("position"), sizes)).drop("position"), "small-groups")
+    room = [free - n for free, n in zip(room, sizes)]
+    parts = small.groupBy("_near", "_n", "shard").agg(F.count("*").alias("part")).where("part < _n").collect()  # at most two per border
+    moved = {}
+    for key in sorted({r["_near"] for r in parts}):
+        mine = [r for r in parts if r["_near"] == key]
+        before = list(room)
+        for r in mine:
+            room[r["shard"]] += r["part"]
+        moved |= (there := _place([(key, mine[0]["_n"], max(mine, key=lambda r: r["part"])["shard"])], room))
+        if not there:
+            room = before
+    grouped = small.join(F.broadcast(_shard_table(rows, moved).withColumnRenamed("_to", "_moved")), "_near", "left")
+    grouped = grouped.withColumn("shard", F.coalesce("_moved", "shard")).drop("_moved")
+    single = numbered(members.where("_n IS NULL"), "_label", "id").withColumn("shard", _stretch(F.col("position"), room)).drop("position")
+    every = members.join(whole, "_near").withColumnRenamed("_to", "shard").unionByName(grouped).unionByName(single)
+    starts = F.array(*[F.lit(n).cast("long") for n in accumulate([0, *quota[:-1]])])
+    return (numbered(every, "shard", "_near", "id").withColumn("slot", F.col("position") - F.get(starts, F.col("shard")))
+            .select("_row.*", F.col("shard").cast("int").alias("shard"), "slot"))
+
+
+def _shard_table(rows: DataFrame, shard_of: dict[int, int]) -> DataFrame:
+    return rows.sparkSession.createDataFrame(list(shard_of.items()), "_near long, _to int")
 
 
 def copy_links(docs: DataFrame, digest: str, most: int, whole: int = 0) -> DataFrame:

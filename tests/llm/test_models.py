@@ -164,7 +164,7 @@ def test_groups_that_fit_into_a_shard_stay_whole(spark, scratch):
     spark.createDataFrame([(i * 7919 % 1000, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     found = document_shards(spark, scratch).collect()
     shards = Counter(r.shard for r in found if r.size == 5)
-    assert len(found) == 1000 and max(shards.values()) >= 90, shards
+    assert len(found) == 1000 and len(shards) == 1, shards
 
 
 def test_pairs_of_small_tables_are_linked(spark, scratch):
@@ -172,7 +172,22 @@ def test_pairs_of_small_tables_are_linked(spark, scratch):
     shards = defaultdict(set)
     for r in document_shards(spark, scratch).collect():
         shards[r.text_crc32].add(r.shard)
-    assert sum(len(s) == 1 for s in shards.values()) >= 13  # each of 7 borders divides one pair at most
+    assert sum(len(s) == 1 for s in shards.values()) >= 16  # a shard of five rows holds two pairs
+
+
+def test_only_groups_without_room_are_divided(spark):
+    rng = random.Random(8)
+    groups = [g for g in range(300) for _ in range(rng.choice([1, 1, 2, 3, 5, 40 if g % 50 == 0 else 4]))] + [-1] * 180 + [*range(1000, 1900)]
+    rng.shuffle(groups)
+    rows = spark.createDataFrame([(i, g, "x", 1) for i, g in enumerate(groups)], "id long, digest long, near string, position int")
+    found = balanced_shards(rows, copy_links(rows, "digest", 60, len(groups) // 8), 8)
+    assert found.columns == [*rows.columns, "shard", "slot"]
+    shards, slots = defaultdict(set), defaultdict(list)
+    for r in found.collect():
+        shards[r.digest].add(r.shard)
+        slots[r.shard].append(r.slot)
+    assert all(len(s) == 1 for s in shards.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and {len(s) - len(groups) // 8 for s in slots.values()} <= {0, 1}
 
 
 def test_leaks_with_every_nth_word_replaced_are_found_at_default_settings(spark):
