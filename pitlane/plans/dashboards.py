@@ -152,33 +152,6 @@ SELECT (SELECT COUNT(*) FROM drivers) AS n_drivers, (SELECT COUNT(*) FROM constr
        COALESCE((SELECT list({{'driver': driver, 'points': points}}
                              ORDER BY points DESC NULLS FIRST, driver) FROM dp), []) AS drivers"""
 
-CONSTRUCTOR_DASHBOARD_SQL = f"""
-WITH {reports.TYPED_RESULTS_SQL},
-f AS (
-  SELECT r.constructor_id, COUNT(*) FILTER (WHERE r.position = 1) AS wins,
-         COUNT(DISTINCT r.driver_id) AS n_drivers, MIN(ra.season) AS first_season,
-         MAX(ra.season) AS last_season
-  FROM typed_results r JOIN races ra ON r.race_id = ra.race_id GROUP BY r.constructor_id)
-SELECT t.constructor_id, t.name AS constructor, COALESCE(f.wins, 0) AS wins,
-       COALESCE(f.n_drivers, 0) AS n_drivers, f.first_season, f.last_season
-FROM constructors t LEFT JOIN f ON f.constructor_id = t.constructor_id"""
-
-DRIVER_DASHBOARD_SQL = f"""
-WITH {reports.TYPED_RESULTS_SQL},
-latest AS ({reports.DRIVER_LATEST_CONSTRUCTOR_SQL}),
-span AS ({reports.DRIVER_CAREER_SPAN_SQL}),
-stats AS ({reports.DRIVER_CIRCUIT_STATS_SQL}),
-lists AS (
-  SELECT driver_id, list({{'season': season, 'circuit': circuit, 'points': points, 'wins': wins,
-                           'n_races': n_races}} ORDER BY season, circuit) AS circuits
-  FROM stats GROUP BY driver_id)
-SELECT d.driver_ref AS driver_id, d.given_name || ' ' || d.family_name AS full_name, d.nationality,
-       COALESCE(l.constructor, '{NO_TEAM}') AS constructor, s.first_season, s.last_season,
-       COALESCE(x.circuits, []) AS circuits
-FROM drivers d LEFT JOIN latest l ON l.driver_id = d.driver_ref
-LEFT JOIN span s ON s.driver_id = d.driver_ref
-LEFT JOIN lists x ON x.driver_id = d.driver_ref"""
-
 RACE_HIERARCHY_SQL = f"""
 WITH {reports.TYPED_RESULTS_SQL},
 g AS (

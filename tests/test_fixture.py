@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from pitlane import jobs
 from pitlane.plans import dashboards, reports, search
 from tests.fixture_tables import fixture
 
@@ -57,6 +58,37 @@ def test_constructor_summary_idle_team(t):
     assert got["idle"] == (0, 0, None, None)
 
 
+def test_constructor_summary_counts_known_races_only(spark, t):
+    more = spark.createDataFrame([("r2", "new", "blue", 1), ("gone", "other", "blue", 1), ("r4", None, "idle", None)],
+                                 "race_id string, driver_id string, constructor_id string, position int")
+    results = t["results"].select(more.columns).union(more)
+    got = {tuple(r) for r in reports.constructor_summary(t["constructors"], results, t["races"]).collect()}
+    assert got == {("red", 2, 4, 2023, 2024), ("blue", 2, 3, 2023, 2024), ("idle", 0, 0, 2024, 2024)}
+    shown = {tuple(r) for r in dashboards.constructor_dashboard(t["constructors"], results, t["races"]).collect()}
+    assert shown == {(k, k.title(), *rest) for k, *rest in got}
+
+
+def test_driver_circuit_stats_of_all_drivers(t):
+    got = {tuple(r) for r in reports.driver_circuit_stats(t["results"], t["races"], t["circuits"]).collect()}
+    assert got == {("ana", 2023, "North", Decimal("25.00"), 1, 1), ("ana", 2024, "North", Decimal("18.00"), 0, 1),
+                   ("ana", 2024, "South", Decimal("12.50"), 1, 1), ("ana2", 2024, "North", Decimal("25.00"), 1, 1),
+                   ("bo", 2023, "North", Decimal("0.00"), 0, 1), ("bo", 2024, "South", Decimal("0.00"), 0, 1),
+                   ("ghost", 2024, "South", Decimal("9.00"), 0, 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_driver_dashboard_agrees_with_the_single_reports(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    spans = {tuple(r) for r in jobs.driver_career_span(spark, path).collect()}
+    teams = {tuple(r) for r in jobs.driver_latest_constructor(spark, path).collect()}
+    stats = {tuple(r) for r in jobs.driver_circuit_stats(spark, path).collect()}
+    rows = jobs.driver_dashboard(spark, path).collect()
+    drivers = {r.driver_id for r in rows}
+    assert {(r.driver_id, r.first_season, r.last_season) for r in rows} == spans
+    assert {(r.driver_id, r.constructor) for r in rows if r.constructor != dashboards.NO_TEAM} == teams
+    assert {(r.driver_id, *c) for r in rows for c in r.circuits} == {s for s in stats if s[0] in drivers}
+
+
 def test_driver_circuit_stats_null_sum_is_zero(t):
     got = sorted(tuple(r) for r in reports.driver_circuit_stats(t["results"], t["races"], t["circuits"], "bo").collect())
     assert got == [("bo", 2023, "North", Decimal("0.00"), 0, 1), ("bo", 2024, "South", Decimal("0.00"), 0, 1)]

@@ -29,8 +29,9 @@ def test_no_python_and_no_nested_loop(spark, data_dir, name):
         assert "NestedLoopJoin" not in plan
 
 
-def test_season_total_is_not_a_window(spark, data_dir):
-    assert "Window" not in _plan(jobs.driver_points_by_season(spark, f"{data_dir}/sf0.001"))
+def test_season_points_read_every_table_once(spark, data_dir):
+    plan = jobs.driver_points_by_season(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 5
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
