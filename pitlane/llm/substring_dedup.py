@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,22 +17,40 @@ from pitlane.llm.words import RunHashes, WordTable, slices, word_table
 #: A word starts a unit when its hash is the least among this many words on either side.
 REACH = 4
 UNIT = "doc_id long, doc long, number int, word int, start int, end int, words int, previous int, next int, digest long"
-#: Words compared beyond a unit: far more than lie between two borders that a passage has wherever it stands.
+#: Words first compared beyond a unit: more than lie between most borders. Where all are equal, eight times as many follow.
 AROUND = 64
 
 
+def _repetitions(words: WordTable) -> np.ndarray:
+    """Which words stand in a stretch of a line that repeats itself at least every ``REACH`` words."""
+    h, n = words.hash, len(words.hash)
+    depth = np.zeros(n + 1, dtype=np.int32)
+    for step in range(1, min(REACH, n - 1) + 1):
+        same = np.zeros(n + 2 - step, dtype=np.int8)
+        same[1:-1] = (h[step:] == h[:-step]) & (words.line[step:] == words.line[:-step])
+        turns = np.flatnonzero(np.diff(same))
+        start, end = turns[::2], turns[1::2] + step
+        long = end - start > 2 * REACH
+        np.add.at(depth, start[long], 1)
+        np.add.at(depth, end[long], -1)
+    return np.cumsum(depth[:-1]) > 0
+
+
 def unit_starts(words: WordTable) -> np.ndarray:
     """The first word of every unit: lines, and within long lines stretches whose borders depend on nearby words only.
 
     A passage pasted into the middle of another line so has the same units
-    as elsewhere, but for those at its ends.
+    as elsewhere, but for those at its ends.  Words repeated over and over have
+    no least one among them: such a stretch is a unit of its own.
     """
     h, n = words.hash, len(words.hash)
     least = np.ones(n, dtype=bool)
     for step in range(1, min(REACH, n - 1) + 1):
         least[step:] &= h[step:] < h[:-step]
         least[:-step] &= h[:-step] <= h[step:]
-    least[1:] |= words.line[1:] != words.line[:-1]
+    repeated = _repetitions(words)
+    least &= ~repeated
+    least[1:] |= (words.line[1:] != words.line[:-1]) | (repeated[1:] != repeated[:-1])
     least[:1] = True
     return np.flatnonzero(least)
 
@@ -60,8 +80,8 @@ def units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     return rows.mapInArrow(run, UNIT)
 
 
-def _surroundings(docs: DataFrame, places: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The words before (side -1) or after (side 1) each of ``places`` (doc, at, side), nearest first, and the byte offset where each ends that side."""
+def _surroundings(docs: DataFrame, places: DataFrame, doc_id: str, text: str, reach: int) -> DataFrame:
+    """Up to ``reach`` words before (side -1) or after (side 1) each of ``places`` (doc, at, side), nearest first, and the byte offset where each ends that side."""
     def run(batches):
         for piece, texts in slices(batches, "text"):
             words = word_table(texts)
@@ -71,11 +91,11 @@ def _surroundings(docs: DataFrame, places: DataFrame, doc_id: str, text: str) ->
                 for place in places:
                     border = low + int(np.searchsorted(words.start[low:high], place["at"]))
                     if place["side"] < 0:
-                        part = slice(max(low, border - AROUND), border)
+                        part = slice(max(low, border - reach), border)
                         near, edges = words.hash[part][::-1], words.start[part][::-1]
                     else:
-                        part = slice(border, min(high, border + AROUND))
-                        near, edges = words.hash[part], np.append(words.start[border + 1:min(high, border + AROUND + 1)], words.end[high - 1:high])
+                        part = slice(border, min(high, border + reach))
+                        near, edges = words.hash[part], np.append(words.start[border + 1:min(high, border + reach + 1)], words.end[high - 1:high])
                     rows.append((doc, place["at"], place["side"], near.astype(np.uint32).view(np.int32), edges[:len(near)].astype(np.int32)))
             if rows:
                 types = pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())
@@ -87,6 +107,27 @@ def _surroundings(docs: DataFrame, places: DataFrame, doc_id: str, text: str) ->
     return written(found.dropDuplicates(["doc", "at", "side"]), "surroundings")
 
 
+def _extended(docs: DataFrame, ends: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """How far each of ``ends`` moves outwards over words equal to those around the other place.
+
+    One row per step with doc, run, side and the ``to`` (word, edge) reached;
+    ends whose words are all equal go on with a longer reach.
+    """
+    steps, reach = [], AROUND
+    while not steps or not ends.isEmpty():
+        around = _surroundings(docs, ends.select("doc", "at", "side").union(ends.select("other", "other_at", "side")).distinct(), doc_id, text, reach)
+        there = around.select(F.col("doc").alias("other"), F.col("at").alias("other_at"), "side", F.col("near").alias("other_near"), F.col("edges").alias("other_edges"))
+        same = F.array_position(F.zip_with("near", "other_near", lambda a, b: F.coalesce(a == b, F.lit(False))), False)
+        n = F.when(same > 0, same - 1).otherwise(F.greatest(F.size("near"), F.size("other_near"))).cast("int")
+        met = ends.join(around, ["doc", "at", "side"]).join(there, ["other", "other_at", "side"]).withColumn("n", n).where("n > 0")
+        met = written(met.select("doc", "run", "side", (F.col("border") + F.col("side") * F.col("n")).alias("border"), F.element_at("edges", F.col("n")).alias("at"),
+                                 "other", F.element_at("other_edges", F.col("n")).alias("other_at"), "n"), "steps")
+        steps.append(met.select("doc", "run", "side", F.struct(F.col("border").alias("word"), F.col("at").alias("edge")).alias("to")))
+        ends = met.where(F.col("n") == reach)
+        reach *= 8
+    return reduce(DataFrame.union, steps)
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
     """Spans to remove: passages of at least ``min_words`` words that occurred before.
 
@@ -116,13 +157,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.max(F.when(F.col("from_start") < 3, left)).alias("left"), F.max(F.when(F.col("from_end") < 3, right)).alias("right")), "runs")
     discard(every, first)
     ends = written(runs.select("doc", "run", F.explode(F.array("left", "right")).alias("e")).select("doc", "run", "e.*").where("goes_on"), "ends")
-    around = _surroundings(docs, ends.select("doc", "at", "side").union(ends.select("other", "other_at", "side")).distinct(), doc_id, text)
-    there = around.select(F.col("doc").alias("other"), F.col("at").alias("other_at"), "side", F.col("near").alias("other_near"))
-    same = F.array_position(F.zip_with("near", "other_near", lambda a, b: F.coalesce(a == b, F.lit(False))), False)
-    n = F.when(same > 0, same - 1).otherwise(F.greatest(F.size("near"), F.size("other_near"))).cast("int")
-    ends = ends.join(around, ["doc", "at", "side"]).join(there, ["other", "other_at", "side"]).withColumn("n", n).where("n > 0")
-    moved = ends.select("doc", "run", F.struct((F.col("border") + F.col("side") * F.col("n")).alias("word"), F.element_at("edges", F.col("n")).alias("edge")).alias("to"), "side")
-    moved = moved.groupBy("doc", "run").agg(F.min(F.when(F.col("side") < 0, F.col("to"))).alias("from"), F.max(F.when(F.col("side") > 0, F.col("to"))).alias("to"))
+    moved = _extended(docs, ends, doc_id, text).groupBy("doc", "run").agg(F.min(F.when(F.col("side") < 0, F.col("to"))).alias("from"), F.max(F.when(F.col("side") > 0, F.col("to"))).alias("to"))
     spans = runs.join(moved, ["doc", "run"], "left").select(
         "doc", "doc_id", F.least("low", "from.word").alias("low"), F.greatest("high", "to.word").alias("high"), F.least("start", "from.edge").alias("start"), F.greatest("end", "to.edge").alias("end"))
     # Neighbouring runs may now touch or overlap.

@@ -61,6 +61,25 @@ def test_short_passages_pasted_mid_line_are_cut_whole(spark):
         assert found[i].text == rows[i][1] and found[100 + i].text == rows[60 + i][1].replace(passage + " ", "")
 
 
+def test_repetitive_passages_pasted_mid_line_are_cut_from_later_documents(spark):
+    rng = random.Random(5)
+    shared = [" ".join(["again"] * 200), " ".join(["one two three"] * 70), " ".join(["la", "li"] * 15), prose(rng, 20) + " no" * 40 + " " + prose(rng, 20)]
+    rows = [(k * 10 + i, f"{prose(rng, 40)} {p} {prose(rng, 40)}", "", 0) for k in (0, 1) for i, p in enumerate(shared)]
+    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, passage in enumerate(shared):
+        assert found[i].text == rows[i][1] and found[10 + i].text == rows[len(shared) + i][1].replace(passage + " ", "")
+
+
+def test_passages_extend_over_any_number_of_words(spark):
+    table = word_table([" ".join(f"w{i}" for i in range(5000)).encode()])
+    words = [f"w{i}" for i in np.argsort(table.hash)]  # ever greater hashes: no border within
+    rng = random.Random(6)
+    tail = prose(rng, 60)
+    rows = [(i, f"{prose(rng, 30)} {' '.join(words[:900])} {tail} {prose(rng, 30)}", "", 0) for i in range(2)]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[0] == rows[0][1] and len(found[1].split()) == 60
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
