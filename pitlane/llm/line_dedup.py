@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType
 
+from pitlane.llm.repeat_filter import repeat_filter
 from pitlane.llm.spans import cut_spans, row_key
 from pitlane.llm.storage import discard, written
 from pitlane.llm.words import RunHashes, slices, word_table
@@ -98,6 +99,7 @@ def _parts(texts: pd.Series, spans: pd.Series) -> pd.Series:
 def _near_pairs(docs: DataFrame, groups: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``digest`` of each line that has an earlier one a single word apart."""
     halves = groups.where(F.col("words") >= MIN_WORDS).select("digest", "rank", F.explode(F.array_distinct("halves")).alias("half"))
+    halves = halves.where(repeat_filter(halves, "half")("half"))  # most halves are unique, and needn't be shuffled
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     wanted = (halves.join(shared, "half").select("digest", "rank").distinct().groupBy(F.col("rank.doc").alias("doc"))
               .agg(F.collect_list(F.struct("rank.start", "rank.end", "digest", "rank")).alias("spans")))  # at most a document's lines
