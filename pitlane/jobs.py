@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pitlane.operators import ids
 from pitlane.operators.ids import assign_ids
-from pitlane.plans import (accounts, dashboards, form, geo, integrity, profile, ratings, registration, reports,
-                          search, sql_api)
+from pitlane.plans import (accounts, dashboards, forecast, form, geo, integrity, profile, ratings, registration,
+                          reports, search, sql_api)
 from pitlane.sources import appends, files, full_load, loaders, warehouse
 from pitlane.sources.scan import read_raw
 from pitlane.sources.tables import SourceTables
@@ -626,3 +626,9 @@ def driver_teammate_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """One rating per driver from how often they beat team-mates in the same race."""
     t = SourceTables(spark, source_dir)
     return ratings.teammate_ratings(t.results, t.races)
+
+
+def race_win_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every entrant's chance of winning each race, learned from the races before it."""
+    t = SourceTables(spark, source_dir)
+    return forecast.race_win_forecast(t.results, t.races)
