@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 
 from pitlane import jobs
+from pitlane.plans import geo
+from pitlane.sources.tables import SourceTables
+from tests.compare import rows_of
 
 
 def km(a, b):
@@ -31,3 +34,15 @@ def test_links_equal_brute_force_and_fill_the_tables(spark, data_dir, scratch):
             assert abs(shown - best) < 0.001 and abs(km((lat, lon), where[found]) - best) < 0.001
     circuits = {r.circuit_id: r.city_id for r in spark.read.parquet(f"{scratch}/circuits").collect()}
     assert circuits == {place: city for (kind, place), (city, _) in links.items() if kind == "circuit"}
+
+
+def test_growing_rings_find_the_same_cities(spark, data_dir):
+    t = SourceTables(spark, f"{data_dir}/sf0.01")
+    at_once, by_rings = [sorted(rows_of(geo.link_places_to_cities(t.airports, t.circuits, t.cities, rings=rings))) for rings in ([100.0], [5.0, 20.0, 100.0])]
+    assert by_rings == at_once and any(row[2] for row in at_once)
+
+
+def test_rings_start_smaller_the_more_cities_there_are():
+    assert geo.search_rings(1_000, 100.0) == [100.0]
+    assert geo.search_rings(13_000_000, 100.0) == [6.25, 25.0, 100.0]
+    assert geo.search_rings(0, 100.0) == [100.0]
