@@ -46,3 +46,13 @@ def test_rings_start_smaller_the_more_cities_there_are():
     assert geo.search_rings(1_000, 100.0) == [100.0]
     assert geo.search_rings(13_000_000, 100.0) == [6.25, 25.0, 100.0]
     assert geo.search_rings(0, 100.0) == [100.0]
+
+
+def test_places_and_cities_at_one_point_share_one_search(spark):
+    # Made-up copies: 3,000 airports and 3,000 cities at one point would make 9 million pairs.
+    airports = spark.range(3000).selectExpr("id", "1.5D AS latitude_deg", "2.5D AS longitude_deg")
+    cities = spark.range(7, 3007).selectExpr("id", "1.6D AS latitude", "2.5D AS longitude")
+    circuits = spark.createDataFrame([("near", 1.5, 2.6), ("nowhere", None, 2.5)], "circuit_id string, lat double, long double")
+    links = geo.link_places_to_cities(airports, circuits, cities)
+    found = {(r.place_type, r.place_id): r.city_id for r in links.collect()}
+    assert len(found) == 3002 and found.pop(("circuit", "nowhere")) is None and set(found.values()) == {7}
