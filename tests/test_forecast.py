@@ -46,3 +46,10 @@ def test_chances_add_up_and_lose_at_most_a_hundredth_to_equal_chances(spark, dat
     single = [(by_race[race], *who) for race, who in winners.items() if len(who) == 1 and race in by_race]
     loss, equal = sum(-math.log(p[who]) for p, who in single), sum(math.log(len(p)) for p, _ in single)
     assert len(single) > 100 and loss <= 1.01 * equal
+
+
+def test_entries_are_not_shuffled_again_for_the_weights_and_the_result(spark):
+    results, races = season()
+    out = race_win_forecast(spark.createDataFrame(results, RESULTS), spark.createDataFrame(races, RACES))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(race_id" not in plan and "hashpartitioning(driver_id" not in plan
