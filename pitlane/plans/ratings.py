@@ -9,7 +9,7 @@ rival rated 1, which ties drivers without common rivals to the same scale.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.session import scratch_path
@@ -17,19 +17,26 @@ from pitlane.sources.warehouse import materialize
 
 #: Earlier steps that the solver combines with the newest one.
 MEMORY = 6
+#: Ratings of up to so many drivers (some 100 MB) are sent to all tasks; those of more are joined by a shuffle.
+MOST_SENT = 2_000_000
 
 
-def comparisons(results: DataFrame, races: DataFrame) -> DataFrame:
-    """``driver_id``, ``rival_id``, ``n`` (races they shared a team in and were apart) and ``wins`` of the driver; both orders are listed.
+def comparisons(results: DataFrame, races: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``driver``, ``rival``, ``n`` (races they shared a team in and were apart) and ``wins`` of the driver; both orders are listed.
 
-    An entrant's place is their lowest ``position_order`` for that team in that
-    race; equal places make no comparison, and unknown races don't count.
+    Drivers appear by their ``driver`` number in ``numbers``.  An entrant's
+    place is their lowest ``position_order`` for that team in that race; equal
+    places make no comparison, and unknown races don't count.
     """
-    entrants = results.join(races.select("race_id").distinct(), "race_id", "left_semi").groupBy(
-        "race_id", "constructor_id", "driver_id").agg(F.min("position_order").alias("place"))
-    rivals = entrants.select("race_id", "constructor_id", F.col("driver_id").alias("rival_id"), F.col("place").alias("rival_place"))
-    met = entrants.join(rivals, ["race_id", "constructor_id"]).where("driver_id <> rival_id AND place <> rival_place")
-    return met.groupBy("driver_id", "rival_id").agg(F.count("*").alias("n"), F.count_if(F.col("place") < F.col("rival_place")).alias("wins"))
+    team = ["race_id", "constructor_id"]
+    in_team = Window.partitionBy(*team)
+    entrants = results.repartition(*team).groupBy(*team, "driver_id").agg(F.min("position_order").alias("place"))
+    shared = entrants.withColumn("size", F.count("*").over(in_team)).where("size > 1")  # most entrants have no team-mate
+    shared = shared.join(numbers, "driver_id").select(*team, "driver", "place")
+    mates = F.collect_list(F.struct(F.col("driver").alias("rival"), F.col("place").alias("rival_place"))).over(in_team)
+    met = shared.withColumn("mates", mates).select("race_id", "driver", "place", F.inline("mates")).where("driver <> rival AND place <> rival_place")
+    met = met.join(races.select("race_id").distinct(), "race_id", "left_semi")
+    return met.groupBy("driver", "rival").agg(F.count("*").alias("n"), F.count_if(F.col("place") < F.col("rival_place")).alias("wins"))
 
 
 def _extrapolated(weights: np.ndarray) -> Column:
@@ -56,27 +63,32 @@ def teammate_ratings(results: DataFrame, races: DataFrame, tolerance: float = 5e
     It ends when no rating can be further from the solution than ``tolerance``
     (relative): a driver's unexplained wins, divided by how much those
     against the rival rated 1 react, bound the error of all ratings.
+
+    Drivers are numbered for this, and comparisons stored by driver, so that a
+    step looks up numbers and adds up most of a driver's comparisons in place.
     """
     folder = scratch_path(results.sparkSession, "ratings")
-    met = materialize(comparisons(results, races), f"{folder}/comparisons")
-    totals = materialize(met.groupBy("driver_id").agg(F.sum("n").alias("n_comparisons"), F.sum("wins").alias("wins")), f"{folder}/totals")
+    numbers = materialize(results.select("driver_id").distinct().withColumn("driver", F.monotonically_increasing_id()), f"{folder}/numbers")
+    met = materialize(comparisons(results, races, numbers).hint("rebalance", "driver"), f"{folder}/comparisons")
+    totals = materialize(met.groupBy("driver").agg(F.sum("n").alias("n_comparisons"), F.sum("wins").alias("wins")), f"{folder}/totals")
+    sent = F.broadcast if totals.count() <= MOST_SENT else lambda ratings: ratings
     empty = F.array().cast("array<double>")
     state = totals.select("*", F.log((F.col("wins") + 1) / (F.col("n_comparisons") - F.col("wins") + 1)).alias("at"), empty.alias("x"), empty.alias("f"))
     for step in range(most_steps):
         rated = state.withColumn("r", F.exp("at"))
-        shares = (met.select("driver_id", "rival_id", "n").join(rated.select(F.col("driver_id").alias("rival_id"), F.col("r").alias("s")), "rival_id")
-                  .join(rated.select("driver_id", "r"), "driver_id").groupBy("driver_id").agg(F.sum(F.col("n") / (F.col("r") + F.col("s"))).alias("share")))
-        called = rated.join(shares, "driver_id")
+        shares = (met.select("driver", "rival", "n").join(sent(rated.select(F.col("driver").alias("rival"), F.col("r").alias("s"))), "rival")
+                  .join(sent(rated.select("driver", "r")), "driver").groupBy("driver").agg(F.sum(F.col("n") / (F.col("r") + F.col("s"))).alias("share")))
+        called = rated.join(shares, "driver")
         against_one = 2 / (F.col("r") + 1)
         expected = F.col("r") * (F.col("share") + against_one)
         distance = F.log((F.col("wins") + 1) / expected)
         state = materialize(called.select(
-            "driver_id", "n_comparisons", "wins", F.slice(F.concat(F.array("at"), "x"), 1, MEMORY).alias("x"), F.slice(F.concat(F.array(distance), "f"), 1, MEMORY).alias("f"),
+            "driver", "n_comparisons", "wins", F.slice(F.concat(F.array("at"), "x"), 1, MEMORY).alias("x"), F.slice(F.concat(F.array(distance), "f"), 1, MEMORY).alias("f"),
             (F.abs(F.col("wins") + 1 - expected) * (F.col("r") + 1) / (F.col("r") * against_one)).alias("error")), f"{folder}/step-{step}")
         held = min(step + 1, MEMORY)
         sums = [F.sum(F.col("f")[i] * F.col("f")[j]) for i in range(held) for j in range(held)]
         error, *products = state.agg(F.max("error"), *sums).first()
         if error is None or error < tolerance:
-            return state.select("driver_id", "n_comparisons", "wins", F.exp(F.col("x")[0]).alias("rating"))
+            return state.join(numbers, "driver").select("driver_id", "n_comparisons", "wins", F.exp(F.col("x")[0]).alias("rating"))
         state = state.withColumn("at", _extrapolated(_weights(np.array(products).reshape(held, held))))
     raise ArithmeticError(f"ratings did not settle in {most_steps} steps")

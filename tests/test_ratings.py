@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from pitlane import jobs
+from pitlane.plans import ratings
 from pitlane.plans.ratings import teammate_ratings
 from pitlane.sources.tables import SourceTables
 
@@ -68,3 +69,19 @@ def test_a_driver_with_very_many_races_and_a_long_chain(spark):
 def test_no_comparison_gives_no_rating(spark):
     results = spark.createDataFrame([("1", "t", "a", 1)], "race_id string, constructor_id string, driver_id string, position_order int")
     assert teammate_ratings(results, results.select("race_id")).count() == 0
+
+
+def test_a_step_moves_no_comparisons(spark, data_dir, monkeypatch):
+    kept, materialize = {}, ratings.materialize
+
+    def noted(df, path):
+        kept[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, path)
+
+    monkeypatch.setattr(ratings, "materialize", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.driver_teammate_ratings(spark, f"{data_dir}/sf0.001")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(rival" not in kept["step-0"] and kept["step-0"].count("BroadcastHashJoin") == 2
