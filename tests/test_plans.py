@@ -46,3 +46,14 @@ def test_keyed_filter_reaches_the_scan(spark, data_dir):
     t = SourceTables(spark, f"{data_dir}/sf0.001")
     plan = _plan(reports.constructor_status_counts(t.results, "corvane"))
     assert "PushedFilters: [IsNotNull(constructor_id), EqualTo(constructor_id,corvane)]" in plan
+
+
+def test_large_joins_sort_no_results_and_carry_no_team_names(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if there were too many races and drivers to broadcast
+    try:
+        df = jobs.results_enriched(spark, f"{data_dir}/sf0.001")
+        assert "SortMergeJoin" not in _plan(df)
+        joins = [line for line in _plan(df).splitlines() if "Join " in line]
+        assert "constructor_id" in joins[0] and "BroadcastHashJoin" in joins[0]  # the outermost join adds the team
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
