@@ -57,3 +57,13 @@ def test_large_joins_sort_no_results_and_carry_no_team_names(spark, data_dir):
         assert "constructor_id" in joins[0] and "BroadcastHashJoin" in joins[0]  # the outermost join adds the team
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["driver_circuit_stats"])
+def test_results_are_not_sorted_to_meet_their_race(spark, data_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if there were too many races to broadcast
+    try:
+        plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+        assert "ShuffledHashJoin [race_id" in plan and "SortMergeJoin [race_id" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
