@@ -80,7 +80,7 @@ def driver_dashboard(drivers: DataFrame, results: DataFrame, races: DataFrame, c
     ranks = reports.team_name_ranks(constructors)
     teams = F.broadcast(ranks.select("constructor_id", "_rank"))
     facts = (results.select("race_id", "driver_id", "constructor_id", "points", "position")
-             .join(races.select("race_id", "season", "race_date", "circuit_id"), "race_id")
+             .join(races.select("race_id", "season", "race_date", "circuit_id").hint("shuffle_hash"), "race_id")
              .join(names, "circuit_id", "left").join(teams, "constructor_id", "left"))
     latest = F.when(F.col("_rank").isNotNull(), reports.latest_key(F.col("race_date"), F.col("_rank")))
     per_circuit = facts.groupBy("driver_id", "season", "circuit").agg(

@@ -59,7 +59,7 @@ def test_large_joins_sort_no_results_and_carry_no_team_names(spark, data_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", ["driver_circuit_stats"])
+@pytest.mark.parametrize("name", ["driver_circuit_stats", "driver_dashboard"])
 def test_results_are_not_sorted_to_meet_their_race(spark, data_dir, name):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if there were too many races to broadcast
     try:
