@@ -4,13 +4,17 @@ Per table, all row-level rules (NOT NULL, lengths, allowed values) are
 counted in one aggregation pass, and all key and reference rules in a
 second pass over exploded (rule, key) pairs.  Key rules count the rows
 beyond the first of each repeated key; references count child rows whose
-non-NULL key has no parent row.
+non-NULL key has no parent row.  Keys that are whole numbers, as all serial
+ids are, are counted in a pass of their own that moves hardly any rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitlane.schemas import RULES, TableRules
 
@@ -39,8 +43,26 @@ def _row_rules(name: str, df: DataFrame, rules: TableRules) -> DataFrame | None:
         F.lit(name).alias("table_name"), "r.rule", "r.columns", "r.n_violations")
 
 
+def _whole_numbers(df: DataFrame, key: tuple[str, ...]) -> bool:
+    return len(key) == 1 and key[0] in df.columns and isinstance(df.schema[key[0]].dataType, T.IntegralType)
+
+
+def _number_key(name: str, df: DataFrame, column: str) -> DataFrame:
+    """The rule of one key of whole numbers.
+
+    64 neighbouring numbers share a group, in which each sets one bit; the
+    numbers in use are the bits set.  Ids that lie together, as they do in the
+    files of a load, are thus reduced before the shuffle.
+    """
+    number = F.col(column).cast("long")
+    groups = df.where(number.isNotNull()).groupBy(F.shiftright(number, 6).alias("g")).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))).alias("bits"))
+    return groups.agg(F.coalesce(F.sum(F.col("n") - F.bit_count("bits")), F.lit(0)).cast("long").alias("n_violations")).select(
+        F.lit(name).alias("table_name"), F.lit("unique_key").alias("rule"), F.lit(column).alias("columns"), "n_violations")
+
+
 def _keyed_rules(name: str, df: DataFrame, rules: TableRules, tables: dict[str, DataFrame]) -> DataFrame | None:
-    """Key and reference rules of one table from a single pass over it.
+    """Reference rules of one table, and those of its keys that aren't whole numbers, from a single pass over it.
 
     Every row is exploded into one (rule, key) pair per key rule and per
     reference; the pairs are counted per distinct key with a partial
@@ -50,7 +72,7 @@ def _keyed_rules(name: str, df: DataFrame, rules: TableRules, tables: dict[str,
     """
     specs = []
     for key in rules.keys:
-        if not set(key) <= set(df.columns):
+        if not set(key) <= set(df.columns) or _whole_numbers(df, key):
             continue
         value = (F.col(key[0]).cast("string") if len(key) == 1
                  else F.to_json(F.struct(*[F.col(c) for c in key])))
@@ -97,18 +119,15 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, columns, n_violations) for every rule of the given tables.
 
     ``tables`` maps table names to typed tables; rules of absent tables and
-    columns and references to absent parents are skipped.  Each table is read twice:
-    once for its row rules and once for its key and reference rules.
+columns and references to absent parents are skipped.  Each table is read once
+    for its row rules, once for each key of whole numbers, and once for its other
+    key and reference rules.
     """
     parts = []
     for name, rules in RULES.items():
         df = tables.get(name)
         if df is None:
             continue
-        for part in (_row_rules(name, df, rules), _keyed_rules(name, df, rules, tables)):
-            if part is not None:
-                parts.append(part)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*_OUT)
+        numbers = [_number_key(name, df, key[0]) for key in rules.keys if _whole_numbers(df, key)]
+        parts += [part for part in (_row_rules(name, df, rules), *numbers, _keyed_rules(name, df, rules, tables)) if part is not None]
+    return reduce(DataFrame.unionByName, parts).select(*_OUT)

@@ -25,3 +25,10 @@ def test_counts_each_kind_of_violation(spark):
     assert got[("drivers", "max_length_100", "given_name")] == 1
     assert got[("drivers", "references_countries.id", "country_id")] == 1
     assert got[("users", "allowed_values", "role")] == 1
+
+
+def test_repeated_ids_are_counted_without_moving_every_id(spark):
+    ids = [-65, -64, -1, -1, 0, 63, 64, 64, 64, None, None, 2**63 - 1, -2**63]
+    found = check_constraints({"results": spark.createDataFrame([(i,) for i in ids], "id bigint")})
+    assert {(r.rule, r.columns): r.n_violations for r in found.collect()} == {("unique_key", "id"): 3, ("not_null", "id"): 2}
+    assert "bit_or" in found._jdf.queryExecution().optimizedPlan().toString()  # one row for 64 ids moves
