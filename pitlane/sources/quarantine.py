@@ -9,6 +9,7 @@ tables of the same version.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,11 @@ def _number(text: Column, kind: str) -> Column:
     return text.try_cast("decimal(38,0)").try_cast("int") if kind == "rounded" else text.try_cast(kind)
 
 
+def _too_long(text: Column, limit: int) -> Column:
+    """Whether more than spaces exceed the length; characters are only counted where there are more bytes than that."""
+    return (F.octet_length(text) > limit) & (F.char_length(F.rtrim(text)) > limit)
+
+
 def _loaded_rows(name: str, raw: DataFrame) -> DataFrame:
     """The rows that a load takes at all: the first of each country id, and feature codes with a dot."""
     if name == "countries":
@@ -65,7 +71,8 @@ def _stored(name: str, raw: DataFrame) -> dict[str, Column]:
         values[column] = _number(space_trimmed(column), kind)
     for column, limit in _lengths(name).items():
         if column in values:
-            values[column] = F.when(F.char_length(F.rtrim(values[column])) <= limit, F.left(values[column], F.lit(limit))).otherwise(values[column])
+            text = values[column]
+            values[column] = F.when((F.octet_length(text) > limit) & ~_too_long(text, limit), F.left(text, F.lit(limit))).otherwise(text)
     return values
 
 
@@ -73,8 +80,8 @@ def _lengths(name: str) -> dict[str, int]:
     return RULES[name].lengths | (RULES["airport_types"].lengths if name == "airports" else {})
 
 
-def judged(name: str, raw: DataFrame) -> DataFrame:
-    """The rows that a load takes, with the rules each one breaks in :data:`REASONS`.
+def _judge(name: str, raw: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows that a load takes, and for each rule whether a row breaks it (never NULL).
 
     All rows that share the value of a unique key break its rule, whatever
     else is wrong with them.  Keys are counted before they meet the rows
@@ -83,15 +90,16 @@ def judged(name: str, raw: DataFrame) -> DataFrame:
     rules, rows, values = RULES[name], _loaded_rows(name, raw), _stored(name, raw)
     broken = []
     for column, kind in NUMBERS.get(name, {}).items():
-        given = F.col(column) if name in BLANK_IS_BROKEN else space_trimmed(column)
-        broken.append((f"number ({column})", given.isNotNull() & values[column].isNull()))
+        given = F.col(column).isNotNull() if name in BLANK_IS_BROKEN else F.trim(column) != ""
+        broken.append((f"number ({column})", given & _number(F.trim(column), kind).isNull()))
     for column in [*rules.not_null, *(["type"] if name == "airports" else [])]:
         if column in values:
-            empty = space_trimmed(column).isNull() if column in NUMBERS.get(name, {}) else values[column].isNull()
+            empty = F.coalesce(F.trim(column), F.lit("")) == "" if column in NUMBERS.get(name, {}) else values[column].isNull()
             broken.append((f"not_null ({column})", empty))
     for column, limit in _lengths(name).items():
         if column in values:
-            broken.append((f"max_length_{limit} ({column})", F.char_length(values[column]) > limit))
+            text = F.col(column) if column in raw.columns else values[column]
+            broken.append((f"max_length_{limit} ({column})", _too_long(text, limit)))
     for column, parent, key in rules.references:
         if parent == "continents":  # all other parents are derived from the rows, or have no children in a load
             broken.append((f"references_{parent}.{key} ({column})", ~values[column].isin([code for code, _ in loaders.CONTINENTS])))
@@ -101,20 +109,40 @@ def judged(name: str, raw: DataFrame) -> DataFrame:
         repeated = rows.where(F.col(f"_key{i}").isNotNull()).groupBy(f"_key{i}").count().where("count > 1")
         rows = rows.join(repeated.select(f"_key{i}", F.lit(True).alias(f"_again{i}")), f"_key{i}", "left")
         broken.append((f"unique_key ({','.join(key)})", F.col(f"_again{i}")))
-    reasons = F.array_compact(F.array(*[F.when(condition, F.lit(rule)) for rule, condition in broken]))
-    return rows.select(*raw.columns, reasons.alias(REASONS))
+    return rows, {rule: F.coalesce(condition, F.lit(False)) for rule, condition in broken}
+
+
+def _reasons(broken: dict[str, Column]) -> Column:
+    return F.array_compact(F.array(*[F.when(condition, F.lit(rule)) for rule, condition in broken.items()])).alias(REASONS)
+
+
+def judged(name: str, raw: DataFrame) -> DataFrame:
+    """The rows that a load takes, with the rules each one breaks in :data:`REASONS`."""
+    rows, broken = _judge(name, raw)
+    return rows.select(*raw.columns, _reasons(broken))
+
+
+def divided(name: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound rows that a load takes, and the others with their reasons.
+
+    Reasons are listed for broken rows only: an array for every row costs far
+    more than asking whether it breaks any rule.
+    """
+    rows, broken = _judge(name, raw)
+    is_broken = reduce(Column.__or__, broken.values())
+    return rows.where(~is_broken).select(*raw.columns), rows.where(is_broken).select(*raw.columns, _reasons(broken))
 
 
 def _as_stored(name: str, sound: DataFrame) -> DataFrame:
-    """Raw rows whose texts are no longer than their columns."""
-    values = _stored(name, sound)
+    """Sound rows without the spaces by which their texts are longer than their columns."""
+    values = {column: F.left(column, F.lit(limit)) for column, limit in _lengths(name).items()}
     if name == "feature_codes":
-        values["code"] = F.concat_ws(".", values["feature_class"], values["feature_code"])
-    cut = [*_lengths(name), "code"] if name == "feature_codes" else _lengths(name)
-    return sound.select(*[values[column].alias(column) if column in cut else F.col(column) for column in sound.columns])
+        stored = _stored(name, sound)
+        values["code"] = F.concat_ws(".", stored["feature_class"], stored["feature_code"])
+    return sound.select(*[values[column].alias(column) if column in values else F.col(column) for column in sound.columns])
 
 
-def load_with_quarantine(spark: SparkSession, source_dir: str, warehouse_root: str) -> DataFrame:
+def load_with_quarantine(spark: SparkSession, source_dir: str, warehouse_root: str, parallel_writes: int = 4) -> DataFrame:
     """Load all sound rows of ``source_dir`` into a new version; (table_name, n_loaded, n_set_aside) per raw table.
 
     The rows set aside are the tables ``set_aside_<name>`` of the version,
@@ -122,12 +150,15 @@ def load_with_quarantine(spark: SparkSession, source_dir: str, warehouse_root: s
     was checked once more on the loaded ones.
     """
     staging = warehouse.scratch_path(spark, "sound-rows")
-    aside = {}
-    for name, ordered in RAW_TABLES.items():
-        rows = judged(name, read_raw(spark, source_dir, name, ordered))
-        sound = _as_stored(name, rows.where(F.size(REASONS) == 0).drop(REASONS))
-        (sound.orderBy(ROW_ORDER).drop(ROW_ORDER) if ordered else sound).write.parquet(f"{staging}/{name}.parquet")
-        aside[f"set_aside_{name}"] = rows.where(F.size(REASONS) > 0).drop(ROW_ORDER)
+
+    def stage(name: str) -> DataFrame:
+        sound, broken = divided(name, read_raw(spark, source_dir, name, RAW_TABLES[name]))
+        sound = _as_stored(name, sound)
+        (sound.orderBy(ROW_ORDER).drop(ROW_ORDER) if RAW_TABLES[name] else sound).write.parquet(f"{staging}/{name}.parquet")
+        return broken.drop(ROW_ORDER)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        aside = {f"set_aside_{name}": broken for name, broken in zip(RAW_TABLES, pool.map(stage, RAW_TABLES))}
     written = full_load.publish_if_sound(spark, full_load.all_tables(spark, staging) | aside, warehouse_root)
     counts = [written[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("n_loaded"))
               .crossJoin(written[f"set_aside_{name}"].agg(F.count("*").alias("n_set_aside"))) for name in RAW_TABLES]

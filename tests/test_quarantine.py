@@ -22,6 +22,15 @@ def test_every_kind_of_rule_gives_its_reason(spark):
         3: ["not_null (name)", "max_length_10 (local_code)", "max_length_2 (country_code)", "references_continents.code (continent_code)"]}
 
 
+def test_sound_rows_are_told_apart_without_listing_reasons(spark):
+    raw = spark.createDataFrame([("1", "ann", None), ("2", "x" * 101, None), ("3", "é" * 100 + "  ", None), ("4", None, None)],
+                                "race_id string, driver_id string, q1 string").selectExpr("*", "'arda' AS constructor_id", "'1' AS position", "q1 AS q2", "q1 AS q3")
+    sound, broken = quarantine.divided("qualifying", raw)
+    assert sorted(row.race_id for row in sound.collect()) == ["1", "3"]
+    assert {row.race_id: row[quarantine.REASONS] for row in broken.collect()} == {"2": ["max_length_100 (driver_id)"], "4": ["not_null (driver_id)"]}
+    assert "array" not in sound._jdf.queryExecution().optimizedPlan().toString()  # arrays keep Spark from compiling the filter
+
+
 @pytest.mark.parametrize("values, broken", [
     ((" 7 ", "R", "2.5", "1.005", ""), []),
     (("7.0", "1", "", "x", None), ["number (grid)", "number (points)", "not_null (position_order)"]),
