@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from difflib import SequenceMatcher
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -150,6 +149,9 @@ class Items:
     vectors: np.ndarray
     owner: np.ndarray
     offset: np.ndarray
+    known: np.ndarray  # all items' different words, sorted
+    word: np.ndarray  # each word of each item in turn, as its place in ``known``
+    first: np.ndarray  # where each item begins in ``word``; one more entry than items
 
     @classmethod
     def of(cls, rows: list, space: LatentSpace) -> Items:
@@ -170,7 +172,16 @@ class Items:
                     hashes.append(part)
                     at += len(part)
         vectors = space.vectors(np.concatenate(hashes), np.array(starts)) if hashes else np.zeros((0, space.terms.shape[1]), dtype=np.float32)
-        return cls([r[0] for r in rows], [table.hash[a:b].tolist() for a, b in zip(table.first, table.first[1:])], vectors, np.array(owner, dtype=int), np.array(offset, dtype=int))
+        return cls([r[0] for r in rows], [table.hash[a:b].tolist() for a, b in zip(table.first, table.first[1:])], vectors, np.array(owner, dtype=int), np.array(offset, dtype=int),
+                   *np.unique(table.hash, return_inverse=True), table.first)
+
+    def within(self, hashes: np.ndarray, min_common: float) -> np.ndarray:
+        """Per item, whether a text with these words has ``min_common`` of the item's, wherever they stand."""
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        held = np.zeros(len(self.known), dtype=bool)
+        held[at[self.known[at] == hashes]] = True
+        size = np.diff(self.first)
+        return (np.diff(np.append(0, np.cumsum(held[self.word]))[self.first]) >= min_common * size) & (size > 0)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -178,7 +189,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
     """Benchmark items in documents: doc_id, item_id, start, end (UTF-8 bytes), similarity (cosine), common (share of words).
 
     Candidates are passages of eight words near one of an item's in the latent
-    space.  Around each, the longest common subsequence must hold ``min_common``
+    space, in texts that have ``min_common`` of its words at all.  Around each, the longest common subsequence must hold ``min_common``
     of the item's words.  Unless it holds nearly all, or half of the item stands
     there verbatim, it must also hold half of the last ``answer_words`` words,
     where the answer stands; so paraphrases count and shared phrases do not.
@@ -224,23 +235,22 @@ def _search(shared, min_cosine: float, min_common: float, answer_words: int):
             if not len(words.hash) or not len(items.owner):
                 continue
             starts = _passage_starts(words.first)
-            vectors = space.vectors(words.hash, starts)
-            owner, best, looked, possible = words.text_of()[starts], {}, set(), {}
-            held = lru_cache(64)(lambda text: set(words.hash[words.first[text]:words.first[text + 1]].tolist()))
-            for at in range(0, len(starts), 128):
-                cosine = vectors[at:at + 128] @ items.vectors.T
-                near = np.flatnonzero(cosine.max(axis=1) >= min_cosine)
-                for row, query in zip(*(x.tolist() for x in np.divmod(np.flatnonzero(cosine[near] >= min_cosine), len(items.owner)))):
-                    passage = near[row]
-                    text, item = int(owner[at + passage]), int(items.owner[query])
-                    place, begin = int(starts[at + passage]), int(items.offset[query])
-                    if (text, item) in best or (item, place - begin) in looked:
-                        continue
-                    looked.add((item, place - begin))
-                    if (text, item) not in possible:  # whether the whole text has enough of the item's words
-                        possible[text, item] = sum(map(held(text).__contains__, items.words[item])) >= min_common * len(items.words[item])
-                    if possible[text, item] and (hit := checked(words, text, place, item, begin, items)):
-                        best[text, item] = (*hit[:2], float(cosine[passage, query]), hit[2])
+            vectors, edge, best = space.vectors(words.hash, starts), np.searchsorted(starts, words.first), {}
+            for text, (first, last) in enumerate(zip(words.first.tolist(), words.first[1:].tolist())):
+                possible = items.within(words.hash[first:last], min_common)
+                if not possible.any():  # most texts have too few words of every item
+                    continue
+                queries, looked = np.flatnonzero(possible[items.owner]), set()
+                wanted = items.vectors[queries].T
+                for at in range(int(edge[text]), int(edge[text + 1]), 128):
+                    cosine = vectors[at:min(at + 128, edge[text + 1])] @ wanted
+                    for passage, query in zip(*(x.tolist() for x in np.nonzero(cosine >= min_cosine))):
+                        item, place, begin = int(items.owner[queries[query]]), int(starts[at + passage]), int(items.offset[queries[query]])
+                        if (text, item) in best or (item, place - begin) in looked:
+                            continue
+                        looked.add((item, place - begin))
+                        if hit := checked(words, text, place, item, begin, items):
+                            best[text, item] = (*hit[:2], float(cosine[passage, query]), hit[2])
             if best:
                 ids = piece.column("doc_id").to_pylist()
                 columns = zip(*[(ids[text], items.ids[item], *hit) for (text, item), hit in best.items()])

@@ -142,6 +142,18 @@ def test_nearly_whole_and_verbatim_items_are_found_without_their_answer(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
 
 
+def test_an_item_is_found_after_a_text_that_ends_with_its_opening(spark):
+    rng = random.Random(11)
+    items = [(i, prose(rng, 60)) for i in range(20)]
+    docs = []
+    for i, text in items:
+        words = text.split()
+        docs += [(2 * i, f"{prose(rng, 80)} {' '.join(words[:8])}"), (2 * i + 1, f"{' '.join(words[8:])} {prose(rng, 84)}")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), min_cosine=0.95).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(2 * i + 1, i) for i in range(20)}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     groups = [*range(100), *[200] * 150, *[201] * 12, *[202] * 9, *[203] * 20]
     rows = spark.createDataFrame([(i, str(g)) for i, g in enumerate(groups)] + [(None, "x"), (3, "3")], "id long, digest string")
