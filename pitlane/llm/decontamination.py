@@ -175,13 +175,55 @@ class Items:
         return cls([r[0] for r in rows], [table.hash[a:b].tolist() for a, b in zip(table.first, table.first[1:])], vectors, np.array(owner, dtype=int), np.array(offset, dtype=int),
                    *np.unique(table.hash, return_inverse=True), table.first)
 
-    def within(self, hashes: np.ndarray, min_common: float) -> np.ndarray:
-        """Per item, whether a text with these words has ``min_common`` of the item's, wherever they stand."""
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        held = np.zeros(len(self.known), dtype=bool)
-        held[at[self.known[at] == hashes]] = True
+    def __post_init__(self):
         size = np.diff(self.first)
-        return (np.diff(np.append(0, np.cumsum(held[self.word]))[self.first]) >= min_common * size) & (size > 0)
+        self.filled = np.flatnonzero(size)
+        self.size = size[self.filled]
+        #: Per item, its different words and how often it has each.
+        self.counts = [np.unique(self.word[a:b], return_counts=True) for a, b in zip(self.first, self.first[1:])]
+        # The only known word whose hash ends in certain bits, or -2 where there are several, or -1.
+        self.bits = np.uint64((1 << (16 * len(self.known)).bit_length()) - 1)
+        self.slot = np.full(int(self.bits) + 1, -1, dtype=np.int32)
+        ends, at, times = np.unique(self.known & self.bits, return_index=True, return_counts=True)
+        self.slot[ends] = np.where(times == 1, at, -2)
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """The place in ``known`` of each word, or its length for other words."""
+        found = self.slot[hashes & self.bits]
+        several = np.flatnonzero(found == -2)
+        found[several] = np.minimum(np.searchsorted(self.known, hashes[several]), len(self.known) - 1)
+        return np.where((found >= 0) & (self.known[found] == hashes), found, len(self.known))
+
+    def within(self, places: np.ndarray, min_common: float) -> dict[int, np.ndarray]:
+        """The items of which a text with these words has ``min_common`` near each other.
+
+        Per item, whether the stretch to search that begins at each word holds
+        so many of the item's words.
+        """
+        held = np.zeros(len(self.known) + 1, dtype=np.int32)
+        held[places] = 1
+        out = {}
+        for item in self.filled[np.add.reduceat(held[self.word], self.first[self.filled]) >= min_common * self.size].tolist():
+            words, times = self.counts[item]
+            held[:] = 0
+            held[words] = times
+            at = np.flatnonzero(held[places])
+            at = at[np.argsort(places[at], kind="stable")]
+            low, high = _around(0, len(self.words[item]))
+            # A word counts once in a stretch: where it stands first, so from after its last place, if that is nearer than the stretch is long.
+            again = np.append(False, places[at[1:]] == places[at[:-1]])
+            begins = np.maximum(np.where(again, np.append(0, at[:-1] + 1), 0), at - (high - low) + 1)
+            n, times = len(places) + 1, held[places[at]]
+            common = np.cumsum(np.bincount(begins, times, n) - np.bincount(at + 1, times, n))
+            enough = common >= min_common * len(self.words[item])
+            if enough.any():
+                out[item] = enough
+        return out
+
+
+def _around(begin: int, size: int) -> tuple[int, int]:
+    """Where to look for an item of ``size`` words that seems to begin at ``begin``."""
+    return begin - size // 4, begin + size + size // 4 + 1
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -189,8 +231,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
     """Benchmark items in documents: doc_id, item_id, start, end (UTF-8 bytes), similarity (cosine), common (share of words).
 
     Candidates are passages of eight words near one of an item's in the latent
-    space, in texts that have ``min_common`` of its words at all.  Around each, the longest common subsequence must hold ``min_common``
-    of the item's words.  Unless it holds nearly all, or half of the item stands
+    space, where the text has ``min_common`` of its words near each other.  Around each, the longest common subsequence must hold
+    ``min_common`` of the item's words.  Unless it holds nearly all, or half of the item stands
     there verbatim, it must also hold half of the last ``answer_words`` words,
     where the answer stands; so paraphrases count and shared phrases do not.
     Null or empty texts and items match nothing; repeated rows are all reported.
@@ -215,11 +257,9 @@ def _search(shared, min_cosine: float, min_common: float, answer_words: int):
     def checked(words, text, place, item, begin, items):
         """Where the item lies around a candidate, and the share of its words found there; None if it doesn't."""
         wanted = items.words[item]
-        low = max(int(words.first[text]), place - begin - len(wanted) // 4)
-        high = min(int(words.first[text + 1]), place - begin + len(wanted) + len(wanted) // 4 + 1)
+        low, high = _around(place - begin, len(wanted))
+        low, high = max(int(words.first[text]), low), min(int(words.first[text + 1]), high)
         near = words.hash[low:high].tolist()
-        if sum(map(set(near).__contains__, wanted)) < min_common * len(wanted):  # no order of words could do
-            return None
         common = common_words(wanted, near) / len(wanted)
         answer = wanted[-answer_words:]
         if common < min_common or common < NEARLY_ALL and 2 * common_words(answer, near) < len(answer) and not verbatim(wanted, near):
@@ -235,19 +275,24 @@ def _search(shared, min_cosine: float, min_common: float, answer_words: int):
             if not len(words.hash) or not len(items.owner):
                 continue
             starts = _passage_starts(words.first)
-            vectors, edge, best = space.vectors(words.hash, starts), np.searchsorted(starts, words.first), {}
+            places, edge, best = items.places(words.hash), np.searchsorted(starts, words.first), {}
             for text, (first, last) in enumerate(zip(words.first.tolist(), words.first[1:].tolist())):
-                possible = items.within(words.hash[first:last], min_common)
-                if not possible.any():  # most texts have too few words of every item
+                possible = items.within(places[first:last], min_common) if last > first else {}
+                if not possible:  # most texts have too few words of every item
                     continue
-                queries, looked = np.flatnonzero(possible[items.owner]), set()
+                queries, looked = np.flatnonzero(np.isin(items.owner, list(possible))), set()
                 wanted = items.vectors[queries].T
-                for at in range(int(edge[text]), int(edge[text + 1]), 128):
-                    cosine = vectors[at:min(at + 128, edge[text + 1])] @ wanted
+                passages = starts[edge[text]:edge[text + 1]]
+                vectors = space.vectors(words.hash[first:last], passages - first)
+                for at in range(0, len(passages), 128):
+                    cosine = vectors[at:at + 128] @ wanted
                     for passage, query in zip(*(x.tolist() for x in np.nonzero(cosine >= min_cosine))):
-                        item, place, begin = int(items.owner[queries[query]]), int(starts[at + passage]), int(items.offset[queries[query]])
+                        item, place, begin = int(items.owner[queries[query]]), int(passages[at + passage]), int(items.offset[queries[query]])
                         if (text, item) in best or (item, place - begin) in looked:
                             continue
+                        low = _around(place - begin, len(items.words[item]))[0] - first
+                        if not possible[item][min(max(0, low), last - first)]:  # no order of words could do
+                            continue
                         looked.add((item, place - begin))
                         if hit := checked(words, text, place, item, begin, items):
                             best[text, item] = (*hit[:2], float(cosine[passage, query]), hit[2])

@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitlane.llm import byte_bpe, quality
-from pitlane.llm.decontamination import common_words, drop_leaks, find_leaks
+from pitlane.llm.decontamination import TERMS, Items, LatentSpace, common_words, drop_leaks, find_leaks
 from pitlane.llm.jobs import document_shards
 from pitlane.llm.sharding import balanced_shards, copy_links
+from pitlane.llm.words import WHITE_SPACE_AND_PUNCTUATION, word_table
 
 RANKS = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 MODEL = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
@@ -142,6 +143,19 @@ def test_nearly_whole_and_verbatim_items_are_found_without_their_answer(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
 
 
+def test_only_texts_with_an_items_words_near_each_other_are_searched():
+    item = [f"word{i}" for i in range(20)]
+    items = Items.of([(7, " ".join(item)), (8, "")], LatentSpace(np.ones((TERMS, 2), dtype=np.float32)))
+
+    def within(words):
+        return items.within(items.places(word_table([" ".join(words).encode()], WHITE_SPACE_AND_PUNCTUATION).hash), 0.7)
+
+    scattered = [w for word in item for w in [word, *["other"] * 9]]
+    assert within(scattered) == within(["word1", "word2"] * 30) == within(["other"]) == {}
+    found = within(["other"] * 50 + item[:14] + ["other"] * 50)
+    assert list(found) == [0] and np.flatnonzero(found[0]).tolist() == list(range(50 + 14 - 31, 51))
+
+
 def test_an_item_is_found_after_a_text_that_ends_with_its_opening(spark):
     rng = random.Random(11)
     items = [(i, prose(rng, 60)) for i in range(20)]
