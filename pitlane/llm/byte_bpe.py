@@ -125,40 +125,46 @@ def make_room(table: dict, capacity: int) -> None:
 
 
 class PieceTable(dict):
-    """Token ids, as packed 32-bit integers, of pieces and of all their prefixes.
+    """Token ids, as packed 32-bit integers, of pieces and of the prefixes that their encoding rests on.
 
-    A new piece shares its beginning with known ones, so only the entries of
-    its new prefixes are worked out.  ``reach`` holds the longest token for
-    each ending of three bytes, which spares trying most longer ones.
+    The last token of a piece is the one that may follow the encoding of what
+    precedes it, so a new piece asks only for the prefixes where such a token
+    could start, and known ones are not worked out again.  ``sizes`` holds the
+    lengths of the tokens for each ending of three bytes, the longest first.
     """
 
     def __init__(self, vocabulary: Vocabulary, capacity: int = 200_000):
-        super().__init__({b"": b""})
+        super().__init__()
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in vocabulary.ranks.items()}
         self.tokens = {packed: token for token, packed in self.ids.items()}
-        self.vocabulary, self.capacity, self.joins, self.reach = vocabulary, capacity, {}, {}
-        for token in sorted(vocabulary.ranks, key=len):
-            self.reach[token[-3:]] = len(token)
+        self.vocabulary, self.capacity, self.joins = vocabulary, capacity, {}
+        self.limit = min(4 * vocabulary.longest, 500)  # longer pieces would fill the table and nest too deeply
+        sizes: dict[bytes, set[int]] = {}
+        for token in vocabulary.ranks:
+            sizes.setdefault(token[-3:], {1, 2}).add(len(token))
+        self.sizes = {ending: tuple(sorted(found, reverse=True)) for ending, found in sizes.items()}
 
     def __missing__(self, piece: bytes) -> bytes:
-        if len(piece) > 4 * self.vocabulary.longest:  # its prefixes would fill the table
+        if len(piece) > self.limit:
             return np.array(PrefixEncoding(self.vocabulary, piece).tokens(), dtype="<i4").tobytes()
+        found = self.ids.get(piece) if piece else b""
+        if found is None:
+            found = self._extended(piece)
         make_room(self, self.capacity)
-        self[b""] = b""
-        known = len(piece) - 1
-        while piece[:known] not in self:
-            known -= 1
-        ids, joins, reach = self.ids, self.joins, self.reach
-        for end in range(known + 1, len(piece) + 1):
-            for start in range(max(0, end - reach.get(piece[max(0, end - 3):end], 2)), end):
-                packed = ids.get(piece[start:end])
-                if packed is not None:
-                    before = self[piece[:start]]
-                    pair = before[-4:] + packed
-                    if not start or (joins[pair] if pair in joins else self._joins(pair)):
-                        self[piece[:end]] = before + packed
-                        break
-        return self[piece]
+        self[piece] = found
+        return found
+
+    def _extended(self, piece: bytes) -> bytes:
+        """The ids of a prefix of ``piece`` and of the token that follows it."""
+        ids, joins, end = self.ids, self.joins, len(piece)
+        for size in self.sizes.get(piece[-3:], (2, 1)):
+            packed = ids.get(piece[end - size:]) if size < end else None
+            if packed is not None:
+                before = self[piece[:end - size]]
+                pair = before[-4:] + packed
+                if joins[pair] if pair in joins else self._joins(pair):
+                    return before + packed
+        raise ValueError("the vocabulary lacks a single byte")
 
     def _joins(self, pair: bytes) -> bool:
         make_room(self.joins, 2 * self.capacity)

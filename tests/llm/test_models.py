@@ -55,6 +55,12 @@ def test_long_edit_reuses_what_follows():
     assert whole.last == byte_bpe.PrefixEncoding(WORDS, text[:100] + b"dogs" + text[103:]).last
 
 
+def test_a_new_piece_asks_only_for_prefixes_it_rests_on():
+    table, piece = byte_bpe.PieceTable(WORDS), b" internationalisationally"
+    assert np.frombuffer(table[piece], dtype="<i4").tolist() == MODEL.encode_ordinary(piece.decode())
+    assert len(table) < len(piece) // 2
+
+
 def test_encode_and_decode_tables(spark):
     rows = [(1, "Hello  world\n", 1), (2, None, 1), (3, "", 1), (None, "é" * 30_000, 1), (1, "Hello  world\n", 1), (4, " <|endoftext|> ", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids int")
